@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weftgraph.session import checkpoint_dir
+
 # Width of one slice of the order column in ``link_next``. A window task holds
 # at most this many rows of one group; the stitching step sees one row per
 # non-empty slice.
@@ -81,8 +83,38 @@ def ordered_values(df: DataFrame, group: list[str], order: str, value: str,
                                             lambda r: r[value]).alias(value + "s"))
 
 
-def running_count(df: DataFrame, partition: list[str], order: list[str | Column],
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """Number rows 1..n in a total order without gathering them in one task.
+
+    The rows are range-partitioned and sorted, each row gets its position
+    within its sorted partition, and a table of per-partition counts (one
+    row per partition, so its size is bounded by the partition count) turns
+    those into global positions. The sorted rows are checkpointed so both
+    passes see the same partitions.
+    """
+    checkpoint_dir(df.sparkSession)
+    sorted_rows = (df.orderBy(*order)
+                   .withColumn("_pos", F.monotonically_increasing_id())
+                   .withColumn("_part", F.spark_partition_id())
+                   .checkpoint(eager=True))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sorted_rows.groupBy("_part")
+               .agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
+               .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+    ranked = sorted_rows.join(F.broadcast(offsets.select("_part", "_first", "_before")), "_part")
+    return ranked.withColumn(name, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")) \
+        .drop("_part", "_pos", "_first", "_before")
+
+
+def running_count(df: DataFrame, partition: list[str], order: list[Column],
                   name: str = "running_count") -> DataFrame:
-    """1-based position of each row within its partition in the given order."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("bigint"))
+    """1-based position of each row within its partition in the given order.
+
+    Built on ``global_rank`` over (partition, order), so a partition holding
+    a large share of the rows is still numbered by many tasks.
+    """
+    ranked = global_rank(df, [*[F.col(p).asc() for p in partition], *order], "_g")
+    starts = ranked.groupBy(*partition).agg(F.min("_g").alias("_start"))
+    return (ranked.join(starts, partition)
+            .withColumn(name, (F.col("_g") - F.col("_start") + 1).cast("bigint"))
+            .drop("_g", "_start"))
