@@ -51,36 +51,49 @@ def tokenize(c: Column | str, pattern: str = TOKEN_PATTERN) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(_col(c), F.lit(""))), F.lit(pattern), 0)
 
 
+def _let(value: Column, body) -> Column:
+    """Bind ``value`` to a lambda variable so ``body`` can reuse it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+_DEC = "decimal(38,0)"
+
+
 def round_to(c: Column, digits: int = 4) -> Column:
     """Round a double to ``digits`` places, judged by its exact binary value.
 
     This is the rounding of Python's ``round``: the nearest multiple of
     10^-digits to the exact value of the double, ties (exact in binary) to the
     even digit. So 1/160, stored just above 0.00625, gives 0.0063 while 1/32
-    (exactly 0.03125) gives 0.0312. The double is written exactly as
+    (exactly 0.03125) gives 0.0312. The magnitude is written exactly as
     B / 2^F with integer B, and the decision is made in exact decimal
-    arithmetic. Meant for values in [0, 2^10); values below 2^-60 round to 0.
+    arithmetic. Meant for values below 2^10; values below 2^-60 round to 0.
     """
     x = c.cast("double")
     scale = 10 ** digits
-    exponent = F.floor(F.log(2.0, F.abs(x))).cast("int")
-    shift = (F.lit(56) - exponent).cast("int")
-    low = F.least(shift, F.lit(62))
-    high = shift - low
-    mantissa = (F.abs(x) * F.pow(F.lit(2.0), shift)).cast("bigint").cast("decimal(38,0)")
     one = F.lit(1).cast("bigint")
-    denom = (F.call_function("shiftleft", one, low).cast("decimal(38,0)")
-             * F.call_function("shiftleft", one, high).cast("decimal(38,0)")).cast("decimal(38,0)")
-    scaled = (mantissa * F.lit(scale)).cast("decimal(38,0)")
-    n = F.floor(scaled / denom).cast("bigint")
-    rem = (scaled - n.cast("decimal(38,0)") * denom).cast("decimal(38,0)")
-    twice = (rem * F.lit(2)).cast("decimal(38,0)")
-    up = F.when(twice > denom, F.lit(1)).when(twice < denom, F.lit(0)).otherwise(F.pmod(n, F.lit(2)))
-    magnitude = (n + up).cast("double") / F.lit(float(scale))
-    tiny = F.abs(x) < F.lit(2.0 ** -60)
+
+    def on_abs(a: Column) -> Column:
+        def on_shift(shift: Column) -> Column:
+            low = F.least(shift, F.lit(62))
+            denom = (F.call_function("shiftleft", one, low).cast(_DEC)
+                     * F.call_function("shiftleft", one, shift - low).cast(_DEC)).cast(_DEC)
+            scaled = ((a * F.pow(F.lit(2.0), shift)).cast("bigint").cast(_DEC) * F.lit(scale)).cast(_DEC)
+
+            def on_parts(p: Column) -> Column:
+                def on_floor(n: Column) -> Column:
+                    twice = ((p["scaled"] - n.cast(_DEC) * p["denom"]) * F.lit(2)).cast(_DEC)
+                    up = (F.when(twice > p["denom"], F.lit(1)).when(twice < p["denom"], F.lit(0))
+                          .otherwise(F.pmod(n, F.lit(2))))
+                    return (n + up).cast("double") / F.lit(float(scale))
+                return _let(F.floor(p["scaled"] / p["denom"]).cast("bigint"), on_floor)
+            return _let(F.struct(scaled.alias("scaled"), denom.alias("denom")), on_parts)
+        return _let((F.lit(56) - F.floor(F.log(2.0, a))).cast("int"), on_shift)
+
+    magnitude = _let(F.abs(x), on_abs)
     return (F.when(x.isNull(), F.lit(None).cast("double"))
-            .when(tiny, F.lit(0.0))
-            .otherwise(F.when(x < 0, -magnitude).otherwise(magnitude)))
+            .when(F.abs(x) < F.lit(2.0 ** -60), F.lit(0.0))
+            .when(x < 0, -magnitude).otherwise(magnitude))
 
 
 def l1_normalize(values: Column, digits: int = 4) -> Column:
