@@ -9,6 +9,8 @@ of all rows) is spread over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,25 +41,31 @@ def earliest_per_key(df: DataFrame, keys: list[str], order: str, cols: list[str]
     return df.groupBy(*keys).agg(picked).select(*keys, "_first.*")
 
 
-def link_next(df: DataFrame, group: list[str], order: str, payload: list[str],
+def link_next(df: DataFrame, group: list[str], order: str | list[str], payload: list[str],
               slice_width: int = DEFAULT_SLICE) -> DataFrame:
     """Pair every row with the next row of its group in ``order``.
 
-    Returns ``group``, ``order``, ``payload`` and a struct ``next`` holding the
-    following row's ``order`` and ``payload`` (null for the last row). Rows
-    that share an order value are treated as copies of one record.
+    ``order`` is one column or a list of columns (compared left to right);
+    the first must be integral. Returns ``group``, the order columns,
+    ``payload`` and a struct ``next`` holding the following row's order
+    columns and payload (null for the last row). Rows equal in all order
+    columns are treated as copies of one record.
 
-    The group is cut into slices of ``slice_width`` order values; a window
-    finds the successor inside each slice, and the last row of a slice is
-    joined to the first row of the next non-empty slice of its group.
+    The group is cut into slices of ``slice_width`` values of the first order
+    column; a window finds the successor inside each slice, and the last row
+    of a slice is joined to the first row of the next non-empty slice of its
+    group, so no task holds more than one slice of a hot group.
     """
-    fields = [order, *payload]
+    keys = [order] if isinstance(order, str) else list(order)
+    fields = [*keys, *[p for p in payload if p not in keys]]
     rec = F.struct(*[F.col(c) for c in fields])
-    sliced = df.select(*group, *fields).withColumn("_slice", F.floor(F.col(order) / F.lit(slice_width)))
-    inner = Window.partitionBy(*group, "_slice").orderBy(order)
+    sliced = df.select(*group, *fields).withColumn("_slice", F.floor(F.col(keys[0]) / F.lit(slice_width)))
+    inner = Window.partitionBy(*group, "_slice").orderBy(*keys)
+    same = reduce(lambda a, b: a & b, [F.col(f"next.{k}") == F.col(k) for k in keys])
     paired = (sliced.withColumn("next", F.lead(rec).over(inner))
-              .where(F.col("next").isNull() | (F.col(f"next.{order}") != F.col(order))))
-    firsts = sliced.groupBy(*group, "_slice").agg(F.min_by(rec, F.col(order)).alias("_first"))
+              .where(F.col("next").isNull() | ~same))
+    first = F.min(F.struct(*[F.col(c) for c in fields])).alias("_first")
+    firsts = sliced.groupBy(*group, "_slice").agg(first)
     follow = (firsts.withColumn("_follow", F.lead("_first").over(Window.partitionBy(*group).orderBy("_slice")))
               .select(*group, "_slice", "_follow"))
     tails = (paired.where(F.col("next").isNull())

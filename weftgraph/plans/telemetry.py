@@ -101,6 +101,20 @@ def trace_chain(errors: DataFrame) -> DataFrame:
                     F.col("next.seq").alias("to_seq"), F.col("next.service").alias("to_service")))
 
 
+def event_time_chain(errors: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Consecutive errors of each trace in event time, ``(ts, seq)`` order;
+    a gap of more than ``gap_minutes`` closes the chain (no link). This is
+    the batch form of the streaming trace chain."""
+    timed = (errors.where(F.col("trace_id").isNotNull())
+             .withColumn("ts_us", F.unix_micros("ts")))
+    linked = link_next(timed, ["trace_id"], ["ts_us", "seq"], ["service"],
+                       slice_width=gap_minutes * 60 * 1_000_000 * 48)
+    gap = F.lit(gap_minutes * 60 * 1_000_000)
+    return (linked.where(F.col("next").isNotNull() & (F.col("next.ts_us") - F.col("ts_us") <= gap))
+            .select("trace_id", F.col("seq").alias("from_seq"), F.col("service").alias("from_service"),
+                    F.col("next.seq").alias("to_seq"), F.col("next.service").alias("to_service")))
+
+
 def trace_cascades(errors: DataFrame) -> DataFrame:
     """Per trace: distinct errors, links between them and services in order."""
     traced = errors.where(F.col("trace_id").isNotNull())

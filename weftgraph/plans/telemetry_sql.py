@@ -155,3 +155,16 @@ UNION SELECT 'Service', service, 'PRODUCED_ERROR', 'Error', CAST(seq AS VARCHAR)
 UNION SELECT 'Error', CAST(from_seq AS VARCHAR), 'CAUSED', 'Error', CAST(to_seq AS VARCHAR)
       FROM ({ERROR_TRACE_CHAIN})
 """
+
+EVENT_TIME_CHAIN = """
+WITH errs AS (
+    SELECT DISTINCT seq, ts, service, trace_id FROM error_logs WHERE trace_id IS NOT NULL
+),
+linked AS (
+    SELECT trace_id, seq AS from_seq, service AS from_service, ts,
+           lead(seq) OVER w AS to_seq, lead(service) OVER w AS to_service, lead(ts) OVER w AS to_ts
+    FROM errs WINDOW w AS (PARTITION BY trace_id ORDER BY ts, seq)
+)
+SELECT trace_id, from_seq, from_service, to_seq, to_service FROM linked
+WHERE to_seq IS NOT NULL AND to_ts - ts <= INTERVAL 30 MINUTE
+"""
