@@ -19,6 +19,11 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="session")
+def data_dir():
+    return lambda folder: os.path.join(data_root(), folder)
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.001")

@@ -98,9 +98,11 @@ def round_to(c: Column, digits: int = 4) -> Column:
 
 def l1_normalize(values: Column, digits: int = 4) -> Column:
     """Divide by the sum (or by 1 when it is 0) and round each element."""
-    total = F.aggregate(values, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
-    divisor = F.when(total == 0, F.lit(1.0)).otherwise(total)
-    return F.transform(values, lambda v: round_to(v / divisor, digits))
+    def on_values(vs: Column) -> Column:
+        total = F.aggregate(vs, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
+        return _let(F.when(total == 0, F.lit(1.0)).otherwise(total),
+                    lambda divisor: F.transform(vs, lambda v: round_to(v / divisor, digits)))
+    return _let(values, on_values)
 
 
 def hash_bucket(token: Column, size: int) -> Column:
@@ -110,11 +112,12 @@ def hash_bucket(token: Column, size: int) -> Column:
 
 def hash_embed(tokens: Column, size: int = 12, digits: int = 4) -> Column:
     """Feature hashing: token counts per bucket, normalised to sum to one."""
-    buckets = F.transform(tokens, lambda t: hash_bucket(t, size))
-    total = F.greatest(F.size(tokens), F.lit(1)).cast("double")
-    counts = F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
-                         lambda i: F.size(F.filter(buckets, lambda b: b == i)).cast("double"))
-    return F.transform(counts, lambda v: round_to(v / total, digits))
+    def on_buckets(buckets: Column) -> Column:
+        total = F.greatest(F.size(buckets), F.lit(1)).cast("double")
+        counts = F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
+                             lambda i: F.size(F.filter(buckets, lambda b: b == i)).cast("double"))
+        return _let(total, lambda t: F.transform(counts, lambda v: round_to(v / t, digits)))
+    return _let(F.transform(tokens, lambda t: hash_bucket(t, size)), on_buckets)
 
 
 def code_point_sum(c: Column | str) -> Column:
@@ -129,10 +132,10 @@ def checksum_features(c: Column | str, size: int = 6, digits: int = 4) -> Column
     raw_i = ((seed + 17 i) mod 100) / 100 for i in 0..size-1, then L1
     normalised and rounded.
     """
-    seed = code_point_sum(c)
-    raw = F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
-                      lambda i: F.pmod(seed + F.lit(17) * i, F.lit(100)).cast("double") / F.lit(100.0))
-    return l1_normalize(raw, digits)
+    def on_seed(seed: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
+                           lambda i: F.pmod(seed + F.lit(17) * i, F.lit(100)).cast("double") / F.lit(100.0))
+    return l1_normalize(_let(code_point_sum(c), on_seed), digits)
 
 
 def first_match(c: Column | str, pattern: str) -> Column:
