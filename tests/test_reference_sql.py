@@ -47,6 +47,8 @@ CASES = [
     (telemetry.direct_dependents, telemetry_sql.DIRECT_DEPENDENTS),
     (telemetry.service_impact_report, telemetry_sql.SERVICE_IMPACT_REPORT),
     (telemetry.dependency_undirected_pairs, telemetry_sql.DEPENDENCY_UNDIRECTED_PAIRS),
+    (telemetry.event_time_error_chain, telemetry_sql.EVENT_TIME_CHAIN),
+    (telemetry.undeclared_dependencies, telemetry_sql.UNDECLARED_DEPENDENCIES),
     (documents.document_graph_ingest, documents_sql.DOCUMENT_GRAPH_EDGES),
     (documents.document_upsert_last, documents_sql.DOCUMENT_UPSERT_LAST),
     (documents.ingest_stats, documents_sql.INGEST_STATS),

@@ -351,3 +351,26 @@ def dependency_undirected_pairs(spark: SparkSession, tables_dir: str) -> DataFra
     backward = (edges.where(F.col("src") != F.col("dst"))
                 .select(F.col("dst").alias("a"), F.col("src").alias("b"), F.lit("backward").alias("orientation")))
     return forward.unionByName(backward)
+
+
+def event_time_error_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each error linked to the next error of its trace in event time,
+    unless more than 30 minutes pass between them: the batch form of the
+    streaming trace chain, for backfills and for checking the stream."""
+    return event_time_chain(read_table(spark, tables_dir, "error_logs"))
+
+
+def undeclared_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls seen in task events that the declared dependency map lacks.
+
+    Returns ``(service, callee, reporting_tasks)``: each observed
+    COMMUNICATES_WITH pair that is not a DEPENDS_ON edge, with the number of
+    distinct tasks that reported it. Blast radius follows only declared
+    edges, so these are the failures it cannot foresee.
+    """
+    inputs = TelemetryInputs(spark, tables_dir)
+    observed = (inputs.events.select("service", "task_id", F.explode("dependencies").alias("callee"))
+                .where(F.col("service").isNotNull() & F.col("callee").isNotNull()))
+    declared = inputs.depends_on().select(F.col("src").alias("service"), F.col("dst").alias("callee"))
+    return (observed.join(declared, ["service", "callee"], "left_anti")
+            .groupBy("service", "callee").agg(F.count_distinct("task_id").alias("reporting_tasks")))

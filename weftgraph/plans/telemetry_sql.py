@@ -168,3 +168,14 @@ linked AS (
 SELECT trace_id, from_seq, from_service, to_seq, to_service FROM linked
 WHERE to_seq IS NOT NULL AND to_ts - ts <= INTERVAL 30 MINUTE
 """
+
+UNDECLARED_DEPENDENCIES = f"""
+WITH observed AS (
+    SELECT service, task_id, unnest(dependencies) AS callee FROM task_events
+)
+SELECT service, callee, count(DISTINCT task_id) AS reporting_tasks
+FROM observed o
+WHERE service IS NOT NULL AND callee IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ({DEPENDS_ON}) d WHERE d.src = o.service AND d.dst = o.callee)
+GROUP BY service, callee
+"""
