@@ -16,6 +16,8 @@ and types that the new snapshot no longer has.
 
 from __future__ import annotations
 
+import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import reduce
@@ -27,6 +29,8 @@ from pyspark.sql import types as T
 from weftgraph.session import new_run_id
 
 NODE_KEY = "name"
+# Table writes of one snapshot that run at the same time.
+WRITE_JOBS = 8
 EDGE_KEYS = ["src_label", "src", "type", "dst_label", "dst"]
 
 
@@ -109,6 +113,7 @@ _MANIFEST = T.StructType([
     T.StructField("created_at", T.TimestampType()),
     T.StructField("labels", T.ArrayType(T.StringType())),
     T.StructField("types", T.ArrayType(T.StringType())),
+    T.StructField("schemas", T.MapType(T.StringType(), T.StringType())),
 ])
 
 
@@ -127,14 +132,24 @@ class GraphStore:
         return f"{self.root}/{name}"
 
     def write(self, g: Graph, name: str) -> str:
-        """Store ``g`` as the new current snapshot of ``name``; return its id."""
+        """Store ``g`` as the new current snapshot of ``name``; return its id.
+
+        The node and edge tables are independent, so they are written as
+        concurrent Spark jobs that share the cluster. The manifest row is
+        appended only after every table is written, which is what makes the
+        snapshot visible.
+        """
         snap = new_run_id()
         base = f"{self._base(name)}/snapshots/{snap}"
-        for label, df in g.nodes.items():
-            df.write.mode("errorifexists").parquet(f"{base}/nodes/{label}")
-        for etype, df in g.edges.items():
-            df.write.mode("errorifexists").parquet(f"{base}/edges/{etype}")
-        row = [(snap, datetime.now(timezone.utc), sorted(g.nodes), sorted(g.edges))]
+        tables = [(df, f"{base}/nodes/{label}") for label, df in g.nodes.items()]
+        tables += [(df, f"{base}/edges/{etype}") for etype, df in g.edges.items()]
+        if tables:
+            with ThreadPoolExecutor(max_workers=min(WRITE_JOBS, len(tables))) as pool:
+                for done in [pool.submit(df.write.mode("errorifexists").parquet, path) for df, path in tables]:
+                    done.result()
+        schemas = {f"nodes/{lb}": df.schema.json() for lb, df in g.nodes.items()}
+        schemas.update({f"edges/{t}": df.schema.json() for t, df in g.edges.items()})
+        row = [(snap, datetime.now(timezone.utc), sorted(g.nodes), sorted(g.edges), schemas)]
         (self.spark.createDataFrame(row, _MANIFEST).coalesce(1)
          .write.mode("append").parquet(f"{self._base(name)}/manifest"))
         return snap
@@ -142,21 +157,34 @@ class GraphStore:
     def snapshots(self, name: str) -> DataFrame:
         return self.spark.read.schema(_MANIFEST).parquet(f"{self._base(name)}/manifest")
 
+    def _entry(self, name: str, snapshot: str | None):
+        manifest = self.snapshots(name)
+        if snapshot is None:
+            rows = manifest.orderBy(F.col("created_at").desc(), F.col("snapshot").desc()).limit(1).collect()
+            if not rows:
+                raise FileNotFoundError(f"no stored graph named {name!r}")
+        else:
+            rows = manifest.where(F.col("snapshot") == snapshot).limit(1).collect()
+            if not rows:
+                raise FileNotFoundError(f"no snapshot {snapshot!r} of {name!r}")
+        return rows[0]
+
     def current(self, name: str) -> str:
-        rows = (self.snapshots(name).orderBy(F.col("created_at").desc(), F.col("snapshot").desc())
-                .limit(1).collect())
-        if not rows:
-            raise FileNotFoundError(f"no stored graph named {name!r}")
-        return rows[0]["snapshot"]
+        return self._entry(name, None)["snapshot"]
 
     def read(self, name: str, snapshot: str | None = None) -> Graph:
-        """Load a snapshot (the current one by default)."""
-        manifest = self.snapshots(name)
-        snap = snapshot or self.current(name)
-        entry = manifest.where(F.col("snapshot") == snap).limit(1).collect()
-        if not entry:
-            raise FileNotFoundError(f"no snapshot {snap!r} of {name!r}")
-        base = f"{self._base(name)}/snapshots/{snap}"
-        nodes = {lb: self.spark.read.parquet(f"{base}/nodes/{lb}") for lb in entry[0]["labels"]}
-        edges = {t: self.spark.read.parquet(f"{base}/edges/{t}") for t in entry[0]["types"]}
+        """Load a snapshot (the current one by default), with the table
+        schemas recorded at write time, so no file footers are read."""
+        entry = self._entry(name, snapshot)
+        base = f"{self._base(name)}/snapshots/{entry['snapshot']}"
+        schemas = entry["schemas"] or {}
+
+        def load(part: str):
+            reader = self.spark.read
+            if part in schemas:
+                reader = reader.schema(T.StructType.fromJson(json.loads(schemas[part])))
+            return reader.parquet(f"{base}/{part}")
+
+        nodes = {lb: load(f"nodes/{lb}") for lb in entry["labels"]}
+        edges = {t: load(f"edges/{t}") for t in entry["types"]}
         return Graph(nodes, edges)

@@ -28,6 +28,7 @@ CLASS_NAMES = ["setosa", "versicolor", "virginica"]
 N_FEATURES = 4
 SEED = 42
 TEST_BUCKETS = 5  # one fifth held out
+SAVE_ATTEMPTS = 5
 
 
 # ---------------------------------------------------------------- data preparation
@@ -120,19 +121,25 @@ def version_now() -> str:
 
 
 def retrain(rows: DataFrame, registry: str) -> DataFrame:
-    """One training run: split, fit, evaluate, save under a UTC-time version
-    and append the run to ``<registry>/runs``. Returns the run row."""
+    """One training run: split, fit, evaluate, save under the run's UTC start
+    time as version and append the run to ``<registry>/runs``. Returns the
+    run row."""
     spark = rows.sparkSession
+    version = version_now()
     sided = with_side(usable_rows(rows))
     train_rows, test_rows = sided.where("side = 'train'"), sided.where("side = 'test'")
     model = train(train_rows)
-    while True:
-        version = version_now()
+    for attempt in range(SAVE_ATTEMPTS):
         try:
             save_model(model, registry, version)
             break
         except Exception:
+            # Another run started in the same second took the version name:
+            # move to the next second. Any other failure repeats and is raised.
+            if attempt == SAVE_ATTEMPTS - 1:
+                raise
             time.sleep(1.0)
+            version = version_now()
     reloaded = load_model(registry, version)
     acc = accuracy_table(score(reloaded, test_rows))
     run = (acc.select(F.lit(version).alias("model_version"),

@@ -23,7 +23,7 @@ from weftgraph.functions.values import integer_from_text, opposing_outcome
 from weftgraph.graph import EDGE_KEYS, Graph, GraphStore, scan_edges, split_by_type
 from weftgraph.operators.ordered import earliest_per_key, global_rank
 from weftgraph.operators.traverse import shortest_paths
-from weftgraph.session import checkpoint_dir, fresh_dir, work_dir
+from weftgraph.session import checkpoint_dir, work_dir
 from weftgraph.sources.tables import read_table
 
 ROLE_TYPES = ["ATTACKER", "DEFENDER"]
@@ -130,10 +130,19 @@ def build_participation_graph(contests: DataFrame) -> Graph:
 
 
 def _present(g: Graph) -> Graph:
-    """Drop empty node and edge tables so a stored graph lists only what exists."""
-    labels = {r["label"] for r in
-              graph_nodes(scan_edges(g, with_props=False), g.nodes["Battle"]).select("label").distinct().collect()}
-    types = {r["type"] for r in scan_edges(g, with_props=False).select("type").distinct().collect()}
+    """Drop empty node and edge tables so a stored graph lists only what exists.
+
+    One aggregate job finds the edge types and endpoint labels in use; its
+    result is bounded by the number of labels and types, not by the data.
+    """
+    kinds = F.array(F.concat(F.lit("label:"), "src_label"), F.concat(F.lit("label:"), "dst_label"),
+                    F.concat(F.lit("type:"), "type"))
+    found = {r["k"] for r in scan_edges(g, with_props=False).select(F.explode(kinds).alias("k"))
+             .distinct().collect()}
+    labels = {k.split(":", 1)[1] for k in found if k.startswith("label:")}
+    if not g.nodes["Battle"].isEmpty():
+        labels.add("Battle")
+    types = {k.split(":", 1)[1] for k in found if k.startswith("type:")}
     return Graph({k: v for k, v in g.nodes.items() if k in labels},
                  {k: v for k, v in g.edges.items() if k in types})
 
@@ -231,17 +240,25 @@ def participation_graph_build(spark: SparkSession, tables_dir: str) -> DataFrame
     return scan_edges(store.read("participation", snap)).select(*EDGE_KEYS, "outcome")
 
 
-def participation_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the even-numbered reports as a graph, merge the odd-numbered
-    reports into a new snapshot, and return the merged edges."""
-    contests = read_contests(spark, tables_dir)
-    store = GraphStore(spark, fresh_dir(spark, "merge"))
-    base = materialized_graph(contests.where(F.col("battle_number") % 2 == 0))
-    first = store.write(base, "participation")
-    merged = merge_batch(store.read("participation", first), contests.where(F.col("battle_number") % 2 == 1))
-    checkpoint_dir(spark)
-    second = store.write(_present(merged), "participation")
-    return scan_edges(store.read("participation", second)).select(*EDGE_KEYS, "outcome")
+def store_participation_graph(store: GraphStore, contests: DataFrame, name: str = "participation") -> str:
+    """Build the graph of typed reports and store it as a new snapshot."""
+    return store.write(materialized_graph(contests), name)
+
+
+def merge_into_store(store: GraphStore, batch: DataFrame, name: str = "participation") -> str:
+    """Merge a batch of typed reports into the current snapshot of ``name``.
+
+    The merged graph is written as a new snapshot, never over the one it
+    reads, and becomes the current one; its id is returned.
+    """
+    merged = merge_batch(store.read(name), batch)
+    checkpoint_dir(store.spark)
+    return store.write(_present(merged), name)
+
+
+def stored_edges(store: GraphStore, snapshot: str, name: str = "participation") -> DataFrame:
+    """Edges of one stored snapshot with their outcome."""
+    return scan_edges(store.read(name, snapshot)).select(*EDGE_KEYS, "outcome")
 
 
 def graph_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

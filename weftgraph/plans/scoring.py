@@ -13,14 +13,8 @@ from pyspark.sql import functions as F
 from weftgraph.ml import classifier
 from weftgraph.operators.ordered import running_count
 from weftgraph.plans.requests import validate_requests
-from weftgraph.session import fresh_dir
 from weftgraph.sources.tables import read_table
 
-# Stand-in cut-off for the earlier model version: it only saw rows collected
-# before this instant.
-EARLY_CUTOFF = "2026-02-15 00:00:00"
-
-
 def accepted_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = validate_requests(read_table(spark, tables_dir, "predict_requests"))
     return checked.where("accepted")
@@ -39,17 +33,15 @@ def classifier_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_version(registry, version, accepted_requests(spark, tables_dir)).drop("model_version")
 
 
-def versioned_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save two versions (v1: rows before the cut-off; v2: all training rows),
-    then score every accepted request with each, loaded by name."""
-    rows = classifier.with_side(classifier.usable_rows(read_table(spark, tables_dir, "training_rows")))
-    train_rows = rows.where("side = 'train'")
-    registry = fresh_dir(spark, "models")
-    early = train_rows.where(F.col("collected_at") < F.to_timestamp(F.lit(EARLY_CUTOFF)))
-    classifier.save_model(classifier.train(early), registry, "v1")
-    classifier.save_model(classifier.train(train_rows), registry, "v2")
-    accepted = accepted_requests(spark, tables_dir)
-    return score_version(registry, "v1", accepted).unionByName(score_version(registry, "v2", accepted))
+def score_versions(model_root: str, versions: list[str], requests: DataFrame) -> DataFrame:
+    """Score accepted requests with each named version, loaded from its own
+    folder: one row per (request, version). Scoring with an earlier version
+    is a rollback and gives the rows it gave before later versions existed."""
+    scored = [score_version(model_root, v, requests) for v in versions]
+    out = scored[0]
+    for df in scored[1:]:
+        out = out.unionByName(df)
+    return out
 
 
 def replica_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

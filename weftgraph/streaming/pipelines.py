@@ -13,8 +13,9 @@ nothing.
   appends changed tasks to an upsert log;
 * trace chains buffer each trace's errors in group state until the
   watermark makes their order final, then emit the links;
-* service metrics are kept as per-service count deltas (task state changes
-  and distinct errors) whose sums are the current metrics.
+* service metrics are kept as per-service count deltas (task state changes)
+  plus a stateless error log; the view sums the deltas and counts distinct
+  errors, so the metrics are current and exact.
 """
 
 from __future__ import annotations
@@ -237,9 +238,13 @@ def task_delta_stream(events: DataFrame, out: str, checkpoint: str,
 
 
 def error_stream(errors: DataFrame, out: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Distinct errors (by ``seq``) with their service."""
-    distinct = errors.select("seq", "service").dropDuplicates(["seq"])
-    return _file_sink(distinct, out, checkpoint, trigger, partition=None)
+    """Errors with their service, appended as they arrive.
+
+    No deduplication state is kept: redelivered copies of an error land in
+    the log too, and ``service_metrics_view`` counts distinct ``seq``, so the
+    metrics stay exact while the stream's state stays empty however long it
+    runs."""
+    return _file_sink(errors.select("seq", "service"), out, checkpoint, trigger, partition=None)
 
 
 def service_metrics_view(spark: SparkSession, deltas_dir: str, errors_dir: str, deps: DataFrame) -> DataFrame:
