@@ -49,6 +49,8 @@ CASES = [
     (telemetry.dependency_undirected_pairs, telemetry_sql.DEPENDENCY_UNDIRECTED_PAIRS),
     (telemetry.event_time_error_chain, telemetry_sql.EVENT_TIME_CHAIN),
     (telemetry.undeclared_dependencies, telemetry_sql.UNDECLARED_DEPENDENCIES),
+    (telemetry.observed_blast_radius, telemetry_sql.OBSERVED_BLAST_RADIUS),
+    (telemetry.stale_dependencies, telemetry_sql.STALE_DEPENDENCIES),
     (documents.document_graph_ingest, documents_sql.DOCUMENT_GRAPH_EDGES),
     (documents.document_upsert_last, documents_sql.DOCUMENT_UPSERT_LAST),
     (documents.ingest_stats, documents_sql.INGEST_STATS),

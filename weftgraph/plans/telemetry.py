@@ -374,3 +374,22 @@ def undeclared_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     declared = inputs.depends_on().select(F.col("src").alias("service"), F.col("dst").alias("callee"))
     return (observed.join(declared, ["service", "callee"], "left_anti")
             .groupBy("service", "callee").agg(F.count_distinct("task_id").alias("reporting_tasks")))
+
+
+def observed_blast_radius(spark: SparkSession, tables_dir: str, max_hops: int = 3) -> DataFrame:
+    """For every service, the services reaching it over 1..max_hops observed
+    call edges (COMMUNICATES_WITH, from the dependency lists of task events),
+    with the least hop count: what the traffic says fails with it, as
+    opposed to what the declared map says."""
+    calls = adjacency_edges(TelemetryInputs(spark, tables_dir).events, "service", "dependencies")
+    return blast_radius(calls, max_hops=max_hops)
+
+
+def stale_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared dependency edges that no task event reports as a call:
+    ``(service, depends_on)``. These are candidates for removal from the map,
+    or calls the event source fails to report."""
+    inputs = TelemetryInputs(spark, tables_dir)
+    calls = adjacency_edges(inputs.events, "service", "dependencies")
+    return (inputs.depends_on().join(calls, ["src", "dst"], "left_anti")
+            .select(F.col("src").alias("service"), F.col("dst").alias("depends_on")))

@@ -179,3 +179,25 @@ WHERE service IS NOT NULL AND callee IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM ({DEPENDS_ON}) d WHERE d.src = o.service AND d.dst = o.callee)
 GROUP BY service, callee
 """
+
+COMMUNICATES_WITH = """
+SELECT DISTINCT src, dst FROM (
+    SELECT service AS src, unnest(dependencies) AS dst FROM task_events
+) WHERE src IS NOT NULL AND dst IS NOT NULL
+"""
+
+OBSERVED_BLAST_RADIUS = f"""
+WITH RECURSIVE calls AS ({COMMUNICATES_WITH}),
+walk(root, service, hops) AS (
+    SELECT dst, src, 1 FROM calls
+    UNION
+    SELECT w.root, c.src, w.hops + 1 FROM walk w JOIN calls c ON c.dst = w.service WHERE w.hops < 3
+)
+SELECT root, service, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY root, service
+"""
+
+STALE_DEPENDENCIES = f"""
+SELECT src AS service, dst AS depends_on FROM ({DEPENDS_ON})
+EXCEPT
+SELECT src, dst FROM ({COMMUNICATES_WITH})
+"""

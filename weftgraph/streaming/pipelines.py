@@ -175,7 +175,13 @@ def chain_links(gap_micros: int):
 
 def trace_chain_stream(source: DataFrame, out: str, checkpoint: str, delay: str = "1 hour",
                        gap_minutes: int = 30, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Link each error to the previous error of its trace in event time."""
+    """Link each error to the previous error of its trace in event time.
+
+    Errors without a trace id are dropped before they reach the watermark
+    (the filter is pushed into the scan), so only traced errors move event
+    time forward; a bounded replay is closed by a late error of a trace of
+    its own, which yields no link.
+    """
     errors = (source.withWatermark("ts", delay)
               .where(F.col("trace_id").isNotNull())
               .select("trace_id", "seq", "ts", "service"))
