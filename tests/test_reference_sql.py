@@ -4,9 +4,9 @@ on the smallest tables and on the copy with nulls, repeats and odd keys."""
 import pytest
 
 from oracle import assert_same
-from weftgraph.ml import classifier
+from weftgraph.ml import classifier, classifier_sql
 from weftgraph.plans import documents, documents_sql, participation, participation_sql
-from weftgraph.plans import questions, questions_sql, telemetry, telemetry_sql
+from weftgraph.plans import questions, questions_sql, requests, requests_sql, scoring, telemetry, telemetry_sql
 from weftgraph.sources.tables import read_table
 
 CASES = [
@@ -65,6 +65,15 @@ CASES = [
     (questions.question_known_entity, questions_sql.QUESTION_KNOWN_ENTITY),
     (questions.question_intents, questions_sql.QUESTION_INTENTS),
     (questions.question_arguments, questions_sql.QUESTION_ARGUMENTS),
+    (participation.property_keys, participation_sql.PROPERTY_KEYS),
+    (participation.keys_by_kind, participation_sql.KEYS_BY_KIND),
+    (documents.hashed_embeddings, documents_sql.HASHED_EMBEDDINGS),
+    (requests.request_validation, requests_sql.REQUEST_VALIDATION),
+    (requests.text_inference_batch, requests_sql.TEXT_INFERENCE_BATCH),
+    (requests.threshold_classify, requests_sql.THRESHOLD_CLASSIFY),
+    (requests.question_checksum_features, requests_sql.CHECKSUM_FEATURES),
+    (scoring.replica_request_counts, requests_sql.REPLICA_REQUEST_COUNTS),
+    (classifier.train_test_split, classifier_sql.TRAIN_TEST_SPLIT),
 ]
 
 

@@ -87,3 +87,19 @@ UNION ALL SELECT 'edge_writes', (SELECT count(*) FROM ({MENTIONS})) + (SELECT co
                                + (SELECT count(*) FROM ({PAIRS})) + 3
 UNION ALL SELECT 'edges', (SELECT count(*) FROM e)
 """
+
+HASHED_EMBEDDINGS = """
+WITH d AS (
+    SELECT DISTINCT ON (seq) seq, regexp_extract_all(lower(coalesce(content, '')), '[a-z0-9-]+') AS tokens
+    FROM kb_docs
+),
+b AS (
+    SELECT seq, list_transform(tokens, lambda t: (('0x' || substr(md5(t), 1, 8))::UBIGINT % 12)::INTEGER)
+               AS buckets
+    FROM d
+)
+SELECT seq,
+       list_transform(range(0, 12), lambda i: printf('%.4f',
+           len(list_filter(buckets, lambda k: k = i)) / greatest(len(buckets), 1)::DOUBLE)::DOUBLE) AS embedding
+FROM b
+"""

@@ -161,3 +161,21 @@ FROM ({ROLE_EDGES})
 WHERE battle IN (SELECT name FROM ({BATTLES}) WHERE battle_type = 'razing')
 """
 PARTICIPATION_GRAPH_EDGES = PARTICIPATION_EDGES
+
+_BATTLE_PROPS = f"""
+UNPIVOT (
+    SELECT CAST(year AS VARCHAR) AS year, summer, major_death, major_capture, note, battle_type,
+           CAST(attacker_size AS VARCHAR) AS attacker_size, CAST(defender_size AS VARCHAR) AS defender_size
+    FROM ({BATTLES})
+) ON COLUMNS(*) INTO NAME property VALUE value
+"""
+
+KEYS_BY_KIND = f"""
+SELECT 'node' AS kind, label AS name, 'name' AS property, count(*) AS filled FROM ({NODES}) GROUP BY label
+UNION ALL
+SELECT 'node', 'Battle', property, count(value) FROM ({_BATTLE_PROPS}) GROUP BY property HAVING count(value) > 0
+UNION ALL
+SELECT 'edge', type, 'outcome', count(outcome) FROM ({PARTICIPATION_EDGES}) GROUP BY type HAVING count(outcome) > 0
+"""
+
+PROPERTY_KEYS = f"SELECT DISTINCT property FROM ({KEYS_BY_KIND})"
