@@ -53,21 +53,40 @@ def text_chain(requests: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             .withColumn("prediction", threshold_label(F.col("features"), threshold)))
 
 
+def _status(accepted: Column) -> Column:
+    return F.when(accepted, F.lit("accepted")).otherwise(F.lit("quarantined"))
+
+
 def request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate scoring requests; write accepted and quarantined rows."""
+    """Validate scoring requests in one pass over the input.
+
+    The checked rows are written once, partitioned by ``status``:
+    ``status=accepted`` holds the typed features, ``status=quarantined`` the
+    rejected rows with their raw body and reason. The result is read back
+    from that table, so the requests are not validated a second time.
+    """
     checked = validate_requests(read_table(spark, tables_dir, "predict_requests"))
     out = fresh_dir(spark, "request_validation")
-    checked.where("accepted").drop("body", "reason").write.parquet(out + "/accepted")
-    checked.where("NOT accepted").write.parquet(out + "/quarantine")
-    return checked.select("request_id", "accepted", "features", "reason")
+    (checked.select("request_id", "received_at", "accepted", "features", "reason",
+                    F.when(~F.col("accepted"), F.col("body")).alias("body"), _status(F.col("accepted")).alias("status"))
+     .write.partitionBy("status").parquet(out))
+    return spark.read.parquet(out).select("request_id", "accepted", "features", "reason")
 
 
 def text_inference_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the text chain over logged text requests; quarantine non-objects."""
+    """Run the text chain over logged text requests in one pass.
+
+    Results go to ``status=accepted`` and bodies that are not JSON objects,
+    raw, to ``status=quarantined`` of one table written once; the accepted
+    part is read back as the result.
+    """
     chained = text_chain(read_table(spark, tables_dir, "text_requests"))
     out = fresh_dir(spark, "text_inference")
-    chained.where(~F.col("is_object")).select("request_id", "received_at", "body").write.parquet(out + "/quarantine")
-    return chained.where("is_object").select("request_id", "cleaned", "features", "prediction")
+    (chained.select("request_id", "received_at", "cleaned", "features", "prediction",
+                    F.when(~F.col("is_object"), F.col("body")).alias("body"), _status(F.col("is_object")).alias("status"))
+     .write.partitionBy("status").parquet(out))
+    accepted = spark.read.parquet(out).where(F.col("status") == "accepted")
+    return accepted.select("request_id", "cleaned", "features", "prediction")
 
 
 def threshold_classify(spark: SparkSession, tables_dir: str, threshold: float = THRESHOLD) -> DataFrame:
