@@ -32,6 +32,7 @@ CASES = [
     (participation.region_win_counts, participation_sql.REGION_WIN_COUNTS),
     (participation.graph_schema_profile, participation_sql.GRAPH_SCHEMA_PROFILE),
     (participation.edge_property_maps, participation_sql.EDGE_PROPERTY_MAPS),
+    (participation.region_year_activity, participation_sql.REGION_YEAR_ACTIVITY),
     (telemetry.telemetry_graph_build, telemetry_sql.TELEMETRY_GRAPH_EDGES),
     (telemetry.service_blast_radius, telemetry_sql.SERVICE_BLAST_RADIUS),
     (telemetry.service_health_metrics, telemetry_sql.SERVICE_HEALTH_METRICS),

@@ -431,3 +431,22 @@ def edge_property_maps(spark: SparkSession, tables_dir: str, battle_type: str =
     matched = role_edges(g).join(_battles_of_type(g, battle_type), "battle", "left_semi")
     props = F.map_filter(F.create_map(F.lit("outcome"), F.col("outcome")), lambda k, v: v.isNotNull())
     return matched.select("house", "type", "battle", props.alias("props"))
+
+
+def region_year_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Battles per region and year: how many, their combined troop sizes and
+    the share the attackers won.
+
+    Each battle counts once, with the region, year, sizes and outcome of its
+    lowest-numbered report; battles without a region or year are left out.
+    ``attacker_win_share`` counts an unknown outcome as not won.
+    """
+    reports = read_contests(spark, tables_dir).where(F.col("name").isNotNull())
+    battles = earliest_per_key(reports, ["name"], "battle_number",
+                               ["region", "year", "attacker_outcome", "attacker_size", "defender_size"])
+    troops = F.coalesce("attacker_size", F.lit(0)) + F.coalesce("defender_size", F.lit(0))
+    won = F.when(F.col("attacker_outcome") == "win", 1).otherwise(0)
+    return (battles.where(F.col("region").isNotNull() & F.col("year").isNotNull())
+            .groupBy("region", "year")
+            .agg(F.count("*").alias("battles"), F.sum(troops).cast("bigint").alias("troops"),
+                 (F.sum(won) / F.count("*")).alias("attacker_win_share")))

@@ -179,3 +179,17 @@ SELECT 'edge', type, 'outcome', count(outcome) FROM ({PARTICIPATION_EDGES}) GROU
 """
 
 PROPERTY_KEYS = f"SELECT DISTINCT property FROM ({KEYS_BY_KIND})"
+
+REGION_YEAR_ACTIVITY = f"""
+WITH b AS (
+    SELECT name, first(region ORDER BY battle_number) AS region, first(year ORDER BY battle_number) AS year,
+           first(attacker_outcome ORDER BY battle_number) AS attacker_outcome,
+           first(attacker_size ORDER BY battle_number) AS attacker_size,
+           first(defender_size ORDER BY battle_number) AS defender_size
+    FROM ({TYPED_CONTESTS}) WHERE name IS NOT NULL GROUP BY name
+)
+SELECT region, year, count(*) AS battles,
+       CAST(sum(coalesce(attacker_size, 0) + coalesce(defender_size, 0)) AS BIGINT) AS troops,
+       sum(CASE WHEN attacker_outcome = 'win' THEN 1 ELSE 0 END) / count(*) AS attacker_win_share
+FROM b WHERE region IS NOT NULL AND year IS NOT NULL GROUP BY region, year
+"""
