@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from weftgraph.functions.text import split_names
 from weftgraph.functions.values import integer_from_text, opposing_outcome
 from weftgraph.graph import EDGE_KEYS, Graph, GraphStore, scan_edges, split_by_type
+from weftgraph.operators.match import degree, distinct_neighbors, match_chain, neighbors, triplets
 from weftgraph.operators.ordered import earliest_per_key, global_rank
 from weftgraph.operators.traverse import shortest_paths
 from weftgraph.session import checkpoint_dir, work_dir
@@ -279,7 +280,8 @@ def graph_edge_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def house_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ATTACKER and DEFENDER edges per house."""
-    return role_edges(_graph(spark, tables_dir)).groupBy("house").agg(F.count("*").alias("edges"))
+    return degree(_graph(spark, tables_dir), ROLE_TYPES, "out", "House").select(
+        F.col("name").alias("house"), F.col("degree").alias("edges"))
 
 
 def house_degree_above(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
@@ -289,8 +291,8 @@ def house_degree_above(spark: SparkSession, tables_dir: str, n: int = 5) -> Data
 
 def house_distinct_contests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct battles per house on either side."""
-    return role_edges(_graph(spark, tables_dir)).groupBy("house").agg(
-        F.count_distinct("battle").alias("battles"))
+    return distinct_neighbors(_graph(spark, tables_dir), ROLE_TYPES, "out", "House").select(
+        F.col("name").alias("house"), F.col("neighbors").alias("battles"))
 
 
 def attacker_win_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,24 +340,14 @@ def contest_participants(spark: SparkSession, tables_dir: str, battle_type: str
 def commander_battles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persons who commanded on either side, with role and battle."""
     g = _graph(spark, tables_dir)
-    return scan_edges(g, ["ATTACKER_COMMANDER", "DEFENDER_COMMANDER"]).select(
+    return triplets(g, "Person", ["ATTACKER_COMMANDER", "DEFENDER_COMMANDER"], "Battle", with_props=False).select(
         F.col("src").alias("person"), "type", F.col("dst").alias("battle"))
 
 
 def node_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every edge touching the leading house, with direction and neighbour."""
     g = _graph(spark, tables_dir)
-    anchor = leading_house(g).select(F.col("house").alias("anchor"))
-    edges = scan_edges(g, with_props=False)
-    out = (edges.where(F.col("src_label") == "House")
-           .join(anchor, F.col("src") == F.col("anchor"))
-           .select("anchor", F.lit("out").alias("direction"), "type",
-                   F.col("dst_label").alias("neighbor_label"), F.col("dst").alias("neighbor")))
-    inward = (edges.where(F.col("dst_label") == "House")
-              .join(anchor, F.col("dst") == F.col("anchor"))
-              .select("anchor", F.lit("in").alias("direction"), "type",
-                      F.col("src_label").alias("neighbor_label"), F.col("src").alias("neighbor")))
-    return out.unionByName(inward)
+    return neighbors(g, leading_house(g), "both", label="House")
 
 
 def _house_locations(g: Graph) -> DataFrame:
@@ -364,14 +356,20 @@ def _house_locations(g: Graph) -> DataFrame:
     return role_edges(g).join(located, "battle").select("house", "type", "battle", "location", "outcome")
 
 
+def _house_location_matches(g: Graph) -> DataFrame:
+    return match_chain(g, [("House", ROLE_TYPES, "Battle"), ("Battle", ["IS_IN"], "Location")],
+                       ["house", "battle", "location"])
+
+
 def house_location_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """House -role-> Battle -IS_IN-> Location matches."""
-    return _house_locations(_graph(spark, tables_dir)).select("house", "type", "battle", "location")
+    return _house_location_matches(_graph(spark, tables_dir)).select(
+        "house", F.col("type1").alias("type"), "battle", "location")
 
 
 def distinct_house_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (house, location) pairs where the house fought."""
-    return _house_locations(_graph(spark, tables_dir)).select("house", "location").distinct()
+    return _house_location_matches(_graph(spark, tables_dir)).select("house", "location").distinct()
 
 
 def region_win_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
