@@ -148,13 +148,16 @@ def _present(g: Graph) -> Graph:
                  {k: v for k, v in g.edges.items() if k in types})
 
 
+def _materialized(edges: DataFrame, battles: DataFrame) -> Graph:
+    """Checkpoint the combined edge and battle tables once, so the
+    per-label and per-type writes read the checkpoint, not their inputs."""
+    checkpoint_dir(edges.sparkSession)
+    return _present(graph_from_tables(edges.checkpoint(eager=True), battles.checkpoint(eager=True)))
+
+
 def materialized_graph(contests: DataFrame) -> Graph:
-    """The graph with its edge and battle tables checkpointed once, so the
-    per-label and per-type writes read the checkpoint, not the reports."""
-    checkpoint_dir(contests.sparkSession)
-    edges = participation_edges(contests).checkpoint(eager=True)
-    battles = battle_nodes(contests).checkpoint(eager=True)
-    return _present(graph_from_tables(edges, battles))
+    """The graph of typed reports, ready to be stored table by table."""
+    return _materialized(participation_edges(contests), battle_nodes(contests))
 
 
 # ---------------------------------------------------------------- incremental merge
@@ -167,12 +170,17 @@ def merge_batch(stored: Graph, batch: DataFrame) -> Graph:
     the batch report with the lowest number. Merging the same batch again
     adds nothing.
     """
+    return graph_from_tables(*_merged_tables(stored, batch))
+
+
+def _merged_tables(stored: Graph, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The combined edge and battle tables of a stored graph plus a batch."""
     old_edges = scan_edges(stored)
     new_edges = participation_edges(batch).join(old_edges.select(*EDGE_KEYS), EDGE_KEYS, "left_anti")
     edges = old_edges.select(*EDGE_KEYS, "outcome").unionByName(new_edges)
     old_battles = stored.nodes["Battle"]
     new_battles = battle_nodes(batch).join(old_battles.select("name"), "name", "left_anti")
-    return graph_from_tables(edges, old_battles.unionByName(new_battles))
+    return edges, old_battles.unionByName(new_battles)
 
 
 # ---------------------------------------------------------------- analytics
@@ -252,9 +260,7 @@ def merge_into_store(store: GraphStore, batch: DataFrame, name: str = "participa
     The merged graph is written as a new snapshot, never over the one it
     reads, and becomes the current one; its id is returned.
     """
-    merged = merge_batch(store.read(name), batch)
-    checkpoint_dir(store.spark)
-    return store.write(_present(merged), name)
+    return store.write(_materialized(*_merged_tables(store.read(name), batch)), name)
 
 
 def stored_edges(store: GraphStore, snapshot: str, name: str = "participation") -> DataFrame:
