@@ -36,8 +36,15 @@ EDGE_KEYS = ["src_label", "src", "type", "dst_label", "dst"]
 
 @dataclass(frozen=True)
 class Graph:
+    """Node tables by label and edge tables by type.
+
+    ``edge_source``, when set, is one DataFrame of all edges with a ``type``
+    column, of which the edge tables are the per-type slices; a store then
+    writes every edge table in one pass over it instead of one pass per type.
+    """
     nodes: dict[str, DataFrame] = field(default_factory=dict)
     edges: dict[str, DataFrame] = field(default_factory=dict)
+    edge_source: DataFrame | None = None
 
     def node_table(self, label: str) -> DataFrame | None:
         return self.nodes.get(label)
@@ -71,6 +78,13 @@ def scan_nodes(g: Graph, label: str | None = None) -> DataFrame:
 def scan_edges(g: Graph, types: list[str] | None = None, with_props: bool = True) -> DataFrame:
     """All edges with a literal ``type`` column, or those of the given types."""
     chosen = types if types is not None else g.types
+    if g.edge_source is not None:
+        present = [t for t in chosen if t in g.edges]
+        if not present:
+            raise KeyError(f"no edge tables among {chosen!r}")
+        source = g.edge_source.where(F.col("type").isin(present))
+        rest = [c for c in source.columns if c not in EDGE_KEYS] if with_props else []
+        return source.select(*EDGE_KEYS, *rest)
     frames = []
     for etype in chosen:
         if etype not in g.edges:
@@ -108,6 +122,15 @@ def split_by_type(edges: DataFrame, types: list[str]) -> dict[str, DataFrame]:
     return {t: edges.where(F.col("type") == t).drop("type") for t in types}
 
 
+def keep_types(g: Graph, labels: set[str], types: set[str]) -> Graph:
+    """``g`` narrowed to the given node labels and edge types."""
+    source = g.edge_source
+    if source is not None:
+        source = source.where(F.col("type").isin(sorted(types)))
+    return Graph({k: v for k, v in g.nodes.items() if k in labels},
+                 {k: v for k, v in g.edges.items() if k in types}, source)
+
+
 _MANIFEST = T.StructType([
     T.StructField("snapshot", T.StringType()),
     T.StructField("created_at", T.TimestampType()),
@@ -121,7 +144,7 @@ class GraphStore:
     """Snapshots of named graphs under one root folder.
 
     Layout: ``<root>/<graph>/snapshots/<id>/nodes/<label>``,
-    ``.../edges/<type>`` and ``<root>/<graph>/manifest`` (append-only).
+    ``.../edges/type=<type>`` and ``<root>/<graph>/manifest`` (append-only).
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -141,11 +164,16 @@ class GraphStore:
         """
         snap = new_run_id()
         base = f"{self._base(name)}/snapshots/{snap}"
-        tables = [(df, f"{base}/nodes/{label}") for label, df in g.nodes.items()]
-        tables += [(df, f"{base}/edges/{etype}") for etype, df in g.edges.items()]
-        if tables:
-            with ThreadPoolExecutor(max_workers=min(WRITE_JOBS, len(tables))) as pool:
-                for done in [pool.submit(df.write.mode("errorifexists").parquet, path) for df, path in tables]:
+        writes = [lambda df=df, path=f"{base}/nodes/{label}": df.write.mode("errorifexists").parquet(path)
+                  for label, df in g.nodes.items()]
+        if g.edge_source is None:
+            writes += [lambda df=df, path=f"{base}/edges/type={etype}": df.write.mode("errorifexists").parquet(path)
+                       for etype, df in g.edges.items()]
+        elif g.edges:
+            writes.append(lambda: self._write_edge_source(g, f"{base}/edges"))
+        if writes:
+            with ThreadPoolExecutor(max_workers=min(WRITE_JOBS, len(writes))) as pool:
+                for done in [pool.submit(w) for w in writes]:
                     done.result()
         schemas = {f"nodes/{lb}": df.schema.json() for lb, df in g.nodes.items()}
         schemas.update({f"edges/{t}": df.schema.json() for t, df in g.edges.items()})
@@ -154,6 +182,17 @@ class GraphStore:
          .write.mode("append").parquet(f"{self._base(name)}/manifest"))
         return snap
 
+    def _write_edge_source(self, g: Graph, path: str) -> None:
+        """All edge tables in one job partitioned by type; types without rows
+        get an empty table, so every type in the manifest has a folder."""
+        source = g.edge_source.where(F.col("type").isin(sorted(g.edges)))
+        source.write.mode("errorifexists").partitionBy("type").parquet(path)
+        files = self.spark.read.schema(source.schema).parquet(path).inputFiles()
+        written = {f.split("/type=", 1)[1].split("/", 1)[0] for f in files if "/type=" in f}
+        for etype, df in g.edges.items():
+            if etype not in written:
+                self.spark.createDataFrame([], df.schema).write.parquet(f"{path}/type={etype}")
+
     def snapshots(self, name: str) -> DataFrame:
         return self.spark.read.schema(_MANIFEST).parquet(f"{self._base(name)}/manifest")
 
@@ -179,12 +218,12 @@ class GraphStore:
         base = f"{self._base(name)}/snapshots/{entry['snapshot']}"
         schemas = entry["schemas"] or {}
 
-        def load(part: str):
+        def load(part: str, folder: str | None = None):
             reader = self.spark.read
             if part in schemas:
                 reader = reader.schema(T.StructType.fromJson(json.loads(schemas[part])))
-            return reader.parquet(f"{base}/{part}")
+            return reader.parquet(f"{base}/{folder or part}")
 
         nodes = {lb: load(f"nodes/{lb}") for lb in entry["labels"]}
-        edges = {t: load(f"edges/{t}") for t in entry["types"]}
+        edges = {t: load(f"edges/{t}", f"edges/type={t}") for t in entry["types"]}
         return Graph(nodes, edges)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from weftgraph.functions.text import split_names
 from weftgraph.functions.values import integer_from_text, opposing_outcome
-from weftgraph.graph import EDGE_KEYS, Graph, GraphStore, scan_edges, split_by_type
+from weftgraph.graph import EDGE_KEYS, Graph, GraphStore, keep_types, scan_edges, split_by_type
 from weftgraph.operators.match import degree, distinct_neighbors, match_chain, neighbors, triplets
 from weftgraph.operators.ordered import earliest_per_key, global_rank
 from weftgraph.operators.traverse import shortest_paths
@@ -122,7 +122,7 @@ def graph_from_tables(edges: DataFrame, battles: DataFrame) -> Graph:
     nodes = graph_nodes(edges, battles)
     tables = {lb: nodes.where(F.col("label") == lb).select("name") for lb in NODE_LABELS if lb != "Battle"}
     tables["Battle"] = battles
-    return Graph(tables, split_by_type(edges, EDGE_TYPES))
+    return Graph(tables, split_by_type(edges, EDGE_TYPES), edge_source=edges)
 
 
 def build_participation_graph(contests: DataFrame) -> Graph:
@@ -144,8 +144,7 @@ def _present(g: Graph) -> Graph:
     if not g.nodes["Battle"].isEmpty():
         labels.add("Battle")
     types = {k.split(":", 1)[1] for k in found if k.startswith("type:")}
-    return Graph({k: v for k, v in g.nodes.items() if k in labels},
-                 {k: v for k, v in g.edges.items() if k in types})
+    return keep_types(g, labels, types)
 
 
 def _materialized(edges: DataFrame, battles: DataFrame) -> Graph:
