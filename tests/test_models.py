@@ -64,3 +64,17 @@ def test_rollback_scores_as_before_later_versions(spark):
     both = score_versions(root, ["v1", "v2"], requests)
     assert sorted(both.where("model_version = 'v1'").collect()) == first
     assert both.count() == 2 * requests.count()
+
+
+def test_run_history_lists_every_run_newest_first(spark):
+    registry = tempfile.mkdtemp(prefix="runs-test-")
+    rows = built_rows(spark)
+    first = classifier.retrain(rows, registry).first()
+    second = classifier.retrain(rows, registry).first()
+    history = classifier.run_history(spark, registry).collect()
+    assert [r["model_version"] for r in history] == sorted(
+        [first["model_version"], second["model_version"]], reverse=True)
+    assert len({r["model_version"] for r in history}) == 2
+    for r in history:
+        assert r["train_rows"] + r["test_rows"] == 600
+        assert r["accuracy"] >= 0.95

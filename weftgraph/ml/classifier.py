@@ -149,6 +149,15 @@ def retrain(rows: DataFrame, registry: str) -> DataFrame:
     return spark.read.parquet(f"{registry.rstrip('/')}/runs").where(F.col("model_version") == version)
 
 
+def run_history(spark: SparkSession, registry: str) -> DataFrame:
+    """Every run logged in ``<registry>/runs``, newest first. Versions are UTC
+    start times written as ``YYYYmmdd-HHMMSS``, so their text order is their
+    time order."""
+    return (spark.read.parquet(f"{registry.rstrip('/')}/runs")
+            .select("model_version", "train_rows", "test_rows", "accuracy")
+            .orderBy(F.col("model_version").desc()))
+
+
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,3 +197,11 @@ def classifier_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classifier_retrain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One logged retraining run."""
     return retrain(_rows(spark, tables_dir), work_dir(spark) + "/models/classifier")
+
+
+def model_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retrain once on the tables, then list every run the registry has logged,
+    newest first, so a team can see how accuracy moved across retrainings."""
+    registry = work_dir(spark) + "/models/classifier"
+    retrain(_rows(spark, tables_dir), registry)
+    return run_history(spark, registry)
