@@ -80,7 +80,7 @@ def _scanner(shared: Broadcast[SuffixAutomaton], clean: bool):
             out.append(row)
         return pa.array(out, type=_FOUND_ARROW)
 
-    return scan
+    return scan.asNondeterministic()  # or a filter on the result would run it again
 
 
 def _scanned(docs: DataFrame, items: DataFrame, window: int, coverage: float, clean: bool, item_id_col: str,

@@ -60,7 +60,7 @@ def fit_exponent(sources: DataFrame, evenness: float, most_passes: float) -> flo
     return max(even_enough, few_passes) if too_many_at_zero else even_enough
 
 
-def mixing_plan(docs: DataFrame, tokens: Column, evenness: float = 0.97, most_passes: float = 4.0,
+def mixing_plan(docs: DataFrame, tokens: Column, evenness: float = 0.9, most_passes: float = 4.0,
                 id_col: str = "doc_id", source_col: str = "source", seed: int = 0) -> DataFrame:
     """One row per document and pass in which it is read.
 
@@ -118,7 +118,7 @@ def mixing_plan(docs: DataFrame, tokens: Column, evenness: float = 0.97, most_pa
     return taken.select(id_col, source_col, "epoch", F.least(position, F.lit(1 - 2.0**-53)).alias("position"))
 
 
-def mix(docs: DataFrame, tokens: Column, evenness: float = 0.97, most_passes: float = 4.0, id_col: str = "doc_id",
+def mix(docs: DataFrame, tokens: Column, evenness: float = 0.9, most_passes: float = 4.0, id_col: str = "doc_id",
         source_col: str = "source", seed: int = 0) -> DataFrame:
     """``docs`` with each row as often as the mix reads it. Rows with a null id
     are read once."""

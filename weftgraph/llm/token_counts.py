@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -53,21 +52,23 @@ class PrefixTrie:
         self.nodes: dict[str, tuple[float, int]] = {"": (0.0, 0)}
         self.counts: dict[str, int] = {}
 
-    def _forward(self, prefix: str, before: Callable[[int], tuple[float, int]]) -> tuple[float, int]:
-        """The result of a prefix, given that of the prefix some characters shorter."""
+    def _forward(self, text: str, end: int, before: list[tuple[float, int]]) -> tuple[float, int]:
+        """The result of ``text[:end]``; ``before`` ends with those of the
+        prefixes one, two, ... characters shorter, last first."""
         best, endings = None, self.endings
-        for length in range(1, len(prefix) + 1):
-            piece = endings.get(prefix[-length:], 0)
-            if piece == 0:
+        for length in range(1, end + 1):
+            piece = endings.get(text[end - length:end], 0)
+            if not piece:
+                if piece is None:
+                    continue
                 break
-            if piece is not None:
-                score, tokens = before(length)
-                reached = (score + piece, tokens - 1)
-                if best is None or reached > best:
-                    best = reached
+            score, tokens = before[-length]
+            reached = (score + piece, tokens - 1)
+            if best is None or reached > best:
+                best = reached
         if best is None:
-            score, tokens = before(1)
-            size = len(prefix[-1].encode())
+            score, tokens = before[-1]
+            size = len(text[end - 1].encode())
             best = (score + size * BYTE_SCORE, tokens - size)
         return best
 
@@ -76,17 +77,20 @@ class PrefixTrie:
         word that no earlier word began with is worked out."""
         text, nodes = WORD_START + word, self.nodes
         if len(text) > _LONG_WORD:
-            last = [nodes[""]]
+            before = [nodes[""]]
             for end in range(1, len(text) + 1):
-                last.append(self._forward(text[max(0, end - self.longest):end], lambda length: last[-length]))
-                del last[:-self.longest]
-            return -last[-1][1]
+                near = text[max(0, end - self.longest):end]
+                before.append(self._forward(near, len(near), before))
+                del before[:-self.longest]
+            return -before[-1][1]
         known = len(text)
         while text[:known] not in nodes:
             known -= 1
+        before = [nodes[text[:end]] for end in range(max(0, known - self.longest), known + 1)]
         for end in range(known + 1, len(text) + 1):
-            nodes[text[:end]] = self._forward(text[:end], lambda length: nodes[text[:end - length]])
-        self.counts[word] = -nodes[text][1]
+            before.append(self._forward(text, end, before))
+            nodes[text[:end]] = before[-1]
+        self.counts[word] = -before[-1][1]
         return self.counts[word]
 
     def total(self, text: str) -> tuple[int, int]:
@@ -95,7 +99,7 @@ class PrefixTrie:
         if len(self.nodes) > _MOST_NODES:
             self.clear()
         counts = self.counts
-        return len(words), sum(counts[w] if w in counts else self.count(w) for w in words)
+        return len(words), sum([counts[w] if w in counts else self.count(w) for w in words])
 
 
 def with_token_counts(docs: DataFrame, scores: dict[str, float], text_col: str = "text") -> DataFrame:
