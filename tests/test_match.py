@@ -78,3 +78,10 @@ def test_degree_and_distinct_neighbors(g, direction):
     assert got == dict(count)
     got = {(r["label"], r["name"]): r["neighbors"] for r in distinct_neighbors(g, None, direction).collect()}
     assert got == {k: len(v) for k, v in others.items()}
+
+
+def test_match_chain_keeps_labels_apart_and_uses_an_edge_once(g):
+    got = sorted(tuple(r) for r in match_chain(g, [(None, ["ALLY", "FOUGHT"], None)] * 2, ["a", "b", "c"]).collect())
+    edges = [e for e in flat() if e[2] in ("ALLY", "FOUGHT")]
+    want = sorted((e[1], e[2], e[4], f[2], f[4]) for e in edges for f in edges if e != f and e[3:] == f[:2])
+    assert got == want

@@ -2,10 +2,12 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from weftgraph.plans import requests
 from weftgraph.sources.tables import read_table
+from weftgraph.streaming import jobs as streams
 from test_text import py_clean, py_features
 
 # Made-up request bodies covering the malformed shapes a scorer receives.
@@ -21,6 +23,13 @@ BODIES = [
     (9, '[1, 2, 3, 4]', False),
     (10, '{"features": [1, 2, 3, null]}', False),
     (11, '{"features": [1, 2, 3, true]}', False),
+    (12, '{"features":[1,2,3,4]} trailing', False),
+    (13, '{"features":[1,2,3,4]}}', False),
+    (14, "{'features':[1,2,3,4]}", False),
+    (15, '{"features":"[1,2,3,4]"}', False),
+    (16, '{"features":[1,2,3,4]}] [', False),
+    (17, '{"features":[1,2,3,4]}, {}', False),
+    (18, ' {"features" : [1, 2, 3, 4] }\n', True),
     (1, '{"features": [1, 2.5, -3e-1, 4]}', True),
 ]
 
@@ -29,7 +38,7 @@ def test_validation_accepts_only_four_numbers(spark):
     df = spark.createDataFrame([(i, None, "r", b) for i, b, _ in BODIES],
                                "request_id bigint, received_at timestamp, replica string, body string")
     got = {r["request_id"]: r for r in requests.validate_requests(df).collect()}
-    assert len(got) == 11
+    assert len(got) == 18
     for rid, body, ok in BODIES:
         assert got[rid]["accepted"] is ok
         assert (got[rid]["reason"] is None) == ok
@@ -42,16 +51,17 @@ def test_validation_accepts_only_four_numbers(spark):
 def test_text_chain_on_odd_bodies(spark):
     # made-up text bodies: numbers, nulls, escapes, padding, non-objects
     bodies = [(1, '{"text": "  Hello\\u00e9 \\t"}'), (2, '{"text": 354}'), (3, '{"text": null}'),
-              (4, '{"comment": "x"}'), (5, '"just a string"'), (6, None), (7, '{"text": "ABC"}')]
+              (4, '{"comment": "x"}'), (5, '"just a string"'), (6, None), (7, '{"text": "ABC"}'), (8, '{"text": 1.50}'), (9, '{"a": {"text": 2}, "text" : 1e5}'),
+              (10, '{"text": "a"} b')]
     df = spark.createDataFrame([(i, None, b) for i, b in bodies], "request_id bigint, received_at timestamp, body string")
     got = {r["request_id"]: r for r in requests.text_chain(df).collect()}
-    expected_text = {1: "  Helloé \t", 2: "354", 3: "", 4: "", 7: "ABC"}
+    expected_text = {1: "  Helloé \t", 2: "354", 3: "", 4: "", 7: "ABC", 8: "1.50", 9: "1e5"}
     for rid, text in expected_text.items():
         assert got[rid]["is_object"]
         assert got[rid]["cleaned"] == py_clean(text)
         assert got[rid]["features"] == py_features(py_clean(text))
         assert got[rid]["prediction"] == "positive"
-    assert not got[5]["is_object"] and not got[6]["is_object"]
+    assert not any(got[i]["is_object"] for i in (5, 6, 10))
 
 
 def test_text_batch_matches_python(spark, data_dir):
@@ -76,3 +86,11 @@ def test_threshold_labels(spark):
                                "f array<double>")
     got = [r[0] for r in df.select(requests.threshold_label(F.col("f"))).collect()]
     assert got == ["positive", "negative", "negative", None, None, None]
+
+
+@pytest.mark.parametrize("job", [requests.request_validation, requests.text_inference_batch,
+                                 streams.stream_request_validation, streams.stream_text_inference])
+def test_empty_tables_give_no_rows(spark, sf001, tmp_path, job):
+    for name in ("predict_requests", "text_requests"):
+        read_table(spark, sf001, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert job(spark, str(tmp_path)).isEmpty()

@@ -3,12 +3,14 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from weftgraph.functions import text as X
 from weftgraph.functions.values import integer_from_text, opposing_outcome
+from weftgraph.operators.ordered import ordered_values
 from weftgraph.plans import documents, requests
 from weftgraph.sources.tables import read_table
 
@@ -107,3 +109,24 @@ def test_question_checksum_features_match_python(spark, data_dir, folder):
     got = {r["question_id"]: r["features"] for r in requests.question_checksum_features(spark, tables).collect()}
     rows = read_table(spark, tables, "questions").collect()
     assert got == {r["question_id"]: py_features(r["question"]) for r in rows}
+
+
+def test_long_inner_white_space_is_cheap(spark):
+    rows = spark.createDataFrame([(" a" + " " * 200_000 + "b \t",)], "t string")
+    started = time.monotonic()
+    assert rows.select(F.length(X.clean_text("t"))).first()[0] == 200_002
+    assert time.monotonic() - started < 20
+
+
+def test_integers_are_cut_not_rounded(spark):
+    texts = ["0.9999999999999999999", "-1.99999999999999999999999", "12.5e1", "7.", "800.0"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(integer_from_text("t")).collect()
+    assert [r[0] for r in got] == [0, -1, 125, None, 800]
+
+
+def test_one_trace_may_hold_very_many_errors(spark):
+    rows = spark.range(200_000).selectExpr("'t' AS g", "id", "concat('s', id % 3) AS v")
+    started = time.monotonic()
+    values = ordered_values(rows.unionByName(rows), ["g"], "id", "v").first()["vs"]
+    assert len(values) == 200_000 and values[:4] == ["s0", "s1", "s2", "s0"]
+    assert time.monotonic() - started < 40

@@ -13,14 +13,37 @@ from pyspark.sql import functions as F
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
+def parse_json(body: Column) -> Column:
+    """The value under ``$.body`` when the text is exactly one valid JSON value,
+    else null.
+
+    The parser ignores what follows a complete value, so the text is parsed
+    inside an array and inside an object; no trailing text closes both.
+    """
+    member = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    element = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return F.when(element.isNotNull(), member)
+
+
+def json_type(parsed: Column, path: str) -> Column:
+    """Type name of a part of a parsed value (``OBJECT<...>``, ``ARRAY<...>``,
+    ``STRING``, ...), null when it is missing."""
+    return F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+
+
 def is_json_object(body: Column) -> Column:
     """True when the text is one valid JSON object (false for null)."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    return F.coalesce(json_type(parse_json(body), "$.body").startswith("OBJECT"), F.lit(False))
 
 
 def json_member_text(body: Column, member: str) -> Column:
-    """A top-level member as text: strings unquoted, other values as JSON."""
-    return F.get_json_object(body, f"$.{member}")
+    """A top-level member as text: strings unquoted, numbers as they are
+    written in the body, other values as JSON."""
+    text = F.get_json_object(body, f"$.{member}")
+    kind = json_type(parse_json(body), f"$.body.{member}")
+    written = F.regexp_extract_all(body, F.lit(rf'"{member}"\s*:\s*({JSON_NUMBER})(?=\s*[,}}])'), F.lit(1))
+    same = F.get(F.filter(written, lambda n: n.try_cast("double") == text.try_cast("double")), 0)
+    return F.when(kind.rlike("^(BIGINT|DOUBLE|DECIMAL|FLOAT|INT)"), F.coalesce(same, text)).otherwise(text)
 
 
 def number_array_pattern(length: int) -> str:
@@ -34,8 +57,9 @@ def vector_check(body: Column, member: str = "features", length: int = 4) -> tup
     Returns ``(accepted, values, reason)``: ``values`` is the array of
     doubles when accepted, else null; ``reason`` says why a row is rejected.
     """
-    raw = json_member_text(body, member)
-    well_formed = raw.rlike(number_array_pattern(length))
+    raw = F.get_json_object(body, f"$.{member}")
+    is_array = F.coalesce(json_type(parse_json(body), f"$.body.{member}").startswith("ARRAY"), F.lit(False))
+    well_formed = is_array & raw.rlike(number_array_pattern(length))
     obj = is_json_object(body)
     accepted = F.coalesce(obj & well_formed, F.lit(False))
     reason = (F.when(body.isNull(), F.lit("null body"))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 # information separators U+001C..U+001F, which common string libraries also
 # treat as white space.
 _WS = r"[\s\x{1c}-\x{1f}]"
-_OUTER_WS = rf"(?U)^{_WS}+|{_WS}+\z"
+# A run of white space is tried once, from its start, so long inner runs cost no more than their length.
+_OUTER_WS = rf"(?U)^{_WS}++|(?<!{_WS}){_WS}++\z"
 
 TOKEN_PATTERN = "[a-z0-9-]+"
 

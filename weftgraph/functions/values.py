@@ -19,8 +19,10 @@ def integer_from_text(c: Column | str) -> Column:
     integer give null. Never raises.
     """
     text = strip_outer(F.col(c) if isinstance(c, str) else c)
-    exact = text.try_cast("decimal(38,18)")
-    return F.when(text.rlike(DECIMAL_TEXT), exact.try_cast("bigint"))
+    whole = F.regexp_replace(text, r"\.[0-9]+$", "").try_cast("decimal(38,0)")
+    scaled = text.try_cast("decimal(38,18)")
+    exact = F.when(text.rlike("[eE]"), scaled.try_cast("bigint")).otherwise(whole.try_cast("bigint"))
+    return F.when(text.rlike(DECIMAL_TEXT), exact)
 
 
 def opposing_outcome(c: Column | str) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftgraph.functions.text import round_to
-from weftgraph.session import fresh_dir, work_dir
+from weftgraph.session import fresh_dir, path_exists, work_dir
 from weftgraph.sources.tables import read_table
 
 CLASS_NAMES = ["setosa", "versicolor", "virginica"]
@@ -134,9 +134,9 @@ def retrain(rows: DataFrame, registry: str) -> DataFrame:
             save_model(model, registry, version)
             break
         except Exception:
-            # Another run started in the same second took the version name:
-            # move to the next second. Any other failure repeats and is raised.
-            if attempt == SAVE_ATTEMPTS - 1:
+            # Another run of the same second took the version name: move on to
+            # the next second. Any other failure is raised.
+            if attempt == SAVE_ATTEMPTS - 1 or not path_exists(spark, f"{registry.rstrip('/')}/{version}"):
                 raise
             time.sleep(1.0)
             version = version_now()
@@ -176,6 +176,20 @@ def _trained(spark: SparkSession, tables_dir: str, where: Column | None = None)
     return registry, "model"
 
 
+def saved_model(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """(registry, version) of the model for the current training rows.
+
+    Models are saved under a digest of the rows they were fitted on, so one is
+    fitted only when these rows have no complete model yet.
+    """
+    train_rows = with_side(usable_rows(_rows(spark, tables_dir))).where("side = 'train'")
+    count, digest = train_rows.agg(F.count("*"), F.bit_xor(F.xxhash64("row_id", "features", "label"))).first()
+    registry, version = work_dir(spark) + "/models/by-rows", f"{count}-{(digest or 0) % 2**64:016x}"
+    if not path_exists(spark, f"{registry}/{version}/data/_SUCCESS"):
+        train(train_rows).write().overwrite().save(f"{registry}/{version}")
+    return registry, version
+
+
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Side of every usable labelled row."""
     return with_side(usable_rows(_rows(spark, tables_dir))).select("row_id", "side")
@@ -189,7 +203,7 @@ def classifier_train(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classifier_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out accuracy of the saved classifier."""
-    registry, version = _trained(spark, tables_dir)
+    registry, version = saved_model(spark, tables_dir)
     test_rows = with_side(usable_rows(_rows(spark, tables_dir))).where("side = 'test'")
     return accuracy_table(score(load_model(registry, version), test_rows))
 

@@ -63,24 +63,25 @@ def match_chain(g: Graph, steps: list[tuple[str | None, list[str] | None, str |
     """Paths ``n0 -[t1]-> n1 -[t2]-> ... -> nk`` following ``steps``.
 
     Each step is ``(src_label, types, dst_label)``; consecutive steps join on
-    the shared node. ``names`` gives k + 1 column names for the nodes and
-    the result also has ``type1..typek``. One row per matching path; the
+    the shared node, matched by label and name, and no path uses an edge
+    twice. ``names`` gives k + 1 column names for the nodes and the result also has ``type1..typek``. One row per matching path; the
     work is the size of the matches, as in any multi-way join.
     """
     if len(names) != len(steps) + 1:
         raise ValueError("names must have one entry per node of the chain")
-    path = None
+    path, ends = None, ("src_label", "src", "type", "dst_label", "dst")
     for i, (src_label, types, dst_label) in enumerate(steps, start=1):
-        hop = triplets(g, src_label, types, dst_label, with_props=False).select(
-            F.col("src").alias(names[i - 1]), F.col("type").alias(f"type{i}"), F.col("dst").alias(names[i]),
-            F.col("dst_label").alias("_next_label"))
+        hop = triplets(g, src_label, types, dst_label, with_props=False).select(F.struct(*ends).alias(f"edge{i}"))
         if path is None:
             path = hop
-        else:
-            hop = hop.withColumnRenamed("_next_label", "_hop_label")
-            path = (path.join(hop, [names[i - 1]])
-                    .drop("_next_label").withColumnRenamed("_hop_label", "_next_label"))
-    cols = [names[0]] + [c for i in range(1, len(steps) + 1) for c in (f"type{i}", names[i])]
+            continue
+        last, edge = F.col(f"edge{i - 1}"), F.col(f"edge{i}")
+        path = path.join(hop, (last["dst_label"] == edge["src_label"]) & (last["dst"] == edge["src"]))
+        for k in range(1, i):
+            path = path.where(F.col(f"edge{k}") != edge)
+    cols = [F.col("edge1.src").alias(names[0])]
+    for i, name in enumerate(names[1:], start=1):
+        cols += [F.col(f"edge{i}.type").alias(f"type{i}"), F.col(f"edge{i}.dst").alias(name)]
     return path.select(*cols)
 
 

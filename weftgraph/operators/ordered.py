@@ -79,12 +79,13 @@ def ordered_values(df: DataFrame, group: list[str], order: str, value: str,
                    slice_width: int = DEFAULT_SLICE) -> DataFrame:
     """Per group, ``value`` of every distinct record in ``order``, as an array.
 
+    Copies (same order and value) are dropped before anything is collected.
     Sorting happens per slice in parallel; the final step concatenates the
-    sorted slices in slice order. Copies (same order and value) count once.
+    sorted slices in slice order.
     """
-    sliced = df.select(*group, order, value).withColumn("_slice", F.floor(F.col(order) / F.lit(slice_width)))
+    sliced = df.select(*group, order, value).distinct().withColumn("_slice", F.floor(F.col(order) / F.lit(slice_width)))
     parts = (sliced.groupBy(*group, "_slice")
-             .agg(F.array_distinct(F.sort_array(F.collect_list(F.struct(order, value)))).alias("_part")))
+             .agg(F.sort_array(F.collect_list(F.struct(order, value))).alias("_part")))
     whole = (parts.groupBy(*group)
              .agg(F.sort_array(F.collect_list(F.struct("_slice", "_part"))).alias("_parts")))
     return whole.select(*group, F.transform(F.flatten(F.transform("_parts", lambda p: p["_part"])),

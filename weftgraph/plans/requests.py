@@ -67,10 +67,11 @@ def request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     checked = validate_requests(read_table(spark, tables_dir, "predict_requests"))
     out = fresh_dir(spark, "request_validation")
-    (checked.select("request_id", "received_at", "accepted", "features", "reason",
-                    F.when(~F.col("accepted"), F.col("body")).alias("body"), _status(F.col("accepted")).alias("status"))
-     .write.partitionBy("status").parquet(out))
-    return spark.read.parquet(out).select("request_id", "accepted", "features", "reason")
+    split = checked.select("request_id", "received_at", "accepted", "features", "reason",
+                           F.when(~F.col("accepted"), F.col("body")).alias("body"),
+                           _status(F.col("accepted")).alias("status"))
+    split.write.partitionBy("status").parquet(out)
+    return spark.read.schema(split.schema).parquet(out).select("request_id", "accepted", "features", "reason")
 
 
 def text_inference_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,10 +83,11 @@ def text_inference_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     chained = text_chain(read_table(spark, tables_dir, "text_requests"))
     out = fresh_dir(spark, "text_inference")
-    (chained.select("request_id", "received_at", "cleaned", "features", "prediction",
-                    F.when(~F.col("is_object"), F.col("body")).alias("body"), _status(F.col("is_object")).alias("status"))
-     .write.partitionBy("status").parquet(out))
-    accepted = spark.read.parquet(out).where(F.col("status") == "accepted")
+    split = chained.select("request_id", "received_at", "cleaned", "features", "prediction",
+                           F.when(~F.col("is_object"), F.col("body")).alias("body"),
+                           _status(F.col("is_object")).alias("status"))
+    split.write.partitionBy("status").parquet(out)
+    accepted = spark.read.schema(split.schema).parquet(out).where(F.col("status") == "accepted")
     return accepted.select("request_id", "cleaned", "features", "prediction")
 
 

@@ -29,7 +29,7 @@ def score_version(model_root: str, version: str, requests: DataFrame) -> DataFra
 
 def classifier_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every valid request with the saved classifier."""
-    registry, version = classifier._trained(spark, tables_dir)
+    registry, version = classifier.saved_model(spark, tables_dir)
     return score_version(registry, version, accepted_requests(spark, tables_dir)).drop("model_version")
 
 

@@ -108,7 +108,7 @@ def event_time_chain(errors: DataFrame, gap_minutes: int = 30) -> DataFrame:
     timed = (errors.where(F.col("trace_id").isNotNull())
              .withColumn("ts_us", F.unix_micros("ts")))
     linked = link_next(timed, ["trace_id"], ["ts_us", "seq"], ["service"],
-                       slice_width=gap_minutes * 60 * 1_000_000 * 48)
+                       slice_width=gap_minutes * 60 * 1_000_000)
     gap = F.lit(gap_minutes * 60 * 1_000_000)
     return (linked.where(F.col("next").isNotNull() & (F.col("next.ts_us") - F.col("ts_us") <= gap))
             .select("trace_id", F.col("seq").alias("from_seq"), F.col("service").alias("from_service"),
@@ -377,12 +377,15 @@ def undeclared_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def observed_blast_radius(spark: SparkSession, tables_dir: str, max_hops: int = 3) -> DataFrame:
-    """For every service, the services reaching it over 1..max_hops observed
-    call edges (COMMUNICATES_WITH, from the dependency lists of task events),
-    with the least hop count: what the traffic says fails with it, as
-    opposed to what the declared map says."""
+    """For each of the five services with the most errors, the services that
+    reach it over 1..max_hops observed call edges (COMMUNICATES_WITH, from the
+    dependency lists of task events), with the least hop count: what the
+    traffic says suffers from it, as opposed to what the declared map says.
+    Traffic connects nearly all services within three hops, so the result is
+    kept to the services where it matters and grows with their number only."""
+    roots = top_error_services(spark, tables_dir).select(F.col("service").alias("root"))
     calls = adjacency_edges(TelemetryInputs(spark, tables_dir).events, "service", "dependencies")
-    return blast_radius(calls, max_hops=max_hops)
+    return blast_radius(calls, roots=roots, max_hops=max_hops)
 
 
 def stale_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:

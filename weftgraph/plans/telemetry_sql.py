@@ -189,7 +189,7 @@ SELECT DISTINCT src, dst FROM (
 OBSERVED_BLAST_RADIUS = f"""
 WITH RECURSIVE calls AS ({COMMUNICATES_WITH}),
 walk(root, service, hops) AS (
-    SELECT dst, src, 1 FROM calls
+    SELECT dst, src, 1 FROM calls WHERE dst IN (SELECT service FROM ({TOP_ERROR_SERVICES}))
     UNION
     SELECT w.root, c.src, w.hops + 1 FROM walk w JOIN calls c ON c.dst = w.service WHERE w.hops < 3
 )

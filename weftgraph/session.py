@@ -93,6 +93,12 @@ def fresh_dir(spark: SparkSession, kind: str) -> str:
     return f"{work_dir(spark)}/{kind}/{new_run_id()}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever file system holds it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def local_path(path: str) -> str:
     """Strip a file: scheme so Python can open a local path."""
     return path[5:] if path.startswith("file:") else path

@@ -19,17 +19,19 @@ def stream_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame
     base = fresh_dir(spark, "streams/request_validation")
     P.finish(P.request_validation_stream(file_stream(spark, tables_dir, "predict_requests"),
                                          base + "/out", base + "/checkpoint"))
-    return spark.read.parquet(base + "/out").select("request_id", "accepted", "features", "reason")
+    return (spark.read.schema(P.VALIDATION_SCHEMA).parquet(base + "/out")
+            .select("request_id", "accepted", "features", "reason"))
 
 
 def stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions written by the streaming scorer with a saved model."""
-    registry, version = classifier._trained(spark, tables_dir)
+    registry, version = classifier.saved_model(spark, tables_dir)
     model = classifier.load_model(registry, version)
     base = fresh_dir(spark, "streams/scoring")
     P.finish(P.scoring_stream(file_stream(spark, tables_dir, "predict_requests"), model,
                               base + "/out", base + "/checkpoint"))
-    return P.read_status(spark, base + "/out", "accepted").select("request_id", "prediction", "confidence")
+    return (P.read_status(spark, base + "/out", "accepted", P.SCORING_SCHEMA)
+            .select("request_id", "prediction", "confidence"))
 
 
 def stream_text_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +39,8 @@ def stream_text_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = fresh_dir(spark, "streams/text_inference")
     P.finish(P.text_inference_stream(file_stream(spark, tables_dir, "text_requests"),
                                      base + "/out", base + "/checkpoint"))
-    return P.read_status(spark, base + "/out", "accepted").select("request_id", "cleaned", "features", "prediction")
+    return (P.read_status(spark, base + "/out", "accepted", P.TEXT_SCHEMA)
+            .select("request_id", "cleaned", "features", "prediction"))
 
 
 def stream_task_state(spark: SparkSession, tables_dir: str) -> DataFrame:

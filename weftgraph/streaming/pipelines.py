@@ -87,8 +87,15 @@ def text_inference_stream(source: DataFrame, out: str, checkpoint: str,
                       out, checkpoint, trigger)
 
 
-def read_status(spark: SparkSession, out: str, status: str) -> DataFrame:
-    return spark.read.parquet(out).where(F.col("status") == status)
+# What the request streams write; stated for reading, as a sink without rows has no files to tell.
+VALIDATION_SCHEMA = "request_id bigint, accepted boolean, features array<double>, reason string, body string, status string"
+SCORING_SCHEMA = ("request_id bigint, accepted boolean, prediction string, confidence double, reason string, "
+                  "body string, status string")
+TEXT_SCHEMA = "request_id bigint, cleaned string, features array<double>, prediction string, body string, status string"
+
+
+def read_status(spark: SparkSession, out: str, status: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(out).where(F.col("status") == status)
 
 
 # ---------------------------------------------------------------- task state
@@ -255,8 +262,8 @@ def error_stream(errors: DataFrame, out: str, checkpoint: str, trigger: dict = A
 
 def service_metrics_view(spark: SparkSession, deltas_dir: str, errors_dir: str, deps: DataFrame) -> DataFrame:
     """Current per-service metrics from the delta and error logs."""
-    deltas = spark.read.parquet(deltas_dir)
-    errors = spark.read.parquet(errors_dir)
+    deltas = spark.read.schema(DELTA_SCHEMA).parquet(deltas_dir)
+    errors = spark.read.schema("seq bigint, service string").parquet(errors_dir)
     names = (deltas.select(F.col("service").alias("name"))
              .unionByName(deps.select(F.col("service").alias("name")))
              .unionByName(deps.select(F.explode("depends_on").alias("name")))
