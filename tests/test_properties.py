@@ -1,6 +1,7 @@
 """Property tests: order-dependent operators give the same answer however
 the rows are partitioned and sliced, and match a plain Python definition."""
 
+import re
 from collections import defaultdict
 
 from hypothesis import HealthCheck, given, settings
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from weftgraph.operators.ordered import latest_per_key, link_next
+from weftgraph.plans import participation
 
 ROWS = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 60), st.integers(0, 9)),
                 min_size=1, max_size=40)
@@ -51,3 +53,10 @@ def test_latest_per_key_ignores_partitioning(spark, rows, parts):
         if g not in want or s > want[g][0]:
             want[g] = (s, v)
     assert got == want
+
+
+def test_a_query_reads_only_the_columns_behind_its_edges(spark, sf001):
+    plan = participation.attacker_win_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    read = re.search(r"FileScan parquet \[([^\]]*)\]", plan)[1].split(",")
+    assert {c.split("#")[0] for c in read} == {"name", "battle_number", "attacker_outcome",
+                                               "attacker_1", "attacker_2", "attacker_3", "attacker_4"}

@@ -58,8 +58,9 @@ def _assertion(src_label: str, src: Column, etype: str, dst_label: str, dst: Col
                     outcome.cast("string").alias("outcome"))
 
 
-def edge_assertions(contests: DataFrame) -> DataFrame:
-    """Every edge each report asserts, before deduplication.
+def edge_assertions(contests: DataFrame, types: list[str] = EDGE_TYPES) -> DataFrame:
+    """Every edge of ``types`` each report asserts, before deduplication. Only
+    the columns behind these types are read.
 
     Columns: ``src_label, src, type, dst_label, dst, outcome, battle_number``.
     Null slots, empty names and null regions assert nothing; a null location
@@ -81,14 +82,17 @@ def edge_assertions(contests: DataFrame) -> DataFrame:
         return F.transform(split_names(column, sep),
                            lambda n: _assertion("Person", n, etype, "Battle", battle, outcome))
 
-    everything = F.concat(
-        F.array(*houses, *places),
-        people("attacker_commander", ",", "ATTACKER_COMMANDER", attacker),
-        people("defender_commander", ",", "DEFENDER_COMMANDER", defender),
-        people("attacker_king", "/", "ATTACKER_KING", attacker),
-        people("defender_king", "/", "DEFENDER_KING", defender),
-    )
-    return (contests.select("battle_number", F.explode(everything).alias("a"))
+    by_type = {
+        "ATTACKER": F.array(*houses[:4]),
+        "DEFENDER": F.array(*houses[4:]),
+        "ATTACKER_COMMANDER": people("attacker_commander", ",", "ATTACKER_COMMANDER", attacker),
+        "DEFENDER_COMMANDER": people("defender_commander", ",", "DEFENDER_COMMANDER", defender),
+        "ATTACKER_KING": people("attacker_king", "/", "ATTACKER_KING", attacker),
+        "DEFENDER_KING": people("defender_king", "/", "DEFENDER_KING", defender),
+        "IS_IN": F.array(*places),
+    }
+    wanted = F.concat(*[by_type[t] for t in types])
+    return (contests.select("battle_number", F.explode(wanted).alias("a"))
             .select("a.*", "battle_number")
             .where(F.col("src").isNotNull() & F.col("dst").isNotNull()))
 
@@ -104,9 +108,9 @@ def battle_nodes(contests: DataFrame) -> DataFrame:
                             BATTLE_PROPS).select("name", *BATTLE_PROPS)
 
 
-def participation_edges(contests: DataFrame) -> DataFrame:
-    """All distinct edges of the participation graph with their outcome."""
-    return collapse_edges(edge_assertions(contests)).select(*EDGE_KEYS, "outcome")
+def participation_edges(contests: DataFrame, types: list[str] = EDGE_TYPES) -> DataFrame:
+    """The distinct edges of ``types`` with their outcome."""
+    return collapse_edges(edge_assertions(contests, types)).select(*EDGE_KEYS, "outcome")
 
 
 def graph_nodes(edges: DataFrame, battles: DataFrame) -> DataFrame:
@@ -117,17 +121,18 @@ def graph_nodes(edges: DataFrame, battles: DataFrame) -> DataFrame:
             .distinct())
 
 
-def graph_from_tables(edges: DataFrame, battles: DataFrame) -> Graph:
+def graph_from_tables(edges: DataFrame, battles: DataFrame, types: list[str] = EDGE_TYPES) -> Graph:
     """Split the combined edge and node tables into per-type and per-label tables."""
     nodes = graph_nodes(edges, battles)
     tables = {lb: nodes.where(F.col("label") == lb).select("name") for lb in NODE_LABELS if lb != "Battle"}
     tables["Battle"] = battles
-    return Graph(tables, split_by_type(edges, EDGE_TYPES), edge_source=edges)
+    return Graph(tables, split_by_type(edges, types), edge_source=edges)
 
 
-def build_participation_graph(contests: DataFrame) -> Graph:
-    """The whole graph from typed battle reports, as lazy DataFrames."""
-    return graph_from_tables(participation_edges(contests), battle_nodes(contests))
+def build_participation_graph(contests: DataFrame, types: list[str] = EDGE_TYPES) -> Graph:
+    """The graph from typed battle reports, as lazy DataFrames; with ``types``,
+    only the part that has these edges."""
+    return graph_from_tables(participation_edges(contests, types), battle_nodes(contests), types)
 
 
 def _present(g: Graph) -> Graph:
@@ -209,29 +214,27 @@ def label_counts(g: Graph) -> DataFrame:
     return nodes.groupBy("label").agg(F.count("*").alias("nodes"))
 
 
-def property_profile(g: Graph) -> DataFrame:
+def property_profile(edges: DataFrame, battles: DataFrame) -> DataFrame:
     """Non-null counts of every property of every node label and edge type:
-    ``(kind, name, property, filled)``, only properties with values."""
-    frames = []
-    for kind, tables in (("node", g.nodes), ("edge", g.edges)):
-        for name, df in tables.items():
-            props = [c for c in df.columns if c not in ("src_label", "src", "dst_label", "dst")]
-            if not props:
-                continue
-            counts = df.agg(*[F.count(F.col(c)).alias(c) for c in props])
-            stacked = counts.select(F.explode(F.array(*[
-                F.struct(F.lit(c).alias("property"), F.col(c).alias("filled")) for c in props])).alias("p"))
-            frames.append(stacked.select(F.lit(kind).alias("kind"), F.lit(name).alias("name"), "p.*"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.where(F.col("filled") > 0)
+    ``(kind, name, property, filled)``, only properties with values. Battles
+    have properties of their own, all other nodes a name."""
+    def filled(kind: str, table: DataFrame, name: Column, props: list[str]) -> DataFrame:
+        counts = table.groupBy(name.alias("name")).agg(*[F.count(c).alias(f"_{c}") for c in props])
+        each = F.array(*[F.struct(F.lit(c).alias("property"), F.col(f"_{c}").alias("filled")) for c in props])
+        return counts.select(F.lit(kind).alias("kind"), "name", F.explode(each).alias("p")).select("kind", "name", "p.*")
+
+    others = graph_nodes(edges, battles).where("label <> 'Battle'").select("label", F.col("name").alias("node"))
+    named = (others.groupBy("label").agg(F.count("node").alias("filled"))
+             .select(F.lit("node").alias("kind"), F.col("label").alias("name"), F.lit("name").alias("property"), "filled"))
+    return (filled("edge", edges, F.col("type"), ["outcome"])
+            .unionByName(filled("node", battles.withColumn("label", F.lit("Battle")), F.col("label"), battles.columns))
+            .unionByName(named).where(F.col("filled") > 0))
 
 
 # ---------------------------------------------------------------- jobs over a tables folder
 
-def _graph(spark: SparkSession, tables_dir: str) -> Graph:
-    return build_participation_graph(read_contests(spark, tables_dir))
+def _graph(spark: SparkSession, tables_dir: str, types: list[str] = EDGE_TYPES) -> Graph:
+    return build_participation_graph(read_contests(spark, tables_dir), types)
 
 
 def contest_typed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,7 +288,7 @@ def graph_edge_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def house_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ATTACKER and DEFENDER edges per house."""
-    return degree(_graph(spark, tables_dir), ROLE_TYPES, "out", "House").select(
+    return degree(_graph(spark, tables_dir, ROLE_TYPES), ROLE_TYPES, "out", "House").select(
         F.col("name").alias("house"), F.col("degree").alias("edges"))
 
 
@@ -296,31 +299,31 @@ def house_degree_above(spark: SparkSession, tables_dir: str, n: int = 5) -> Data
 
 def house_distinct_contests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct battles per house on either side."""
-    return distinct_neighbors(_graph(spark, tables_dir), ROLE_TYPES, "out", "House").select(
+    return distinct_neighbors(_graph(spark, tables_dir, ROLE_TYPES), ROLE_TYPES, "out", "House").select(
         F.col("name").alias("house"), F.col("neighbors").alias("battles"))
 
 
 def attacker_win_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Winning ATTACKER edges per house (0 allowed)."""
-    return role_edges(_graph(spark, tables_dir), ["ATTACKER"]).groupBy("house").agg(
+    return role_edges(_graph(spark, tables_dir, ["ATTACKER"]), ["ATTACKER"]).groupBy("house").agg(
         F.sum(F.when(F.col("outcome") == "win", 1).otherwise(0)).cast("bigint").alias("wins"))
 
 
 def house_win_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per house: wins, distinct battles and their ratio."""
-    return win_ratio(_graph(spark, tables_dir))
+    return win_ratio(_graph(spark, tables_dir, ROLE_TYPES))
 
 
 def house_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Houses ranked by wins, then ratio (both descending), then name."""
-    ranked = global_rank(win_ratio(_graph(spark, tables_dir)),
+    ranked = global_rank(win_ratio(_graph(spark, tables_dir, ROLE_TYPES)),
                          [F.col("wins").desc(), F.col("ratio").desc(), F.col("house").asc()])
     return ranked.select(F.col("rank").cast("int"), "house", "wins", "battles", "ratio")
 
 
 def top_winning_house(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The house with the most winning edges, with its ratio."""
-    return (win_ratio(_graph(spark, tables_dir)).orderBy(F.col("wins").desc(), F.col("house").asc()).limit(1)
+    return (win_ratio(_graph(spark, tables_dir, ROLE_TYPES)).orderBy(F.col("wins").desc(), F.col("house").asc()).limit(1)
             .select("house", F.col("ratio").alias("win_ratio"), "wins"))
 
 
@@ -337,15 +340,15 @@ def _battles_of_type(g: Graph, battle_type: str) -> DataFrame:
 
 def contest_participants(spark: SparkSession, tables_dir: str, battle_type: str = "ambush") -> DataFrame:
     """House-to-battle edges of battles of one type."""
-    g = _graph(spark, tables_dir)
+    g = _graph(spark, tables_dir, ROLE_TYPES)
     return role_edges(g).join(_battles_of_type(g, battle_type), "battle", "left_semi").select(
         "house", "type", "battle")
 
 
 def commander_battles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persons who commanded on either side, with role and battle."""
-    g = _graph(spark, tables_dir)
-    return triplets(g, "Person", ["ATTACKER_COMMANDER", "DEFENDER_COMMANDER"], "Battle", with_props=False).select(
+    sides = ["ATTACKER_COMMANDER", "DEFENDER_COMMANDER"]
+    return triplets(_graph(spark, tables_dir, sides), "Person", sides, "Battle", with_props=False).select(
         F.col("src").alias("person"), "type", F.col("dst").alias("battle"))
 
 
@@ -368,18 +371,18 @@ def _house_location_matches(g: Graph) -> DataFrame:
 
 def house_location_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """House -role-> Battle -IS_IN-> Location matches."""
-    return _house_location_matches(_graph(spark, tables_dir)).select(
+    return _house_location_matches(_graph(spark, tables_dir, [*ROLE_TYPES, "IS_IN"])).select(
         "house", F.col("type1").alias("type"), "battle", "location")
 
 
 def distinct_house_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (house, location) pairs where the house fought."""
-    return _house_location_matches(_graph(spark, tables_dir)).select("house", "location").distinct()
+    return _house_location_matches(_graph(spark, tables_dir, [*ROLE_TYPES, "IS_IN"])).select("house", "location").distinct()
 
 
 def region_win_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Role edges and wins per (region, house) through battle and location."""
-    g = _graph(spark, tables_dir)
+    g = _graph(spark, tables_dir, [*ROLE_TYPES, "IS_IN"])
     regions = (scan_edges(g, ["IS_IN"]).where(F.col("src_label") == "Location")
                .select(F.col("src").alias("location"), F.col("dst").alias("region")))
     chains = _house_locations(g).join(regions, "location").select(
@@ -420,17 +423,20 @@ def graph_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def property_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every property name in use anywhere in the graph."""
-    return property_profile(_graph(spark, tables_dir)).select("property").distinct()
+    return keys_by_kind(spark, tables_dir).select("property").distinct()
 
 
 def keys_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Properties in use per node label and edge type, with fill counts."""
-    return property_profile(_graph(spark, tables_dir))
+    """Properties in use per node label and edge type, with fill counts. Edges
+    and battles are worked out once each and profiled from there."""
+    contests = read_contests(spark, tables_dir)
+    checkpoint_dir(spark)
+    return property_profile(participation_edges(contests).checkpoint(), battle_nodes(contests).checkpoint())
 
 
 def edge_property_maps(spark: SparkSession, tables_dir: str, battle_type: str = "razing") -> DataFrame:
     """Role edges into battles of one type, with a map of their set properties."""
-    g = _graph(spark, tables_dir)
+    g = _graph(spark, tables_dir, ROLE_TYPES)
     matched = role_edges(g).join(_battles_of_type(g, battle_type), "battle", "left_semi")
     props = F.map_filter(F.create_map(F.lit("outcome"), F.col("outcome")), lambda k, v: v.isNotNull())
     return matched.select("house", "type", "battle", props.alias("props"))
