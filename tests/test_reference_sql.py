@@ -33,6 +33,9 @@ CASES = [
     (participation.graph_schema_profile, participation_sql.GRAPH_SCHEMA_PROFILE),
     (participation.edge_property_maps, participation_sql.EDGE_PROPERTY_MAPS),
     (participation.region_year_activity, participation_sql.REGION_YEAR_ACTIVITY),
+    (participation.house_encounters, participation_sql.HOUSE_ENCOUNTERS),
+    (telemetry.error_propagation, telemetry_sql.ERROR_PROPAGATION),
+    (telemetry.service_health_trend, telemetry_sql.SERVICE_HEALTH_TREND),
     (telemetry.telemetry_graph_build, telemetry_sql.TELEMETRY_GRAPH_EDGES),
     (telemetry.service_blast_radius, telemetry_sql.SERVICE_BLAST_RADIUS),
     (telemetry.service_health_metrics, telemetry_sql.SERVICE_HEALTH_METRICS),

@@ -459,3 +459,33 @@ def region_year_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy("region", "year")
             .agg(F.count("*").alias("battles"), F.sum(troops).cast("bigint").alias("troops"),
                  (F.sum(won) / F.count("*")).alias("attacker_win_share")))
+
+
+def house_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who meets whom in battle, per ordered pair of houses.
+
+    Returns ``(house, other, against, together, wins)``: distinct battles
+    fought on opposite sides, on the same side, and won against the other. A
+    house on both sides of a battle meets itself there. Each house's roles in
+    a battle are folded into one row before houses are paired.
+    """
+    edges = role_edges(_graph(spark, tables_dir, ROLE_TYPES))
+
+    def fought(side: str) -> Column:
+        return F.max(F.col("type") == side)
+
+    def won(side: str) -> Column:
+        return F.max((F.col("type") == side) & F.coalesce(F.col("outcome") == "win", F.lit(False)))
+
+    sides = edges.groupBy("battle", "house").agg(
+        fought("ATTACKER").alias("attacked"), fought("DEFENDER").alias("defended"),
+        won("ATTACKER").alias("won_attack"), won("DEFENDER").alias("won_defence"))
+    others = sides.select("battle", F.col("house").alias("other"), F.col("attacked").alias("other_attacked"),
+                          F.col("defended").alias("other_defended"))
+    facing = (F.col("attacked") & F.col("other_defended")) | (F.col("defended") & F.col("other_attacked"))
+    beside = ((F.col("attacked") & F.col("other_attacked")) | (F.col("defended") & F.col("other_defended"))) & (
+        F.col("house") != F.col("other"))
+    beaten = (F.col("won_attack") & F.col("other_defended")) | (F.col("won_defence") & F.col("other_attacked"))
+    return (sides.join(others, "battle").where(facing | beside).groupBy("house", "other")
+            .agg(F.count_if(facing).alias("against"), F.count_if(beside).alias("together"),
+                 F.count_if(beaten).alias("wins")))

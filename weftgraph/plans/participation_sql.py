@@ -193,3 +193,13 @@ SELECT region, year, count(*) AS battles,
        sum(CASE WHEN attacker_outcome = 'win' THEN 1 ELSE 0 END) / count(*) AS attacker_win_share
 FROM b WHERE region IS NOT NULL AND year IS NOT NULL GROUP BY region, year
 """
+
+HOUSE_ENCOUNTERS = f"""
+WITH e AS (SELECT * FROM ({PARTICIPATION_GRAPH_EDGES}) WHERE type IN ('ATTACKER', 'DEFENDER'))
+SELECT a.src AS house, b.src AS other,
+       count(DISTINCT a.dst) FILTER (a.type <> b.type) AS against,
+       count(DISTINCT a.dst) FILTER (a.type = b.type) AS together,
+       count(DISTINCT a.dst) FILTER (a.type <> b.type AND a.outcome = 'win') AS wins
+FROM e a JOIN e b ON a.dst = b.dst AND (a.src <> b.src OR a.type <> b.type)
+GROUP BY a.src, b.src
+"""

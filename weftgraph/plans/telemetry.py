@@ -14,7 +14,7 @@ are redeliveries of one record and count once everywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weftgraph.graph import Graph, GraphStore, scan_edges
@@ -396,3 +396,67 @@ def stale_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     calls = adjacency_edges(inputs.events, "service", "dependencies")
     return (inputs.depends_on().join(calls, ["src", "dst"], "left_anti")
             .select(F.col("src").alias("service"), F.col("dst").alias("depends_on")))
+
+
+def error_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often an error in one service is followed by one in another.
+
+    Returns ``(from_service, to_service, links, traces, hops)``: consecutive
+    errors of one trace, the traces they come from, and the length (1 to 3) of
+    the declared dependency path that explains them, null when none does.
+    """
+    inputs = TelemetryInputs(spark, tables_dir)
+    pairs = (trace_chain(inputs.errors).groupBy("from_service", "to_service")
+             .agg(F.count("*").alias("links"), F.count_distinct("trace_id").alias("traces")))
+    declared = blast_radius(inputs.depends_on()).select(
+        F.col("root").alias("from_service"), F.col("service").alias("to_service"), "hops")
+    return pairs.join(declared, ["from_service", "to_service"], "left").select(
+        "from_service", "to_service", "links", "traces", "hops")
+
+
+def health_trend(events: DataFrame, errors: DataFrame, services: DataFrame) -> DataFrame:
+    """Service metrics as they stood at the end of every day with data.
+
+    A task only adds a row on days on which its state changes; the rows are
+    differences, and running sums per service turn them into daily values.
+    """
+    day = F.to_date("ts").alias("day")
+    days = [r["day"] for r in events.select(day).unionByName(errors.select(day)).distinct().collect()]  # calendar days
+
+    # A task's state on a day is that of its highest seq so far, whichever service reported it.
+    so_far = Window.partitionBy("task_id").orderBy("day")
+    states = (events.groupBy("task_id", day).agg(F.max(F.struct("seq", "event")).alias("last"))
+              .select("task_id", "day", F.max("last").over(so_far)["event"].alias("event")))
+    member = events.groupBy("service", "task_id").agg(F.min(F.to_date("ts")).alias("since"))
+    known = (member.join(states, "task_id")
+             .groupBy("service", "task_id", F.greatest("day", "since").alias("day"))
+             .agg(F.max_by("event", "day").alias("event")))
+    before = F.lag("event").over(Window.partitionBy("service", "task_id").orderBy("day"))
+    first = F.row_number().over(Window.partitionBy("service", "task_id").orderBy("day")) == 1
+
+    def change(state: str) -> Column:
+        def held(event: Column) -> Column:
+            return F.coalesce((event == state).cast("int"), F.lit(0))
+        return held(F.col("event")) - held(before)
+
+    tasks = known.select("service", "day", first.cast("int").alias("tasks"), change("STOPPED").alias("stopped"),
+                         change("RUNNING").alias("running"), F.lit(0).alias("errors"))
+    seen = errors.groupBy("seq").agg(F.min("service").alias("service"), F.min(F.to_date("ts")).alias("day"))
+    failed = seen.select("service", "day", *[F.lit(0).alias(c) for c in ("tasks", "stopped", "running")],
+                         F.lit(1).alias("errors"))
+    counts = ("tasks", "stopped", "running", "errors")
+    changes = tasks.unionByName(failed).groupBy("service", "day").agg(*[F.sum(c).alias(c) for c in counts])
+    until = Window.partitionBy("service").orderBy("day")
+    each_day = F.array(*[F.lit(d) for d in days if d is not None]).cast("array<date>")
+    grid = services.select(F.col("name").alias("service"), F.explode(each_day).alias("day"))
+    total = {c: F.coalesce(F.sum(c).over(until), F.lit(0)) for c in counts}
+    return (grid.join(changes, ["service", "day"], "left")
+            .select("service", "day", *[total[c].alias(c) for c in counts])
+            .select("service", "day", F.col("errors").alias("error_count"), F.col("stopped").alias("restart_count"),
+                    F.when(F.col("tasks") > 0, F.col("running") / F.col("tasks")).otherwise(0.0).alias("avg_uptime")))
+
+
+def service_health_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily history of every service's errors, restarts and uptime."""
+    inputs = TelemetryInputs(spark, tables_dir)
+    return health_trend(inputs.events, inputs.errors, inputs.services())

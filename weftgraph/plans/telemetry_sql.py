@@ -201,3 +201,34 @@ SELECT src AS service, dst AS depends_on FROM ({DEPENDS_ON})
 EXCEPT
 SELECT src, dst FROM ({COMMUNICATES_WITH})
 """
+
+ERROR_PROPAGATION = f"""
+SELECT from_service, to_service, count(*) AS links, count(DISTINCT trace_id) AS traces, any_value(hops) AS hops
+FROM ({ERROR_TRACE_CHAIN}) c
+LEFT JOIN ({SERVICE_BLAST_RADIUS}) r ON r.root = c.from_service AND r.service = c.to_service
+GROUP BY from_service, to_service
+"""
+
+SERVICE_HEALTH_TREND = f"""
+WITH days AS (SELECT DISTINCT CAST(ts AS DATE) AS day FROM (SELECT ts FROM task_events UNION ALL SELECT ts FROM error_logs)),
+svc AS ({SERVICE_NODES}),
+errs AS (
+    SELECT d.day, e.service, count(DISTINCT e.seq) AS n
+    FROM days d JOIN error_logs e ON CAST(e.ts AS DATE) <= d.day GROUP BY ALL
+),
+state AS (
+    SELECT d.day, t.task_id, arg_max(t.event, t.seq) AS event
+    FROM days d JOIN task_events t ON CAST(t.ts AS DATE) <= d.day GROUP BY ALL
+),
+member AS (SELECT service, task_id, min(CAST(ts AS DATE)) AS since FROM task_events GROUP BY ALL),
+tasks AS (
+    SELECT s.day, m.service, count(*) AS n, count(*) FILTER (s.event = 'STOPPED') AS stopped,
+           count(*) FILTER (s.event = 'RUNNING') AS running
+    FROM state s JOIN member m ON m.task_id = s.task_id AND m.since <= s.day GROUP BY ALL
+)
+SELECT svc.name AS service, d.day, CAST(coalesce(e.n, 0) AS BIGINT) AS error_count,
+       CAST(coalesce(t.stopped, 0) AS BIGINT) AS restart_count, coalesce(t.running / t.n, 0.0) AS avg_uptime
+FROM svc CROSS JOIN days d
+LEFT JOIN errs e ON e.service = svc.name AND e.day = d.day
+LEFT JOIN tasks t ON t.service = svc.name AND t.day = d.day
+"""
