@@ -5,6 +5,7 @@ a repeated merge adds nothing, and every write is a new snapshot."""
 import tempfile
 
 from weftgraph.graph import GraphStore
+from weftgraph.plans import participation
 from weftgraph.plans.participation import (merge_into_store, stored_edges, store_participation_graph,
                                            typed_contests)
 from weftgraph.sources.tables import CONTESTS
@@ -58,3 +59,14 @@ def test_merge_keeps_stored_and_adds_missing(spark):
     third = merge_into_store(store, frame(spark, batch))
     assert edge_map(stored_edges(store, third)) == after
     assert store.snapshots("participation").count() == 3
+
+
+def test_a_stored_graph_answers_like_the_raw_tables(spark, sf001, tmp_path):
+    store = GraphStore(spark, str(tmp_path / "graphs"))
+    snapshot = participation.store_participation_graph(store, participation.read_contests(spark, sf001))
+    g = store.read("participation", snapshot)
+    for stored, job in ((participation.region_wins, participation.region_win_counts),
+                        (participation.paths_from_leading_house, participation.house_shortest_paths),
+                        (participation.leading_house_neighbors, participation.node_neighbors)):
+        rows = sorted(map(tuple, stored(g).collect()))
+        assert rows and rows == sorted(map(tuple, job(spark, sf001).collect()))

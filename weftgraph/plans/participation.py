@@ -352,10 +352,14 @@ def commander_battles(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("src").alias("person"), "type", F.col("dst").alias("battle"))
 
 
+def leading_house_neighbors(g: Graph) -> DataFrame:
+    """Every edge touching the leading house of a built or stored graph."""
+    return neighbors(g, leading_house(g), "both", label="House")
+
+
 def node_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every edge touching the leading house, with direction and neighbour."""
-    g = _graph(spark, tables_dir)
-    return neighbors(g, leading_house(g), "both", label="House")
+    return leading_house_neighbors(_graph(spark, tables_dir))
 
 
 def _house_locations(g: Graph) -> DataFrame:
@@ -380,9 +384,9 @@ def distinct_house_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _house_location_matches(_graph(spark, tables_dir, [*ROLE_TYPES, "IS_IN"])).select("house", "location").distinct()
 
 
-def region_win_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Role edges and wins per (region, house) through battle and location."""
-    g = _graph(spark, tables_dir, [*ROLE_TYPES, "IS_IN"])
+def region_wins(g: Graph) -> DataFrame:
+    """Role edges and wins per (region, house) through battle and location, of
+    a graph just built or read from a store."""
     regions = (scan_edges(g, ["IS_IN"]).where(F.col("src_label") == "Location")
                .select(F.col("src").alias("location"), F.col("dst").alias("region")))
     chains = _house_locations(g).join(regions, "location").select(
@@ -392,9 +396,14 @@ def region_win_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.when(F.col("outcome") == "win", 1).otherwise(0)).cast("bigint").alias("wins"))
 
 
-def house_shortest_paths(spark: SparkSession, tables_dir: str, max_hops: int = 5) -> DataFrame:
-    """Shortest undirected path from the leading house to every other house."""
-    g = _graph(spark, tables_dir)
+def region_win_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Role edges and wins per (region, house)."""
+    return region_wins(_graph(spark, tables_dir, [*ROLE_TYPES, "IS_IN"]))
+
+
+def paths_from_leading_house(g: Graph, max_hops: int = 5) -> DataFrame:
+    """Shortest undirected path from the leading house to every other house, of
+    a graph just built or read from a store."""
     edges = scan_edges(g, with_props=False)
     key_src = F.concat_ws(":", "src_label", "src")
     key_dst = F.concat_ws(":", "dst_label", "dst")
@@ -408,6 +417,15 @@ def house_shortest_paths(spark: SparkSession, tables_dir: str, max_hops: int = 5
                     F.col("hops").cast("int"), "path"))
 
 
+def house_shortest_paths(spark: SparkSession, tables_dir: str, max_hops: int = 5) -> DataFrame:
+    """Shortest undirected path from the leading house to every other house.
+    The edges are worked out once, for choosing the house and for the walk."""
+    contests = read_contests(spark, tables_dir)
+    checkpoint_dir(spark)
+    edges = participation_edges(contests).checkpoint()
+    return paths_from_leading_house(graph_from_tables(edges, battle_nodes(contests)), max_hops)
+
+
 def graph_preview(spark: SparkSession, tables_dir: str, n: int = 25) -> DataFrame:
     """The first ``n`` nodes by label, then name."""
     g = _graph(spark, tables_dir)
