@@ -56,9 +56,13 @@ def test_merge_keeps_stored_and_adds_missing(spark):
     assert battles["Siege A"]["attacker_size"] == 100
     assert battles["Raid B"]["attacker_size"] == 9
 
+    # The second snapshot wrote only what the batch added.
+    written = spark.read.parquet(f"{store.root}/participation/snapshots/{second}/edges")
+    assert written.count() == len(after) - len(before)
+
     third = merge_into_store(store, frame(spark, batch))
-    assert edge_map(stored_edges(store, third)) == after
-    assert store.snapshots("participation").count() == 3
+    assert third == second
+    assert store.snapshots("participation").count() == 2
 
 
 def test_a_stored_graph_answers_like_the_raw_tables(spark, sf001, tmp_path):

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import types as T
 
-from weftgraph.sources.files import read_csv_table, read_json_array, read_json_lines
+from weftgraph.sources.files import read_csv_table, read_json_array, read_json_lines, read_numbered_json_lines
 
 TEXT = T.StructType([T.StructField(n, T.StringType()) for n in ["name", "year", "note", "size"]])
 
@@ -55,3 +55,16 @@ def test_json_lines_reads_records(spark):
     path = write("records.jsonl", "\n".join(json.dumps(r) for r in [{"service": "x", "code": 1}, {"service": "y"}]))
     got = sorted(read_json_lines(spark, path, SCHEMA).collect())
     assert [(r["service"], r["code"]) for r in got] == [("x", 1), ("y", None)]
+
+
+def test_numbered_json_lines_follow_file_names_across_splits(spark, tmp_path):
+    for name, start in (("b", 300), ("a", 0), ("c", 700)):
+        end = {"a": 300, "b": 700, "c": 1000}[name]
+        (tmp_path / f"{name}.json").write_text("".join(f'{{"value": {i}}}\n' for i in range(start, end)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        got = read_numbered_json_lines(spark, str(tmp_path), T.StructType([T.StructField("value", T.LongType())]))
+        assert sorted(map(tuple, got.collect())) == [(i, i + 1) for i in range(1000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -11,7 +11,9 @@ Edges are unique per (src_label, src, type, dst_label, dst) within a graph.
 ``GraphStore`` writes every snapshot to a new folder and records it in an
 append-only manifest, so a reader never sees a half-written graph, a job can
 read one snapshot while writing the next, and replacing a graph drops labels
-and types that the new snapshot no longer has.
+and types that the new snapshot no longer has. A snapshot may build on an
+earlier one: then only what is new is written, and the manifest lists the
+folders of both.
 """
 
 from __future__ import annotations
@@ -110,6 +112,13 @@ def edges_of_shape(g: Graph, etype: str, src_label: str | None = None,
     return df
 
 
+def edges_since(before: Graph, after: Graph) -> DataFrame:
+    """All edges of ``after`` with ``added``: whether ``before`` lacks them."""
+    old = scan_edges(before, with_props=False).withColumn("_old", F.lit(True))
+    return (scan_edges(after, with_props=False).join(old, EDGE_KEYS, "left")
+            .select(*EDGE_KEYS, F.col("_old").isNull().alias("added")))
+
+
 def endpoint_nodes(edges: DataFrame) -> DataFrame:
     """Distinct ``(label, name)`` endpoints of an edge DataFrame."""
     return (edges.select(F.col("src_label").alias("label"), F.col("src").alias(NODE_KEY))
@@ -137,6 +146,7 @@ _MANIFEST = T.StructType([
     T.StructField("labels", T.ArrayType(T.StringType())),
     T.StructField("types", T.ArrayType(T.StringType())),
     T.StructField("schemas", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("folders", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
 ])
 
 
@@ -154,9 +164,14 @@ class GraphStore:
     def _base(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, g: Graph, name: str) -> str:
+    def write(self, g: Graph, name: str, onto: str | None = None, replace: tuple[str, ...] = ()) -> str:
         """Store ``g`` as the new current snapshot of ``name``; return its id.
 
+        With ``onto``, an earlier snapshot, ``g`` holds only what is new: its
+        rows are added to the tables of that snapshot, which stay in their
+        files, except that labels in ``replace`` get new tables. Writing back
+        what ``read`` returns gathers such a graph in one set of files again.
+
         The node and edge tables are independent, so they are written as
         concurrent Spark jobs that share the cluster. The manifest row is
         appended only after every table is written, which is what makes the
@@ -177,7 +192,17 @@ class GraphStore:
                     done.result()
         schemas = {f"nodes/{lb}": df.schema.json() for lb, df in g.nodes.items()}
         schemas.update({f"edges/{t}": df.schema.json() for t, df in g.edges.items()})
-        row = [(snap, datetime.now(timezone.utc), sorted(g.nodes), sorted(g.edges), schemas)]
+        folders = {f"nodes/{lb}": [f"{snap}/nodes/{lb}"] for lb in g.nodes}
+        folders.update({f"edges/{t}": [f"{snap}/edges/type={t}"] for t in g.edges})
+        if onto is not None:
+            earlier = self._entry(name, onto)
+            for part, stored in earlier["folders"].items():
+                if part not in {f"nodes/{label}" for label in replace}:
+                    folders[part] = stored + folders.get(part, [])
+                    schemas[part] = earlier["schemas"][part]
+        labels, types = ([part.split("/", 1)[1] for part in sorted(folders) if part.startswith(kind)]
+                         for kind in ("nodes/", "edges/"))
+        row = [(snap, datetime.now(timezone.utc), labels, types, schemas, folders)]
         (self.spark.createDataFrame(row, _MANIFEST).coalesce(1)
          .write.mode("append").parquet(f"{self._base(name)}/manifest"))
         return snap
@@ -215,15 +240,11 @@ class GraphStore:
         """Load a snapshot (the current one by default), with the table
         schemas recorded at write time, so no file footers are read."""
         entry = self._entry(name, snapshot)
-        base = f"{self._base(name)}/snapshots/{entry['snapshot']}"
-        schemas = entry["schemas"] or {}
-
-        def load(part: str, folder: str | None = None):
-            reader = self.spark.read
-            if part in schemas:
-                reader = reader.schema(T.StructType.fromJson(json.loads(schemas[part])))
-            return reader.parquet(f"{base}/{folder or part}")
-
-        nodes = {lb: load(f"nodes/{lb}") for lb in entry["labels"]}
-        edges = {t: load(f"edges/{t}", f"edges/type={t}") for t in entry["types"]}
-        return Graph(nodes, edges)
+        base = f"{self._base(name)}/snapshots"
+
+        def load(part: str) -> DataFrame:
+            schema = T.StructType.fromJson(json.loads(entry["schemas"][part]))
+            return self.spark.read.schema(schema).parquet(*[f"{base}/{f}" for f in entry["folders"][part]])
+
+        return Graph({lb: load(f"nodes/{lb}") for lb in entry["labels"]},
+                     {t: load(f"edges/{t}") for t in entry["types"]})

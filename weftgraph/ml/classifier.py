@@ -158,6 +158,34 @@ def run_history(spark: SparkSession, registry: str) -> DataFrame:
             .orderBy(F.col("model_version").desc()))
 
 
+# ---------------------------------------------------------------- releases
+
+_RELEASE = "model_version string, decided_at timestamp"
+
+
+def serving_version(spark: SparkSession, registry: str) -> str:
+    """The version that scoring jobs should load: the latest one released."""
+    releases = spark.read.schema(_RELEASE).parquet(f"{registry.rstrip('/')}/releases")
+    return releases.agg(F.max_by("model_version", "decided_at")).first()[0]
+
+
+def release_better(registry: str, serving: str, candidate: str, test_rows: DataFrame) -> DataFrame:
+    """Compare two saved versions on the same held-out rows and release the
+    candidate, or the serving version again if it predicts more rows rightly.
+
+    The decision is recorded in the registry. Returns one row per version:
+    ``model_version, test_rows, correct, accuracy, serving``.
+    """
+    spark = test_rows.sparkSession
+    results = {version: accuracy_table(score(load_model(registry, version), test_rows)).first()
+               for version in (serving, candidate)}
+    chosen = serving if results[serving]["correct"] > results[candidate]["correct"] else candidate
+    (spark.createDataFrame([(chosen, datetime.now(timezone.utc))], _RELEASE).coalesce(1)
+     .write.mode("append").parquet(f"{registry.rstrip('/')}/releases"))
+    return spark.createDataFrame([(version, *row, version == chosen) for version, row in results.items()],
+                                 "model_version string, test_rows bigint, correct bigint, accuracy double, serving boolean")
+
+
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:

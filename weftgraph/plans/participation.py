@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weftgraph.functions.text import split_names
 from weftgraph.functions.values import integer_from_text, opposing_outcome
@@ -24,8 +25,9 @@ from weftgraph.graph import EDGE_KEYS, Graph, GraphStore, keep_types, scan_edges
 from weftgraph.operators.match import degree, distinct_neighbors, match_chain, neighbors, triplets
 from weftgraph.operators.ordered import earliest_per_key, global_rank
 from weftgraph.operators.traverse import shortest_paths
-from weftgraph.session import checkpoint_dir, work_dir
-from weftgraph.sources.tables import read_table
+from weftgraph.session import checkpoint_dir, new_run_id, work_dir
+from weftgraph.sources.files import read_csv_table
+from weftgraph.sources.tables import CONTESTS, read_table
 
 ROLE_TYPES = ["ATTACKER", "DEFENDER"]
 PERSON_TYPES = ["ATTACKER_COMMANDER", "DEFENDER_COMMANDER", "ATTACKER_KING", "DEFENDER_KING"]
@@ -166,25 +168,23 @@ def materialized_graph(contests: DataFrame) -> Graph:
 
 # ---------------------------------------------------------------- incremental merge
 
-def merge_batch(stored: Graph, batch: DataFrame) -> Graph:
-    """Add a batch of typed reports to a stored graph without changing it.
+def missing_from(stored: Graph, batch: DataFrame) -> Graph:
+    """What a batch of typed reports adds to a stored graph.
 
     Stored edges keep their outcome and stored battles their properties;
-    only edges and battles missing from the stored graph are added, taking
-    the batch report with the lowest number. Merging the same batch again
-    adds nothing.
+    only edges and nodes that the stored graph lacks are returned, taking
+    the batch report with the lowest number.
     """
-    return graph_from_tables(*_merged_tables(stored, batch))
-
-
-def _merged_tables(stored: Graph, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The combined edge and battle tables of a stored graph plus a batch."""
-    old_edges = scan_edges(stored)
-    new_edges = participation_edges(batch).join(old_edges.select(*EDGE_KEYS), EDGE_KEYS, "left_anti")
-    edges = old_edges.select(*EDGE_KEYS, "outcome").unionByName(new_edges)
-    old_battles = stored.nodes["Battle"]
-    new_battles = battle_nodes(batch).join(old_battles.select("name"), "name", "left_anti")
-    return edges, old_battles.unionByName(new_battles)
+    edges = participation_edges(batch)
+    if stored.edges:
+        edges = edges.join(scan_edges(stored, with_props=False), EDGE_KEYS, "left_anti")
+    battles = battle_nodes(batch)
+    if "Battle" in stored.nodes:
+        battles = battles.join(stored.nodes["Battle"].select("name"), "name", "left_anti")
+    new = _materialized(edges, battles)
+    nodes = {label: table.join(stored.nodes[label].select("name"), "name", "left_anti")
+             if label in stored.nodes and label != "Battle" else table for label, table in new.nodes.items()}
+    return Graph(nodes, new.edges, new.edge_source)
 
 
 # ---------------------------------------------------------------- analytics
@@ -251,6 +251,24 @@ def participation_graph_build(spark: SparkSession, tables_dir: str) -> DataFrame
     return scan_edges(store.read("participation", snap)).select(*EDGE_KEYS, "outcome")
 
 
+def load_battle_files(store: GraphStore, path: str, name: str = "participation", line_end: str | None = None) -> DataFrame:
+    """Load battle reports from headed CSV files.
+
+    The typed rows are written as a table beside the stored graphs, and the
+    participation graph is built from it and stored. Returns the table, in
+    which empty text is null and all other text is as in the files.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in CONTESTS.fields])
+    raw = read_csv_table(store.spark, path, text, line_end=line_end)
+    typed = typed_contests(raw.select([F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns])
+                           .withColumn("battle_number", integer_from_text("battle_number")))
+    table = f"{store.root}/{name}_reports/{new_run_id()}"
+    typed.write.parquet(table)
+    reports = store.spark.read.schema(typed.schema).parquet(table)
+    store_participation_graph(store, reports, name)
+    return reports
+
+
 def store_participation_graph(store: GraphStore, contests: DataFrame, name: str = "participation") -> str:
     """Build the graph of typed reports and store it as a new snapshot."""
     return store.write(materialized_graph(contests), name)
@@ -259,10 +277,12 @@ def store_participation_graph(store: GraphStore, contests: DataFrame, name: str
 def merge_into_store(store: GraphStore, batch: DataFrame, name: str = "participation") -> str:
     """Merge a batch of typed reports into the current snapshot of ``name``.
 
-    The merged graph is written as a new snapshot, never over the one it
-    reads, and becomes the current one; its id is returned.
+    Only what is missing is written, as a snapshot on top of the one it
+    reads; its id is returned. A batch that adds nothing writes nothing.
     """
-    return store.write(_materialized(*_merged_tables(store.read(name), batch)), name)
+    current = store.current(name)
+    new = missing_from(store.read(name, current), batch)
+    return store.write(new, name, onto=current) if new.nodes or new.edges else current
 
 
 def stored_edges(store: GraphStore, snapshot: str, name: str = "participation") -> DataFrame:

@@ -33,6 +33,11 @@ def classifier_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_version(registry, version, accepted_requests(spark, tables_dir)).drop("model_version")
 
 
+def score_serving(model_root: str, requests: DataFrame) -> DataFrame:
+    """Score accepted requests with the version in service."""
+    return score_version(model_root, classifier.serving_version(requests.sparkSession, model_root), requests)
+
+
 def score_versions(model_root: str, versions: list[str], requests: DataFrame) -> DataFrame:
     """Score accepted requests with each named version, loaded from its own
     folder: one row per (request, version). Scoring with an earlier version

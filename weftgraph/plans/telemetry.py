@@ -21,7 +21,8 @@ from weftgraph.graph import Graph, GraphStore, scan_edges
 from weftgraph.operators.ordered import latest_per_key, link_next, ordered_values
 from weftgraph.operators.traverse import reverse_reach
 from weftgraph.session import checkpoint_dir, work_dir
-from weftgraph.sources.tables import read_table
+from weftgraph.sources.files import read_json_lines, read_numbered_json_lines
+from weftgraph.sources.tables import ERROR_LOGS, SERVICE_DEPS, TASK_EVENTS, read_table
 
 DEFAULT_CLUSTER = "prod-cluster"
 TASK_STATE_COLS = ["service", "event", "ts", "reason", "exit_code"]
@@ -53,8 +54,8 @@ def depends_on_edges(deps: DataFrame) -> DataFrame:
     return adjacency_edges(deps, "service", "depends_on")
 
 
-def latest_task_state(events: DataFrame) -> DataFrame:
-    """Last reported state of every task by arrival order ``seq``.
+def numbered_task_state(events: DataFrame) -> DataFrame:
+    """Last reported state of every task, with the ``seq`` that reported it.
 
     A null reason becomes the empty string and a null exit code 0.
     """
@@ -63,9 +64,15 @@ def latest_task_state(events: DataFrame) -> DataFrame:
         "task_id", "service", "event", "ts",
         F.coalesce("reason", F.lit("")).alias("reason"),
         F.coalesce("exit_code", F.lit(0).cast("bigint")).alias("exit_code"),
+        "seq",
     )
 
 
+def latest_task_state(events: DataFrame) -> DataFrame:
+    """Last reported state of every task by arrival order ``seq``."""
+    return numbered_task_state(events).drop("seq")
+
+
 def task_edges(events: DataFrame) -> DataFrame:
     """HAS_TASK edges ``(src=service, dst=task_id)``."""
     return events.select(F.col("service").alias("src"), F.col("task_id").alias("dst")).distinct()
@@ -126,12 +133,12 @@ def trace_cascades(errors: DataFrame) -> DataFrame:
 
 def service_metrics(services: DataFrame, produced: DataFrame, has_task: DataFrame,
                     task_state: DataFrame) -> DataFrame:
-    """Per Service node: distinct errors, restarts and uptime share.
+    """Per Service node: errors, restarts and uptime share, from distinct edges.
 
     Errors and tasks are aggregated separately and then joined to the
     services, so neither count multiplies the other.
     """
-    errs = produced.groupBy(F.col("src").alias("name")).agg(F.count_distinct("dst").alias("error_count"))
+    errs = produced.groupBy(F.col("src").alias("name")).agg(F.count("*").alias("error_count"))
     tasks = (has_task.join(task_state.select(F.col("task_id").alias("dst"), "event"), "dst")
              .groupBy(F.col("src").alias("name"))
              .agg(F.count("*").alias("tasks"),
@@ -168,6 +175,23 @@ def top_by_count(df: DataFrame, key: str, count: str, k: int) -> DataFrame:
 
 # ---------------------------------------------------------------- the whole graph
 
+def _edge(df: DataFrame, src_label: str, dst_label: str) -> DataFrame:
+    return df.select(F.lit(src_label).alias("src_label"), "src", F.lit(dst_label).alias("dst_label"), "dst")
+
+
+def error_nodes(errors: DataFrame) -> DataFrame:
+    """One Error node per ``seq``, named by it."""
+    latest = latest_per_key(errors, ["seq"], "seq", ["ts", "service", "level", "message", "trace_id"])
+    return latest.select(F.col("seq").cast("string").alias("name"), "seq", "ts", "service", "level", "message",
+                         "trace_id")
+
+
+def caused_edges(errors: DataFrame) -> DataFrame:
+    """CAUSED edges ``(src, dst)`` between consecutive errors of each trace."""
+    return trace_chain(errors).select(F.col("from_seq").cast("string").alias("src"),
+                                      F.col("to_seq").cast("string").alias("dst"))
+
+
 class TelemetryInputs:
     """The three inputs of one telemetry build, read with declared schemas."""
 
@@ -198,35 +222,104 @@ def build_telemetry_graph(events: DataFrame, errors: DataFrame, deps: DataFrame,
         return df.checkpoint(eager=True)
 
     services = keep(service_names(events, deps))
-    state = keep(latest_task_state(events))
+    state = keep(numbered_task_state(events))
     has_task = keep(task_edges(events))
     produced = keep(error_links(errors, services))
     metrics = service_metrics(services, produced, has_task, state)
-    error_nodes = latest_per_key(errors, ["seq"], "seq", ["ts", "service", "level", "message", "trace_id"])
-    chain = trace_chain(errors)
-
-    def edge(df: DataFrame, src_label: str, dst_label: str) -> DataFrame:
-        return df.select(F.lit(src_label).alias("src_label"), "src", F.lit(dst_label).alias("dst_label"), "dst")
-
     nodes = {
         "Service": metrics.withColumnRenamed("service", "name"),
         "Cluster": placement_edges(events).select(F.col("dst").alias("name")).distinct(),
         "Task": state.withColumnRenamed("task_id", "name"),
-        "Error": error_nodes.select(F.col("seq").cast("string").alias("name"), "seq", "ts", "service",
-                                    "level", "message", "trace_id"),
+        "Error": error_nodes(errors),
     }
     edges = {
-        "RUNS_ON": edge(placement_edges(events), "Service", "Cluster"),
-        "HAS_TASK": edge(has_task, "Service", "Task"),
-        "COMMUNICATES_WITH": edge(adjacency_edges(events, "service", "dependencies"), "Service", "Service"),
-        "DEPENDS_ON": edge(depends_on_edges(deps), "Service", "Service"),
-        "PRODUCED_ERROR": edge(produced, "Service", "Error"),
-        "CAUSED": edge(chain.select(F.col("from_seq").cast("string").alias("src"),
-                                    F.col("to_seq").cast("string").alias("dst")), "Error", "Error"),
+        "RUNS_ON": _edge(placement_edges(events), "Service", "Cluster"),
+        "HAS_TASK": _edge(has_task, "Service", "Task"),
+        "COMMUNICATES_WITH": _edge(adjacency_edges(events, "service", "dependencies"), "Service", "Service"),
+        "DEPENDS_ON": _edge(depends_on_edges(deps), "Service", "Service"),
+        "PRODUCED_ERROR": _edge(produced, "Service", "Error"),
+        "CAUSED": _edge(caused_edges(errors), "Error", "Error"),
     }
     return Graph(nodes, edges)
 
 
+def question_graph(events: DataFrame, errors: DataFrame, deps: DataFrame) -> Graph:
+    """The part of the telemetry graph that operations questions read. Errors
+    stay as logged, so only those of the traces asked for are shuffled."""
+    services = service_names(events, deps)
+    metrics = service_metrics(services, error_links(errors, services), task_edges(events), latest_task_state(events))
+    return Graph({"Service": metrics.withColumnRenamed("service", "name"), "Error": errors},
+                 {"DEPENDS_ON": _edge(depends_on_edges(deps), "Service", "Service")})
+
+
+# ---------------------------------------------------------------- loading from files
+
+def load_telemetry_files(store: GraphStore, events_path: str, errors_path: str, deps_path: str,
+                         name: str = "telemetry") -> DataFrame:
+    """Build and store the telemetry graph from JSON Lines files.
+
+    The records carry no arrival number, so their place over the files stands
+    for it. Returns the task events in that form: ``position`` and the fields,
+    with missing cluster, reason, exit code and dependencies filled in.
+    """
+    events = read_numbered_json_lines(store.spark, events_path, TASK_EVENTS)
+    errors = read_numbered_json_lines(store.spark, errors_path, ERROR_LOGS)
+    store_telemetry_graph(store, events, errors, read_json_lines(store.spark, deps_path, SERVICE_DEPS), name)
+    return events.select(
+        F.col("seq").alias("position"), "ts", "service", "task_id", "event",
+        F.coalesce("cluster", F.lit(DEFAULT_CLUSTER)).alias("cluster"), "cpu", "memory",
+        F.coalesce("dependencies", F.array().cast("array<string>")).alias("dependencies"),
+        F.coalesce("reason", F.lit("")).alias("reason"),
+        F.coalesce("exit_code", F.lit(0).cast("bigint")).alias("exit_code"))
+
+
+# ---------------------------------------------------------------- incremental merge
+
+def merge_arrivals(store: GraphStore, events: DataFrame, errors: DataFrame, name: str = "telemetry") -> str:
+    """Add newly arrived task events and errors to the stored graph ``name``;
+    return the id of the new snapshot.
+
+    The graph alone says what came before: tasks move to the state with the
+    highest ``seq``, a trace goes on from its last stored error, and a stored
+    error whose service only now becomes known is linked to it. Edges, errors
+    and clusters are added to the stored ones; Service and Task tables, whose
+    rows change, are written anew. Records that the graph already holds change
+    nothing, so a batch may be merged again. Batches come in the order of ``seq``.
+    """
+    checkpoint_dir(store.spark)
+    current = store.current(name)
+    g = store.read(name, current)
+    known = g.nodes["Service"].select("name")
+    nothing_declared = store.spark.createDataFrame([], SERVICE_DEPS)
+    arrived = service_names(events, nothing_declared).join(known, "name", "left_anti").checkpoint()
+    services = known.unionByName(arrived)
+
+    states = g.nodes["Task"].unionByName(numbered_task_state(events).withColumnRenamed("task_id", "name"))
+    tasks = latest_per_key(states, ["name"], "seq", TASK_STATE_COLS).checkpoint()
+
+    stored_errors = g.nodes["Error"]
+    new_errors = error_nodes(errors).join(stored_errors.select("name"), "name", "left_anti").checkpoint()
+    last_stored = latest_per_key(stored_errors.join(new_errors.select("trace_id"), "trace_id", "left_semi"),
+                                 ["trace_id"], "seq", ["service"])
+    chains = last_stored.unionByName(new_errors.select("trace_id", "seq", "service"))
+
+    reported = {"RUNS_ON": _edge(placement_edges(events), "Service", "Cluster"),
+                "HAS_TASK": _edge(task_edges(events), "Service", "Task"),
+                "COMMUNICATES_WITH": _edge(adjacency_edges(events, "service", "dependencies"), "Service", "Service")}
+    edges = {t: df.join(g.edges[t], df.columns, "left_anti").checkpoint() for t, df in reported.items()}
+    produced = error_links(new_errors, services).unionByName(error_links(stored_errors, arrived))
+    edges["PRODUCED_ERROR"] = _edge(produced, "Service", "Error").checkpoint()
+    edges["CAUSED"] = _edge(caused_edges(chains), "Error", "Error")
+
+    metrics = service_metrics(services, g.edges["PRODUCED_ERROR"].unionByName(edges["PRODUCED_ERROR"]),
+                              g.edges["HAS_TASK"].unionByName(edges["HAS_TASK"]),
+                              tasks.withColumnRenamed("name", "task_id"))
+    clusters = edges["RUNS_ON"].select(F.col("dst").alias("name")).distinct()
+    nodes = {"Service": metrics.withColumnRenamed("service", "name"), "Task": tasks, "Error": new_errors,
+             "Cluster": clusters.join(g.nodes["Cluster"], "name", "left_anti")}
+    return store.write(Graph(nodes, edges), name, onto=current, replace=("Service", "Task"))
+
+
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def telemetry_graph_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,18 +329,24 @@ def telemetry_graph_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     recorded in the run log ``telemetry_runs`` beside the graph.
     """
     inputs = TelemetryInputs(spark, tables_dir)
-    g = build_telemetry_graph(inputs.events, inputs.errors, inputs.deps, materialize=True)
     store = GraphStore(spark, work_dir(spark) + "/graphs")
-    snap = store.write(g, "telemetry")
-    counts = (inputs.events.select(F.lit("task_events").alias("input"))
-              .unionByName(inputs.errors.select(F.lit("error_logs").alias("input")))
-              .unionByName(inputs.deps.select(F.lit("service_deps").alias("input")))
-              .groupBy("input").agg(F.count("*").alias("rows")))
-    (counts.withColumn("snapshot", F.lit(snap)).coalesce(1)
-     .write.mode("append").parquet(work_dir(spark) + "/graphs/telemetry_runs"))
+    snap = store_telemetry_graph(store, inputs.events, inputs.errors, inputs.deps)
     return scan_edges(store.read("telemetry", snap), with_props=False)
 
 
+def store_telemetry_graph(store: GraphStore, events: DataFrame, errors: DataFrame, deps: DataFrame,
+                          name: str = "telemetry") -> str:
+    """Build and store the graph and log the rows read from each input in
+    ``<name>_runs`` beside it; return the id of the snapshot."""
+    snap = store.write(build_telemetry_graph(events, errors, deps, materialize=True), name)
+    counts = (events.select(F.lit("task_events").alias("input"))
+              .unionByName(errors.select(F.lit("error_logs").alias("input")))
+              .unionByName(deps.select(F.lit("service_deps").alias("input")))
+              .groupBy("input").agg(F.count("*").alias("rows")))
+    counts.withColumn("snapshot", F.lit(snap)).coalesce(1).write.mode("append").parquet(f"{store.root}/{name}_runs")
+    return snap
+
+
 def latest_task_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last reported state of every task."""
     return latest_task_state(read_table(spark, tables_dir, "task_events"))
