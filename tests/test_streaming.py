@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from weftgraph.graph import GraphStore
 from weftgraph.plans import requests, telemetry
 from weftgraph.sources.tables import SCHEMAS
 from weftgraph.streaming import pipelines as P
@@ -84,3 +85,25 @@ def test_request_validation_stream_drops_copies_across_batches(spark):
     cols = ["request_id", "accepted", "features", "reason"]
     assert sorted(out.select(*cols).collect()) == sorted(batch.select(*cols).collect())
     assert out.where(F.col("status") == "quarantined").select("body").count() == 2
+
+
+def test_telemetry_stream_keeps_metrics_current_across_restart(spark):
+    base = tempfile.mkdtemp(prefix="stream-metrics-")
+    deps = spark.createDataFrame([("svc-a", ["svc-c"])], SCHEMAS["service_deps"])
+    store = GraphStore(spark, base + "/graphs")
+    none_yet = [spark.createDataFrame([], SCHEMAS[t]) for t in ("task_events", "error_logs")]
+    telemetry.store_telemetry_graph(store, *none_yet, deps)
+    # The second part repeats an error, and names a service that has failed before.
+    events = [[event(1, "t1", "RUNNING"), event(2, "t2", "RUNNING")],
+              [event(3, "t1", "STOPPED"), event(4, "t3", "RUNNING", "svc-b")]]
+    errors = [[error(1, "T", "svc-a", 0), error(2, "T", "svc-b", 1)], [error(2, "T", "svc-b", 1), error(3, "T", "svc-a", 2)]]
+    for part in range(2):
+        land(spark, events[part], "task_events", base + "/events", part)
+        land(spark, errors[part], "error_logs", base + "/errors", part)
+        P.finish(P.telemetry_stream(file_stream(spark, base + "/events/*", "task_events", pattern="*.parquet"),
+                                    file_stream(spark, base + "/errors/*", "error_logs", pattern="*.parquet"),
+                                    store.root, base + "/ckpt"))
+        whole = telemetry.build_telemetry_graph(
+            spark.createDataFrame(sum(events[:part + 1], []), SCHEMAS["task_events"]),
+            spark.createDataFrame(sum(errors[:part + 1], []), SCHEMAS["error_logs"]), deps)
+        assert sorted(store.read("telemetry").nodes["Service"].collect()) == sorted(whole.nodes["Service"].collect())

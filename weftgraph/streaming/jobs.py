@@ -6,10 +6,13 @@ processing-time trigger instead and never stop."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from weftgraph.graph import GraphStore
 from weftgraph.ml import classifier
+from weftgraph.plans import telemetry
 from weftgraph.session import fresh_dir
-from weftgraph.sources.tables import read_table
+from weftgraph.sources.tables import ERROR_LOGS, TASK_EVENTS, read_table
 from weftgraph.streaming import pipelines as P
 from weftgraph.streaming.sources import file_stream
 
@@ -54,12 +57,13 @@ def stream_task_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_service_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Service metrics kept current from the event and error streams."""
     base = fresh_dir(spark, "streams/service_metrics")
-    P.finish(P.task_delta_stream(file_stream(spark, tables_dir, "task_events"), base + "/deltas",
-                                 base + "/checkpoint-tasks"))
-    P.finish(P.error_stream(file_stream(spark, tables_dir, "error_logs"), base + "/errors",
-                            base + "/checkpoint-errors"))
-    return P.service_metrics_view(spark, base + "/deltas", base + "/errors",
-                                  read_table(spark, tables_dir, "service_deps"))
+    store = GraphStore(spark, base + "/graphs")
+    none_yet = [spark.createDataFrame([], schema) for schema in (TASK_EVENTS, ERROR_LOGS)]
+    telemetry.store_telemetry_graph(store, *none_yet, read_table(spark, tables_dir, "service_deps"))
+    P.finish(P.telemetry_stream(file_stream(spark, tables_dir, "task_events"), file_stream(spark, tables_dir, "error_logs"),
+                                store.root, base + "/checkpoint"))
+    return (store.read("telemetry").nodes["Service"]
+            .select(F.col("name").alias("service"), "error_count", "restart_count", "avg_uptime"))
 
 
 def current_links(spark: SparkSession, out: str) -> DataFrame:

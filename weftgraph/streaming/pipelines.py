@@ -13,9 +13,8 @@ nothing.
   appends changed tasks to an upsert log;
 * trace chains buffer each trace's errors in group state until the
   watermark makes their order final, then emit the links;
-* service metrics are kept as per-service count deltas (task state changes)
-  plus a stateless error log; the view sums the deltas and counts distinct
-  errors, so the metrics are current and exact.
+* task events and errors are merged into the stored telemetry graph, whose
+  Service table holds the current metrics.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from weftgraph.graph import GraphStore
 from weftgraph.ml import classifier
 from weftgraph.operators.ordered import latest_per_key
 from weftgraph.plans import requests, telemetry
@@ -198,82 +198,27 @@ def trace_chain_stream(source: DataFrame, out: str, checkpoint: str, delay: str
     return _file_sink(links, out, checkpoint, trigger, partition=None)
 
 
-# ---------------------------------------------------------------- service metrics
+# ---------------------------------------------------------------- telemetry graph
 
-DELTA_SCHEMA = "service string, d_tasks bigint, d_stopped bigint, d_running bigint"
-TASK_MEMBERSHIP_STATE = "seq bigint, event string, services array<string>"
+def telemetry_stream(events: DataFrame, errors: DataFrame, store_root: str, checkpoint: str,
+                     trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Merge task events and errors into the stored telemetry graph as they arrive.
 
-
-def task_deltas():
-    """Group-state function keyed by task: emit how the task's latest state
-    and service membership change the per-service task, restart and running
-    counts, and announce every service name the events mention (zero
-    deltas). Built as a closure so executors receive it by value."""
-    def contributions(services, event, sign: int) -> dict:
-        return {s: (sign, sign * int(event == "STOPPED"), sign * int(event == "RUNNING")) for s in services}
-
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        old_seq, old_event, old_services = state.get if state.exists else (None, None, [])
-        old_services = list(old_services or [])
-        services = set(old_services)
-        best_seq, best_event = old_seq, old_event
-        named = set()
-        for pdf in batches:
-            for seq, svc, event, deps in zip(pdf["seq"], pdf["service"], pdf["event"], pdf["dependencies"]):
-                if svc is not None:
-                    services.add(svc)
-                if deps is not None:
-                    named.update(d for d in deps if d is not None)
-                if best_seq is None or int(seq) > best_seq:
-                    best_seq, best_event = int(seq), event
-        net: dict[str, list[int]] = {}
-        for sign, members, event in ((-1, old_services, old_event), (1, sorted(services), best_event)):
-            if sign < 0 and old_seq is None:
-                continue
-            for svc, delta in contributions(members, event, sign).items():
-                acc = net.setdefault(svc, [0, 0, 0])
-                for i in range(3):
-                    acc[i] += delta[i]
-        rows = [(s, *d) for s, d in net.items() if any(d) or s not in old_services]
-        rows += [(n, 0, 0, 0) for n in named]
-        state.update((best_seq, best_event, sorted(services)))
-        yield pd.DataFrame(rows, columns=["service", "d_tasks", "d_stopped", "d_running"])
-    return fn
-
-
-def task_delta_stream(events: DataFrame, out: str, checkpoint: str,
-                      trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    deltas = (events.select("task_id", "seq", "service", "event", "dependencies")
-              .groupBy("task_id")
-              .applyInPandasWithState(task_deltas(), DELTA_SCHEMA, TASK_MEMBERSHIP_STATE, "append",
-                                      GroupStateTimeout.NoTimeout))
-    return _file_sink(deltas, out, checkpoint, trigger, partition=None)
-
-
-def error_stream(errors: DataFrame, out: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Errors with their service, appended as they arrive.
-
-    No deduplication state is kept: redelivered copies of an error land in
-    the log too, and ``service_metrics_view`` counts distinct ``seq``, so the
-    metrics stay exact while the stream's state stays empty however long it
-    runs."""
-    return _file_sink(errors.select("seq", "service"), out, checkpoint, trigger, partition=None)
-
-
-def service_metrics_view(spark: SparkSession, deltas_dir: str, errors_dir: str, deps: DataFrame) -> DataFrame:
-    """Current per-service metrics from the delta and error logs."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(deltas_dir)
-    errors = spark.read.schema("seq bigint, service string").parquet(errors_dir)
-    names = (deltas.select(F.col("service").alias("name"))
-             .unionByName(deps.select(F.col("service").alias("name")))
-             .unionByName(deps.select(F.explode("depends_on").alias("name")))
-             .where(F.col("name").isNotNull()).distinct())
-    tasks = deltas.groupBy(F.col("service").alias("name")).agg(
-        F.sum("d_tasks").alias("tasks"), F.sum("d_stopped").alias("stopped"), F.sum("d_running").alias("running"))
-    errs = errors.groupBy(F.col("service").alias("name")).agg(F.count_distinct("seq").alias("error_count"))
-    return (names.join(errs, "name", "left").join(tasks, "name", "left")
-            .select(F.col("name").alias("service"),
-                    F.coalesce("error_count", F.lit(0)).cast("bigint").alias("error_count"),
-                    F.coalesce("stopped", F.lit(0)).cast("bigint").alias("restart_count"),
-                    F.when(F.col("tasks") > 0, F.col("running") / F.col("tasks"))
-                    .otherwise(F.lit(0.0)).alias("avg_uptime")))
+    The Service table of the graph is the metrics table: after each micro-batch
+    it holds the errors, restarts and uptime of all services so far. Both
+    sources form one query, so the graph has one writer. Records that the
+    graph already holds change nothing, so a batch repeated after a restart is
+    not counted twice.
+    """
+    arriving = events.select(F.struct("*").alias("event")).unionByName(
+        errors.select(F.struct("*").alias("error")), allowMissingColumns=True)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        telemetry.merge_arrivals(GraphStore(batch.sparkSession, store_root),
+                                 batch.where("event is not null").select("event.*"),
+                                 batch.where("error is not null").select("error.*"))
+        batch.unpersist()
+
+    return (arriving.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(merge).trigger(**trigger).start())
