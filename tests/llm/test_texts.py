@@ -49,6 +49,12 @@ def test_secrets_are_found_below_every_layer():
         assert found[0][2] <= 2 + len(inner) and found[0][3] in (depth, depth + 1)
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    text = f"{CODED}\n\n> {CODED} {quote(CODED)}"
+    starts = [m.start() for m in re.finditer(re.escape(CODED[:20]), text)]
+    assert len(starts) == 3 and {a for a, *_ in secret_scan.scan_text(text)} == set(starts)
+
+
 def test_plain_patterns():
     spans = lambda text: [(secret_scan.KINDS[k], text[a:b]) for a, k, b, _ in secret_scan.scan_text(text)]
     assert spans("token: secret: abcdefgh1") == []  # the first match takes "secret" and is too short

@@ -133,7 +133,7 @@ def scan_text(text: str) -> list[tuple[int, int, int, int]]:
     """(start, kind, end, depth) of all secrets, in that order. Depth 0 is the
     text itself; a find seen at several depths counts at the least."""
     found: dict[tuple[int, int, int], int] = {}
-    seen = {text}
+    seen = {(text if len(text) < 256 else hash(text), (0, len(text)))}
     work: list[tuple[Iterator[tuple[str, Origin]], int]] = [(iter([(text, lambda start, end: (start, end))]), 0)]
     while work:
         layers, depth = work[-1]
@@ -143,7 +143,8 @@ def scan_text(text: str) -> list[tuple[int, int, int, int]]:
             continue
         inner, origin = layer
         if depth:
-            key = inner if len(inner) < 256 else hash(inner)
+            # With its place, so that every copy of an encoded secret is reported.
+            key = inner if len(inner) < 256 else hash(inner), origin(0, len(inner))
             if key in seen:
                 continue
             seen.add(key)
