@@ -55,6 +55,22 @@ def test_every_copy_of_an_encoded_secret_is_found():
     assert len(starts) == 3 and {a for a, *_ in secret_scan.scan_text(text)} == set(starts)
 
 
+def test_encoded_secrets_across_lines_and_in_paths():
+    for before in range(0, 90, 7):
+        plain = ("." * before + PLAIN + "'" + " ." * 90).encode()
+        coded = base64.b64encode(plain).decode()
+        secret = coded[before * 4 // 3:-(-(before + len(PLAIN)) * 4 // 3)]
+        zipped = base64.b64encode(gzip.compress(random.Random(before).randbytes(90).hex(" ").encode() + plain, mtime=0)).decode()
+        for width, mark in ((64, "\n"), (76, "\r\n"), (76, "\n> ")):
+            wrap = lambda run: "Key: " + mark.join(run[i:i + width] for i in range(0, len(run), width)) + "\nThe end"
+            places = lambda text: [re.sub(r"[\s>]", "", text[a:b]) for a, *_, b, _ in secret_scan.scan_text(text)]
+            assert secret in places(wrap(coded)) and zipped in places(wrap(zipped)), (before, width)
+    for before in ("/callback/", "/a/", "/ab/", "my-", "x_y_"):
+        text = f"https://example.com{before}{CODED.rstrip('=')}/next"
+        at = text.index(CODED[:20])
+        assert any(a == at and b >= at + len(CODED) - 1 for a, _, b, _ in secret_scan.scan_text(text)), before
+
+
 def test_plain_patterns():
     spans = lambda text: [(secret_scan.KINDS[k], text[a:b]) for a, k, b, _ in secret_scan.scan_text(text)]
     assert spans("token: secret: abcdefgh1") == []  # the first match takes "secret" and is too short

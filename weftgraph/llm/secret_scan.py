@@ -8,11 +8,11 @@ place in the original text that holds it.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,17 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPED = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Encoded lines that follow each other, possibly indented or quoted. The first
+# may be short, as it can follow other text, and so may the last.
+_WRAPPED = re.compile(r"""(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++
+                          (?:(?:\r?\n[ \t>]*+[A-Za-z0-9+/_-]{16,}+)++(?:\r?\n[ \t>]*+[A-Za-z0-9+/_-]++)?
+                            |(?<=[A-Za-z0-9+/_-]{48})\r?\n[ \t>]*+[A-Za-z0-9+/_-]++)={0,2}""", re.VERBOSE)
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+# The shortest secret has 14 characters, so shorter stretches of text cannot hold one.
+_READABLE = re.compile(rb"(?:[\t\n\r\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3}){14,}+")
+# How gzip data begins in base64, and zlib data at the start of a part.
+_PACKED = re.compile(r"H4sI|(?<![A-Za-z0-9])e(?:AE|F[4-7]|J[w-z]|N[o-r])")
+_STANDARD = str.maketrans("-_", "+/")
 _PIECE, _OVERLAP = 8 << 20, 4096  # compressed layers are read in pieces that overlap
 
 Span = tuple[int, int]
@@ -88,7 +99,7 @@ def _from_escapes(run: str) -> str:
     return b"".join(u.to_bytes(2, "little") for u in units).decode("utf-16-le", "replace")
 
 
-def _inflated(data: bytes) -> Iterator[str]:
+def _inflated(data: memoryview) -> Iterator[str]:
     """The text of gzip or zlib data, as far as it is sound, in overlapping
     pieces of bounded size."""
     engine, tail = zlib.decompressobj(wbits=47), b""
@@ -100,16 +111,51 @@ def _inflated(data: bytes) -> Iterator[str]:
         return
 
 
-def _texts_in(data: bytes) -> Iterator[str]:
-    """Readable text of decoded bytes, which may be compressed."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0:
-        yield from _inflated(data)
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return
-    if text.isprintable() or sum(c.isprintable() or c.isspace() for c in text) > 0.9 * len(text):
-        yield text
+def _encoded_runs(text: str) -> Iterator[tuple[str, Origin]]:
+    """Runs of base64 characters, each line alone and wrapped lines joined, and
+    where their parts come from."""
+    for m in _BASE64.finditer(text):
+        yield m[0], lambda start, end, at=m.start(): (at + start, at + end)
+    for m in _WRAPPED.finditer(text) if "\n" in text else ():
+        lines = [line.span() for line in _LINE.finditer(text, *m.span())]
+        size = sum(end - start for start, end in lines)
+        if lines[-1][1] - lines[-1][0] < 16 and size % 4:  # a word of the text that follows
+            size -= lines[-1][1] - lines.pop()[0]
+        if len(lines) < 2:
+            continue
+        starts = [0, *accumulate(end - start for start, end in lines)]
+
+        def back(start: int, end: int, lines=lines, starts=starts) -> Span:
+            first, last = bisect_right(starts, start) - 1, bisect_left(starts, end) - 1
+            return lines[first][0] + start - starts[first], lines[last][0] + end - starts[last]
+
+        yield "".join(text[start:end] for start, end in lines), back
+
+
+def _decoded(run: str, origin: Origin) -> Iterator[tuple[str, Origin]]:
+    """Readable and compressed text in a run of base64 characters. It may begin
+    anywhere, as in a URL path, so all four ways to group them are decoded."""
+    digits = run.rstrip("=").translate(_STANDARD)
+    packed = [m.start() for m in _PACKED.finditer(run)]
+    for shift in range(4):
+        size = len(digits) - shift
+        size -= size % 4 == 1
+        data = base64.b64decode(digits[shift:shift + size] + "=" * (-size % 4))
+
+        for m in _READABLE.finditer(data):
+            inner = m[0].decode("utf-8", "replace")
+
+            def back(start: int, end: int, inner=inner, first=m.start(), shift=shift) -> Span:
+                start, end = (first + (at if inner.isascii() else len(inner[:at].encode())) for at in (start, end))
+                end = shift + -(-end * 4 // 3)
+                return origin(shift + start * 4 // 3, len(run) if end >= len(digits) else end)
+
+            yield inner, back
+        for at in packed:
+            if at % 4 == shift:
+                where = origin(at, len(run))
+                for inner in _inflated(memoryview(data)[(at - shift) // 4 * 3:]):
+                    yield inner, lambda start, end, where=where: where
 
 
 def _layers(text: str, origin: Origin) -> Iterator[tuple[str, Origin]]:
@@ -118,15 +164,8 @@ def _layers(text: str, origin: Origin) -> Iterator[tuple[str, Origin]]:
         yield layer
     if "\\" in text and (layer := _replaced(text, _ESCAPED, _from_escapes, origin)):
         yield layer
-    for m in _BASE64.finditer(text):
-        run = m[0].rstrip("=").translate(str.maketrans("-_", "+/"))
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        where = origin(*m.span())
-        for inner in _texts_in(data):
-            yield inner, lambda start, end, where=where: where
+    for run, place in _encoded_runs(text):
+        yield from _decoded(run, lambda start, end, place=place: origin(*place(start, end)))
 
 
 def scan_text(text: str) -> list[tuple[int, int, int, int]]:
