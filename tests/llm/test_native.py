@@ -96,6 +96,23 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert family == again and re.search(r"Господин [А-Яё][а-яё]+н [А-ЯЁ][а-яё]+в left at 10:30 in 2024", new[3])
 
 
+def test_all_words_of_a_name_and_later_mentions(spark):
+    # Invented people.
+    texts = ["Mr John Paul Smith's car. John Smith left; SMITH, Paul and Smith-led teams stay. Smithy and a smith too.",
+             "Herr Dr. Anna-Lena O'Neill Weber met Anna. Dr. Weber saw Anna-Lena and O'Neill.",
+             "Smith and John have no title here."]
+    rows = surrogates.pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "key").collect()
+    new = {r["doc_id"]: r["text"] for r in rows}
+    name = r"([\w'-]+)"
+    john, paul, smith = re.match(r"Mr (\w+) (\w+) (\w+)'s car", new[0]).groups()
+    assert len({john, paul, smith, "John", "Paul", "Smith"}) == 6
+    assert new[0].endswith(f"{john} {smith} left; {smith}, {paul} and {smith}-led teams stay. Smithy and a smith too.")
+    first, second, last = re.match(rf"Herr Dr\. {name} {name} {name} met Anna\. Dr", new[1]).groups()
+    assert new[1].endswith(f"Dr. {last} saw {first} and {second}.") and "Weber" not in new[1]
+    assert new[2] == texts[2]
+    assert {r["doc_id"]: r["n_entities"] for r in rows} == {0: 8, 1: 6, 2: 0}
+
+
 def test_colliding_draws_are_resolved(spark):
     entities = spark.createDataFrame([("given", a + b) for a in "bcdfgh" for b in "aeiou"], "kind string, entity string")
     given = surrogates.assign_surrogates(entities, "key").collect()

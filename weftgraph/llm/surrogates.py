@@ -3,7 +3,8 @@
 Emails, phone and account numbers, IP addresses, IBANs and titled names are
 replaced by invented ones of the same kind. The same entity gets the same
 surrogate in every document, however it is punctuated or cased, and no two
-entities share one.
+entities share one. Where a text names somebody with a title, the same names
+are also replaced without it.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from weftgraph.llm.tables import let, read_table, settle, text_or_empty
 TITLES = ("Mr Mrs Ms Miss Herr Frau Monsieur Madame Mme Mlle Señor Señora Señorita Sr Sra "
           "Господин Госпожа Dr Prof").split()
 
-_TITLE = r"(?<!\p{L})(?:" + "|".join(TITLES) + r")\.? "
-_NAME = r"\p{Lu}[\p{L}'-]{1,40}"
+_TITLE = r"(?<!\p{L})(?:(?:" + "|".join(TITLES) + r")\.? )++"
+_NAME = r"\p{Lu}(?:\p{L}|(?!['’]s(?!\p{L}))['’-](?=\p{L})){1,40}+"
 _USER = r"[A-Za-z0-9._%+\u00C0-\u024F\u0370-\u052F-]"
-# Alternatives of the one detection pattern. A given name is matched with its
-# title and the space after it, which tells it from a family name.
+# Alternatives of the one detection pattern. Each word of a titled name is a match
+# of its own. If another follows, the space between belongs to the match, so that
+# the next one begins where it ends (\\G).
 ENTITY = "|".join([
     rf"(?<!{_USER}){_USER}++@[\p{{L}}\p{{N}}-]++(?:\.[\p{{L}}\p{{N}}-]++)+",
     r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
@@ -32,8 +34,7 @@ ENTITY = "|".join([
     r"(?<![\p{L}\p{N}+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?![\p{L}\p{N}])",
     r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
     r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
-    rf"{_TITLE}{_NAME}(?: (?={_NAME}))?",
-    rf"(?=\p{{Lu}})(?<={_TITLE}{_NAME} ){_NAME}",
+    rf"(?:{_TITLE}|\G(?<= )){_NAME}(?: (?={_NAME}))?",
 ])
 # No entity is without one of these; most texts are ruled out by this short look.
 HINT = "[@0-9]|(?=[" + "".join(sorted({t[0] for t in TITLES})) + "])(?:" + "|".join(TITLES) + ")[. ]"
@@ -55,8 +56,20 @@ def _kind(mention: Column) -> Column:
             .when(mention.rlike(r"^\d+(\.\d+){3}$"), "ip")
             .when(mention.rlike(r"^[A-Z]{2}\d{2}"), "iban")
             .when(mention.rlike(r"^[+(\d]"), "number")
-            .when(mention.endswith(" "), "given")
-            .otherwise("family"))
+            .otherwise("name"))
+
+
+def _name(mention: Column) -> Column:
+    return F.btrim(F.substring(mention, _title_length(mention) + 1, F.length(mention)))
+
+
+def _with_names(mentions: Column) -> Column:
+    """The detection pattern, extended by the names among a text's mentions."""
+    names = F.array_distinct(F.transform(F.filter(mentions, lambda m: _kind(m) == "name"), _name))
+    # In falling order a name comes before its own beginning.
+    return let(names, lambda n: F.when(F.size(n) == 0, F.lit(ENTITY)).otherwise(F.concat(
+        F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?iu:"), F.array_join(F.sort_array(n, asc=False), "|"),
+        F.lit(r")(?![\p{L}\p{N}])"))))
 
 
 def _entity(mention: Column) -> Column:
@@ -64,7 +77,7 @@ def _entity(mention: Column) -> Column:
     kind = _kind(mention)
     return (F.when(kind.isin("email", "ip"), F.lower(mention))
             .when(kind.isin("number", "iban"), F.lower(F.regexp_replace(mention, r"[^\p{L}\p{N}]", "")))
-            .otherwise(F.lower(F.btrim(F.substring(mention, _title_length(mention) + 1, F.length(mention))))))
+            .otherwise(F.lower(_name(mention))))
 
 
 def _byte(digest: Column, at: Column) -> Column:
@@ -74,10 +87,11 @@ def _byte(digest: Column, at: Column) -> Column:
 
 def _surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
     digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, entity, F.lit(str(attempt))), 512)
+    is_name = ~kind.isin("email", "ip", "iban", "number")
 
     def swapped(digest: Column) -> Column:
         def swap(char: Column, at: Column) -> Column:
-            last_of_name = kind.isin("given", "family") & (at == F.length(entity) - 1)
+            last_of_name = is_name & (at == F.length(entity) - 1)
             country = (kind == "iban") & (at < 2)
             choice = reduce(lambda rest, letters: F.when(F.contains(F.lit(letters), char), F.substring(
                 F.lit(letters), F.pmod(_byte(digest, at), F.lit(len(letters))) + 1, F.lit(1))).otherwise(rest),
@@ -91,8 +105,8 @@ def _surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
                                           lambda i: (F.pmod(_byte(digest, i), F.lit(254)) + 1).cast("string")), ".")
         return (F.when(kind == "ip", octets)
                 .when(kind == "email", F.concat(letters, spare, F.lit("@example.org")))
-                .when(kind.isin("given", "family"), F.concat(F.substring(letters, F.lit(1), F.length(letters) - 1), spare,
-                                                             F.substring(letters, F.length(letters), F.lit(1))))
+                .when(is_name, F.concat(F.substring(letters, F.lit(1), F.length(letters) - 1), spare,
+                                        F.substring(letters, F.length(letters), F.lit(1))))
                 .otherwise(letters))
 
     return let(digest, swapped)
@@ -117,7 +131,7 @@ def _rendered(mention: Column, surrogate: Column) -> Column:
     return (F.when(kind.isin("email", "ip"), surrogate)
             .when(kind.isin("number", "iban"), _woven(mention, surrogate))
             .otherwise(F.concat(F.substring(mention, F.lit(1), _title_length(mention)), F.initcap(surrogate),
-                                F.when(kind == "given", " ").otherwise(""))))
+                                F.when(mention.endswith(" "), " ").otherwise(""))))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -152,7 +166,10 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_into:
     """
     text = text_or_empty(text_col)
     has_any = text.rlike(HINT) & text.rlike(ENTITY)
-    found = docs.where(has_any).withColumn("__mentions", F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)))
+    found = (docs.where(has_any).withColumn("__mentions", F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)))
+             .withColumn("__titled", F.exists("__mentions", lambda m: _kind(m) == "name"))
+             .withColumn("__mentions", F.when(F.col("__titled"), F.regexp_extract_all(
+                 text, _with_names(F.col("__mentions")), F.lit(0))).otherwise(F.col("__mentions"))))
     signature = F.sha2(F.array_join("__mentions", "\n"), 256)
     lists = settle(found.select(signature.alias("__list"), "__mentions")
                    .groupBy("__list").agg(F.first("__mentions").alias("__mentions")))
@@ -162,7 +179,8 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_into:
     replaced = (each.join(given, ["kind", "entity"])
                 .withColumn("new", _rendered(F.col("mention"), F.col("surrogate")))
                 .groupBy("__list").agg(F.sort_array(F.collect_list(F.struct("at", "new")))["new"].alias("__new")))
-    parts = F.split(F.col(text_col), ENTITY, -1)
+    parts = F.when(F.col("__titled"), F.split(F.col(text_col), _with_names(F.col("__mentions")), -1)).otherwise(
+        F.split(F.col(text_col), ENTITY, -1))
     rebuilt = let(parts, lambda p: F.array_join(F.transform(
         p, lambda part, i: F.concat(part, F.coalesce(F.get(F.col("__new"), i), F.lit("")))), ""))
     with_any = found.withColumn("__list", signature).join(replaced, "__list").withColumn(text_col, rebuilt)
