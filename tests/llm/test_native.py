@@ -113,6 +113,22 @@ def test_all_words_of_a_name_and_later_mentions(spark):
     assert {r["doc_id"]: r["n_entities"] for r in rows} == {0: 8, 1: 6, 2: 0}
 
 
+def test_national_phone_numbers(spark):
+    # Invented numbers.
+    phones = ["555-123-4567", "1-800-555-0199", "1.800.555.0199", "555.123.4567", "020 7946 0958", "01 23 45 67 89",
+              "030/12345678", "07700 900123", "8 800 555 35 35", "138 1234 5678", "11 98765-4321", "98765 43210"]
+    others = ["2024-01-15 10:30", "2024-01-15 1030", "15.01.2024 10:30", "01-02-2024 10", "01/02/2024 11:15:20",
+              "2024-01-15-09-30", "3.1415926535", "0.1234567890", "1234567.891", "3.141 592 6535", "1 234 567 890",
+              "12,345,678,901", "15 2019 2020", "1999-2000", "10 20 30 40 50", "1234567890"]
+    texts = [f"Call {p}, or not." for p in phones] + ["555-123-4567 555-123-4568"] + [f"On {o}, or not." for o in others]
+    rows = surrogates.pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "key").collect()
+    new = {r["doc_id"]: r for r in rows}
+    for i, text in enumerate(texts):
+        phone = i <= len(phones)
+        assert new[i]["n_entities"] == phone + (i == len(phones)) and (new[i]["text"] != text) == phone, text
+        assert re.sub(r"\d", "0", new[i]["text"]) == re.sub(r"\d", "0", text)
+
+
 def test_colliding_draws_are_resolved(spark):
     entities = spark.createDataFrame([("given", a + b) for a in "bcdfgh" for b in "aeiou"], "kind string, entity string")
     given = surrogates.assign_surrogates(entities, "key").collect()

@@ -23,6 +23,16 @@ TITLES = ("Mr Mrs Ms Miss Herr Frau Monsieur Madame Mme Mlle Señor Señora Señ
 _TITLE = r"(?<!\p{L})(?:(?:" + "|".join(TITLES) + r")\.? )++"
 _NAME = r"\p{Lu}(?:\p{L}|(?!['’]s(?!\p{L}))['’-](?=\p{L})){1,40}+"
 _USER = r"[A-Za-z0-9._%+\u00C0-\u024F\u0370-\u052F-]"
+# National phone numbers of 10 or 11 digits: with a leading zero in any groups, or
+# grouped as in North America and Russia, China, Brazil and Mexico, or India.
+_DATE = r"(?:0[1-9]|[12]\d|3[01])(?<mark>[ ./-])(?:0[1-9]|[12]\d|3[01])\k<mark>(?:19|20)\d\d(?!\d)"
+_YEARS = r"\d{2,3}[ -](?:19|20)\d\d[ -](?:19|20)\d\d(?!\d)"
+_NATIONAL = "|".join([
+    rf"(?<!\d[/-])(?!{_DATE})0\d(?:(?:[ ./-](?=\d\d))?\d){{8,9}}",
+    r"(?:[178][ .-])?\d{3}[ .-]\d{3}[ .-]\d{2}[ .-]?\d{2}",
+    rf"(?!{_YEARS})(?:\d{{2,3}}[ -]\d{{4}}|\d{{2}}[ -]\d{{5}})[ -]\d{{4}}",
+    r"[6-9]\d{4}[ -]\d{5}",
+])
 # Alternatives of the one detection pattern. Each word of a titled name is a match
 # of its own. If another follows, the space between belongs to the match, so that
 # the next one begins where it ends (\\G).
@@ -32,6 +42,7 @@ ENTITY = "|".join([
     r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     r"(?<![\p{L}\p{N}+])(?:\+?\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?![\p{L}\p{N}])",
     r"(?<![\p{L}\p{N}+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?![\p{L}\p{N}])",
+    rf"(?<![\p{{L}}\p{{N}}+])(?<!\d\.)(?:{_NATIONAL})(?![\p{{L}}\p{{N}}]|[.:]\d)",
     r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
     r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
     rf"(?:{_TITLE}|\G(?<= )){_NAME}(?: (?={_NAME}))?",
@@ -53,7 +64,7 @@ def _title_length(mention: Column) -> Column:
 
 def _kind(mention: Column) -> Column:
     return (F.when(mention.contains("@"), "email")
-            .when(mention.rlike(r"^\d+(\.\d+){3}$"), "ip")
+            .when(mention.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
             .when(mention.rlike(r"^[A-Z]{2}\d{2}"), "iban")
             .when(mention.rlike(r"^[+(\d]"), "number")
             .otherwise("name"))
