@@ -67,6 +67,20 @@ def test_rules_decide_and_rows_stay_whole(spark):
     assert quality.keep_good(docs.limit(0)).isEmpty()
 
 
+def test_stop_words_are_asked_only_of_languages_with_a_list(spark):
+    russian = ("Утром старый рыбак вышел к реке, проверил сети и долго смотрел на воду. Потом он вернулся домой, "
+               "затопил печь, сварил уху и позвал соседей к столу.")
+    greek = ("Το πρωί ο γέρος ψαράς πήγε στο ποτάμι, κοίταξε τα δίχτυα του και κάθισε πολλή ώρα δίπλα στο νερό. "
+             "Μετά γύρισε σπίτι, άναψε φωτιά και έφτιαξε σούπα.")
+    polish = ("Rano stary rybak poszedł nad rzekę, sprawdził sieci oraz długo patrzył na wodę. Potem wrócił do domu, "
+              "rozpalił ogień, ugotował zupę i zaprosił sąsiadów.")
+    listed = " ".join(f"item{i} price{i}" for i in range(20))
+    rows = [(1, russian, "ru"), (2, greek, None), (3, polish, "pl"), (4, listed, "en"), (5, listed, None), (6, "☃☃ " * 2 + listed, "de-AT")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    assert {r["doc_id"] for r in quality.keep_good(docs).collect()} == {1, 2, 3}
+    assert {r["doc_id"] for r in quality.judge(docs.drop("lang")).where("kept").collect()} == {1, 2}
+
+
 # Invented contact data.
 PRIVATE = [
     (1, "Call +1 (017) 555-7713 or mail Ana.Diaz@mail7.example.com about card 4845 1681 1440 7329."),

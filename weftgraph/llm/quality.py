@@ -28,11 +28,13 @@ STOP_WORDS = {
 
 @dataclass(frozen=True)
 class Rule:
-    """A document passes while ``low <= measure <= high``; None leaves a side open."""
+    """A document passes while ``low <= measure <= high``; None leaves a side open.
+    With ``where``, the rule holds only for documents of which that column is true."""
 
     measure: str
     low: float | None = None
     high: float | None = None
+    where: str | None = None
 
 
 # Limits that ordinary prose stays well inside of.
@@ -40,7 +42,7 @@ RULES = (
     Rule("n_words", low=20),
     Rule("mean_word_chars", low=2, high=15),
     Rule("symbols_per_word", high=0.3),
-    Rule("stop_word_share", low=0.02),
+    Rule("stop_word_share", low=0.02, where="has_stop_list"),
     Rule("duplicate_line_share", high=0.5),
     Rule("repeated_word_share", high=0.3),
 )
@@ -73,8 +75,22 @@ def _repeated_words(words: Column) -> Column:
     return let(let(F.transform(words, lambda w: F.xxhash64(w)), windows), count)
 
 
-def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def _has_stop_list(docs: DataFrame, text: Column, lang_col: str) -> Column:
+    """Whether a text can be in a language of ``STOP_WORDS``: it is mainly in Latin
+    letters, and its language, if known, is one of them."""
+    letters, others = (F.length(F.regexp_replace(text, drop, "")) for drop in (r"\P{L}+", r"[\P{L}\p{IsLatin}]+"))
+    # Only texts with many characters beyond ASCII are worth the closer look.
+    foreign = (F.octet_length(text) > 1.2 * F.length(text)) & (2 * others > letters)
+    if lang_col not in docs.columns:
+        return ~foreign
+    code = F.lower(F.regexp_extract(F.col(lang_col).cast("string"), "^[A-Za-z]*", 0))
+    return ~foreign & F.coalesce(code.isin("", *STOP_WORDS), F.lit(True))
+
+
+def with_measures(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``docs`` with counts and ratios of each whole text; null counts as empty.
+    ``has_stop_list`` tells whether stop words can be expected; the column of
+    language codes may be missing.
 
     Ratios of a text without words are null. Existing columns of the same
     names are replaced.
@@ -90,6 +106,7 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
                .withColumn("n_lines", F.size("__lines").cast("long"))
                .withColumn("n_dup_lines", (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"))
                .withColumn("n_stop_words", F.size(F.filter("__words", lambda w: F.lower(w).isin(stop))).cast("long"))
+               .withColumn("has_stop_list", _has_stop_list(docs, text, lang_col))
                .withColumn("n_repeat_words", _repeated_words(F.col("__words")))
                .drop("__words", "__lines"))
     words = F.nullif(F.col("n_words"), F.lit(0))
@@ -107,30 +124,35 @@ def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
     that is null (a text without words) fails."""
     passed = F.lit(True)
     for rule in rules:
+        exempt = F.lit(False) if rule.where is None else ~F.col(rule.where)
         if rule.low is not None:
-            passed = passed & (F.col(rule.measure) >= rule.low)
+            passed = passed & (exempt | (F.col(rule.measure) >= rule.low))
         if rule.high is not None:
-            passed = passed & (F.col(rule.measure) <= rule.high)
+            passed = passed & (exempt | (F.col(rule.measure) <= rule.high))
     return F.coalesce(passed, F.lit(False))
 
 
-def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
+def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text",
+          lang_col: str = "lang") -> DataFrame:
     """``docs`` with measures, ``base_failed`` (under 20 words, or over 30 in
     100 words inside repeated passages) and ``kept``."""
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return (with_measures(docs, text_col).withColumn("base_failed", failed)
+    return (with_measures(docs, text_col, lang_col).withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & verdict(rules)))
 
 
-def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text",
+              lang_col: str = "lang") -> DataFrame:
     """The rows of ``docs`` that pass, with their columns unchanged."""
-    judged = judge(docs.select(F.struct("*").alias("__row"), F.col(text_col).alias("__text")), rules, "__text")
+    lang = [F.col(lang_col).alias("__lang")] if lang_col in docs.columns else []
+    judged = judge(docs.select(F.struct("*").alias("__row"), F.col(text_col).alias("__text"), *lang), rules, "__text",
+                   "__lang")
     return judged.where("kept").select("__row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of every document."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     return judge(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                               "base_failed", "kept", "n_stop_words", "mean_word_chars", "symbols_per_word",
                               "stop_word_share", "duplicate_line_share", "repeated_word_share")
