@@ -1,6 +1,8 @@
 import random
 
 from odd_rows import ROWS, odd_documents, sentence
+from pyspark.sql import functions as F
+from weftgraph.llm import decontamination
 from weftgraph.llm.automaton import SuffixAutomaton
 from weftgraph.llm.decontamination import find_leaks, remove_leaks, without_spans, words_of
 
@@ -37,6 +39,20 @@ def test_spans_are_cut_up_to_the_next_word():
     assert without_spans(text, [(1, 3)]) == b"One, four."
 
 
+def test_removal_does_not_depend_on_the_number_of_blocks(spark, monkeypatch):
+    texts = [f"{c}1 {c}2 {c}3 {c}4" for c in "abcdefgh"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id int, text string")
+    blocks = items.select("text", F.pmod(F.xxhash64("text"), F.lit(2)).alias("block")).collect()
+    one, two = (next(r["text"] for r in blocks if r["block"] == b) for b in (0, 1))
+    around = lambda outer, inner: f"x {outer[:5]} {inner} {outer[6:]} y"
+    docs = spark.createDataFrame([(1, around(one, two)), (2, around(two, one)), (3, "x y"), (4, None),
+                                  (5, around(one, two)[2:-2])], "doc_id int, text string")
+    for size in (decontamination.BLOCK_BYTES, sum(map(len, texts))):
+        monkeypatch.setattr(decontamination, "BLOCK_BYTES", size)
+        left = {r["doc_id"]: r["text"] for r in remove_leaks(docs, items, window=4).collect()}
+        assert left == {1: "x y", 2: "x y", 3: "x y", 4: None}, size
+
+
 def test_odd_rows_and_removal(spark):
     items = spark.createDataFrame([(10, sentence(6, 12)), (9, "Lazy4 ... dog"), (None, None), (11, "")],
                                   "item_id bigint, text string")

@@ -84,20 +84,20 @@ def _scanner(shared: Broadcast[SuffixAutomaton], clean: bool):
 
 
 def _scanned(docs: DataFrame, items: DataFrame, window: int, coverage: float, clean: bool, item_id_col: str,
-             text_col: str) -> DataFrame:
-    """``docs`` with ``__found``: one result per block of items. When cleaning,
-    each block works on what the one before has left."""
+             text_col: str) -> tuple[DataFrame, int]:
+    """``docs`` with ``__found``, one result per block of items, and the number
+    of blocks. When cleaning, each block works on what the one before has left."""
     docs = docs.withColumn("__found", F.array().cast(f"array<{_FOUND}>"))
     text = text_or_empty(text_col).cast("binary")
-    for number, block in enumerate(_item_blocks(items, item_id_col, "text")):
-        if number:  # so that no task holds two automata
+    for number, block in enumerate(_item_blocks(items, item_id_col, "text"), 1):
+        if number > 1:  # so that no task holds two automata
             docs = settle(docs)
         shared = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(block, window, coverage))
         docs = docs.withColumn("__found", F.concat("__found", F.array(_scanner(shared, clean)(text))))
         if clean:
             left = F.element_at("__found", -1)["clean"]
             docs = docs.withColumn(text_col, F.coalesce(left.cast("string"), text_col))
-    return docs
+    return docs, number
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, coverage: float = 1.0,
@@ -109,7 +109,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, coverage
     least ``coverage`` of an item that is shorter. Null and empty texts have no
     words; repeated rows stay; without items nothing is hit.
     """
-    found = _scanned(docs.select(id_col, text_col), items, window, coverage, False, item_id_col, text_col)
+    found, _ = _scanned(docs.select(id_col, text_col), items, window, coverage, False, item_id_col, text_col)
     spans = F.array_sort(F.flatten(F.transform("__found", lambda f: f["spans"])))
     state = "struct<words: bigint, last: bigint>"
     hit = F.aggregate(
@@ -128,10 +128,19 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, covera
     A document of which no word is left goes; one that had none stays. All
     other columns and rows are unchanged.
     """
-    cut = _scanned(docs, items, window, coverage, True, item_id_col, text_col)
+    cut, blocks = _scanned(docs, items, window, coverage, True, item_id_col, text_col)
     changed = F.exists("__found", lambda f: f["clean"].isNotNull())
     has_words = F.col(text_col).rlike("[0-9A-Za-z\\x{80}-\\x{10FFFF}]")
-    return cut.where(~changed | has_words).select(docs.columns)
+    if blocks == 1:
+        return cut.where(~changed | has_words).select(docs.columns)
+    # What one block's removal joins may be a passage of another block, so changed
+    # documents are scanned again until nothing is left to cut.
+    cut = settle(cut)
+    done = cut.where(~changed).select(docs.columns)
+    while not (left := cut.where(changed & has_words).select(docs.columns)).isEmpty():
+        cut = settle(_scanned(left, items, window, coverage, True, item_id_col, text_col)[0])
+        done = done.unionByName(cut.where(~changed).select(docs.columns))
+    return done
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
