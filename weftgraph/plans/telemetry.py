@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from weftgraph.graph import Graph, GraphStore, scan_edges
 from weftgraph.operators.ordered import latest_per_key, link_next, ordered_values
 from weftgraph.operators.traverse import reverse_reach
+from weftgraph.operators.waves import cycles, layers
 from weftgraph.session import checkpoint_dir, work_dir
 from weftgraph.sources.files import read_json_lines, read_numbered_json_lines
 from weftgraph.sources.tables import ERROR_LOGS, SERVICE_DEPS, TASK_EVENTS, read_table
@@ -168,6 +169,25 @@ def blast_radius(depends_on: DataFrame, max_hops: int = 3, roots: DataFrame | No
     return reach.select("root", F.col("node").alias("service"), F.col("hops").cast("int"))
 
 
+def restart_order(services: DataFrame, depends_on: DataFrame) -> DataFrame:
+    """When to bring back each service after an outage: ``(service, wave, cycle)``.
+
+    A service waits for the waves of everything it depends on. Services that
+    depend on each other, directly or not, share a wave and are marked with the
+    smallest of their names in ``cycle``.
+    """
+    checkpoint_dir(services.sparkSession)
+    circular = cycles(depends_on)
+    grouped = (services.select(F.col("name").alias("service"))
+               .join(circular.withColumnRenamed("node", "service"), "service", "left")
+               .withColumn("node", F.coalesce("cycle", "service")).checkpoint())
+    member = grouped.select("service", "node")
+    between = (depends_on.join(member.toDF("src", "from"), "src").join(member.toDF("dst", "to"), "dst")
+               .where(F.col("from") != F.col("to")).select(F.col("from").alias("src"), F.col("to").alias("dst")).distinct())
+    return (grouped.join(layers(grouped.select("node").distinct(), between), "node")
+            .select("service", F.col("layer").alias("wave"), "cycle"))
+
+
 def top_by_count(df: DataFrame, key: str, count: str, k: int) -> DataFrame:
     """First ``k`` rows by ``count`` descending, then ``key`` ascending."""
     return df.orderBy(F.col(count).desc(), F.col(key).asc()).limit(k)
@@ -443,6 +463,12 @@ def service_impact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("error_count").alias("own_errors")))
 
 
+def service_restart_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order in which to bring services back after an outage."""
+    inputs = TelemetryInputs(spark, tables_dir)
+    return restart_order(inputs.services(), inputs.depends_on())
+
+
 def dependency_undirected_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each dependency edge in both orientations; a self edge once."""
     edges = TelemetryInputs(spark, tables_dir).depends_on()
