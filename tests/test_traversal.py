@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from weftgraph.operators.ordered import global_rank, link_next, ordered_values, running_count
-from weftgraph.operators.traverse import reverse_reach, shortest_paths
+from weftgraph.operators.traverse import pair_paths, reverse_reach, shortest_paths
 
 
 def brute_reverse_reach(edges, max_hops):
@@ -131,3 +131,18 @@ def test_ordered_values_and_ranks(spark):
     assert sorted((r["id"], r["rank"]) for r in ranked) == [(i, 100 - i) for i in range(100)]
     counted = running_count(spark.range(50).withColumn("g", F.col("id") % 3), ["g"], [F.col("id").asc()], "n")
     assert all(r["n"] == r["id"] // 3 + 1 for r in counted.collect())
+
+
+@pytest.mark.parametrize("directed", [True, False])
+def test_pair_paths_match_plain_search(spark, directed):
+    edges = FIXED + random_edges(6, nodes=30, edges=45)
+    edges = edges if directed else sorted(set(edges) | {(d, s) for s, d in edges})
+    nodes = sorted({n for e in edges for n in e})
+    rnd = random.Random(8)
+    pairs = [(rnd.choice(nodes), rnd.choice(nodes)) for _ in range(150)] + [("a", "a"), ("a", "missing"), ("a", None)]
+    got = pair_paths(spark.createDataFrame(edges, "src string, dst string"),
+                     spark.createDataFrame(pairs + pairs[:9], "source string, target string"), 4).collect()
+    want = {(s, t): path for s, t in pairs if t and (path := brute_shortest(edges, s, 4).get(t))}
+    assert len(got) == len(want)
+    assert {(r["source"], r["target"]): (r["hops"], list(r["path"])) for r in got} == \
+        {k: (len(v) - 1, v) for k, v in want.items()}

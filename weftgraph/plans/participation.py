@@ -24,7 +24,7 @@ from weftgraph.functions.values import integer_from_text, opposing_outcome
 from weftgraph.graph import EDGE_KEYS, Graph, GraphStore, keep_types, scan_edges, split_by_type
 from weftgraph.operators.match import degree, distinct_neighbors, match_chain, neighbors, triplets
 from weftgraph.operators.ordered import earliest_per_key, global_rank
-from weftgraph.operators.traverse import shortest_paths
+from weftgraph.operators.traverse import pair_paths, shortest_paths
 from weftgraph.session import checkpoint_dir, new_run_id, work_dir
 from weftgraph.sources.files import read_csv_table
 from weftgraph.sources.tables import CONTESTS, read_table
@@ -421,14 +421,33 @@ def region_win_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return region_wins(_graph(spark, tables_dir, [*ROLE_TYPES, "IS_IN"]))
 
 
+def labelled_adjacency(edges: DataFrame) -> DataFrame:
+    """``(src, dst)`` of every edge in both orientations, nodes as ``label:name``."""
+    key_src = F.concat_ws(":", "src_label", "src")
+    key_dst = F.concat_ws(":", "dst_label", "dst")
+    return (edges.select(key_src.alias("src"), key_dst.alias("dst"))
+            .unionByName(edges.select(key_dst.alias("src"), key_src.alias("dst"))))
+
+
+def paths_between(g: Graph, pairs: DataFrame, max_hops: int = 5) -> DataFrame:
+    """Shortest undirected path for each pair of nodes, of a graph just built or
+    read from a store: ``(source, target, hops, path)``.
+
+    ``pairs`` has ``source_label``, ``source``, ``target_label`` and ``target``.
+    Pairs more than ``max_hops`` edges apart are left out.
+    """
+    keys = pairs.select(F.concat_ws(":", "source_label", "source").alias("source"),
+                        F.concat_ws(":", "target_label", "target").alias("target"))
+    name = "substring({0}, locate(':', {0}) + 1)"
+    return (pair_paths(labelled_adjacency(scan_edges(g, with_props=False)), keys, max_hops)
+            .select(F.expr(name.format("source")).alias("source"), F.expr(name.format("target")).alias("target"),
+                    "hops", "path"))
+
+
 def paths_from_leading_house(g: Graph, max_hops: int = 5) -> DataFrame:
     """Shortest undirected path from the leading house to every other house, of
     a graph just built or read from a store."""
-    edges = scan_edges(g, with_props=False)
-    key_src = F.concat_ws(":", "src_label", "src")
-    key_dst = F.concat_ws(":", "dst_label", "dst")
-    adjacency = (edges.select(key_src.alias("src"), key_dst.alias("dst"))
-                 .unionByName(edges.select(key_dst.alias("src"), key_src.alias("dst"))))
+    adjacency = labelled_adjacency(scan_edges(g, with_props=False))
     source = leading_house(g).select(F.concat(F.lit("House:"), "house").alias("source"))
     paths = shortest_paths(adjacency, source, max_hops=max_hops)
     return (paths.where((F.col("hops") > 0) & F.col("node").startswith("House:"))
@@ -453,6 +472,15 @@ def graph_preview(spark: SparkSession, tables_dir: str, n: int = 25) -> DataFram
     return nodes.orderBy("label", "name").limit(n)
 
 
+def path_preview(spark: SparkSession, tables_dir: str, n: int = 25) -> DataFrame:
+    """The first ``n`` one-edge paths, every edge taken in both directions."""
+    edges = scan_edges(_graph(spark, tables_dir), with_props=False)
+    order = ["start_label", "start_name", "type", "end_label", "end_name"]
+    forward = edges.select("src_label", "src", "type", "dst_label", "dst").toDF(*order).withColumn("forward", F.lit(True))
+    backward = edges.select("dst_label", "dst", "type", "src_label", "src").toDF(*order).withColumn("forward", F.lit(False))
+    return forward.unionByName(backward).orderBy(*order).limit(n)
+
+
 def graph_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edge counts per (source label, type, target label)."""
     return scan_edges(_graph(spark, tables_dir), with_props=False).groupBy(
