@@ -1,5 +1,6 @@
 """Sharding, quality rules and surrogates, which are column expressions."""
 
+import random
 import re
 import zlib
 
@@ -127,6 +128,50 @@ def test_all_words_of_a_name_and_later_mentions(spark):
     assert {r["doc_id"]: r["n_entities"] for r in rows} == {0: 8, 1: 6, 2: 0}
 
 
+def test_random_texts_with_names_in_any_case(spark):
+    """Names made up here, with a title, without one, in capitals and hyphenated."""
+    draw = random.Random(3)
+    parts = ["Bob", "Maria", "Smith", "Carl", "Weber", "Ann"]
+    others = ["met", "and", "left with", "spoke,", "slept.", "order 1712345678901 of", "Yesterday"]
+    texts = ["Mr Bob SMITH-MARIA met Mr SMITH and Mr MARIA. SMITH-MARIA spoke, Smith left with Carl; MARIA and Bob slept."]
+    for _ in range(60):
+        words = []
+        for _ in range(draw.randint(4, 14)):
+            name = "-".join(draw.sample(parts, draw.choice((1, 1, 2))))
+            name = name.upper() if draw.random() < 0.4 else name
+            words += [draw.choice(("Mr ", "", "", "Herrn ")) + name, draw.choice(others)]
+        texts.append(" ".join(words))
+    rows = surrogates.pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "key").collect()
+    new = {r["doc_id"]: r["text"] for r in rows}
+    stands_for, name = {}, r"[^\W\d]+(?:-[^\W\d]+)*"
+    for i, text in enumerate(texts):
+        chains = re.findall(r"(?:Mr|Herrn)((?: [A-Z][\w-]*)+)", text)  # every capitalised word after a title
+        titled = sorted({n.lower() for chain in chains for n in chain.split()} - {"mr", "herrn"}, key=len, reverse=True)
+        known = rf"(?<![^\W_])(?=[A-Z])(?i:{'|'.join(titled) or '(?!)'})(?![^\W_])"
+        kept = re.split(known, text)
+        mentions = re.findall(known, text)
+        at = 0
+        for piece, mention in zip(kept, [*mentions, None]):
+            assert new[i].startswith(piece, at), (text, new[i])
+            at += len(piece)
+            if mention:
+                surrogate = re.compile(name if "-" in mention else r"[^\W\d]+").match(new[i], at)[0]
+                assert stands_for.setdefault(mention.lower(), surrogate.lower()) == surrogate.lower(), (text, new[i])
+                at += len(surrogate)
+        assert at == len(new[i])
+    assert len(set(stands_for.values())) == len(stands_for) and not set(stands_for) & set(stands_for.values())
+
+
+def test_long_numbers_other_than_cards_stay(spark):
+    # Invented numbers; only the second has a card's check digit.
+    texts = ["At 1712345678901 order 4845 1681 1440 7328 came.", "Card 4845-1681-1440-7329, order 12345678901234567."]
+    rows = surrogates.pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "key").collect()
+    new = {r["doc_id"]: (r["text"], r["n_entities"]) for r in rows}
+    assert new[0] == (texts[0], 0)
+    assert re.fullmatch(r"Card \d{4}-\d{4}-\d{4}-\d{4}, order 12345678901234567\.", new[1][0])
+    assert new[1][1] == 1 and "4845-1681" not in new[1][0]
+
+
 def test_national_phone_numbers(spark):
     # Invented numbers.
     phones = ["555-123-4567", "1-800-555-0199", "1.800.555.0199", "555.123.4567", "020 7946 0958", "01 23 45 67 89",

@@ -1,6 +1,6 @@
 """Keyed surrogates for personal data, in built-in expressions only.
 
-Emails, phone and account numbers, IP addresses, IBANs and titled names are
+Emails, phone and card numbers, IP addresses, IBANs and titled names are
 replaced by invented ones of the same kind. The same entity gets the same
 surrogate in every document, however it is punctuated or cased, and no two
 entities share one. Where a text names somebody with a title, the same names
@@ -9,6 +9,7 @@ are also replaced without it.
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from weftgraph.llm.tables import let, read_table, settle, text_or_empty
 
 # Titles that announce a name; they stay in the text and keep its gender.
-TITLES = ("Mr Mrs Ms Miss Herr Frau Monsieur Madame Mme Mlle Señor Señora Señorita Sr Sra "
+TITLES = ("Mr Mrs Ms Miss Herr Herrn Frau Monsieur Madame Mme Mlle Señor Señora Señorita Sr Sra "
           "Господин Госпожа Dr Prof").split()
 
 _TITLE = r"(?<!\p{L})(?:(?:" + "|".join(TITLES) + r")\.? )++"
@@ -63,7 +64,11 @@ def _title_length(mention: Column) -> Column:
 
 
 def _kind(mention: Column) -> Column:
+    """What a mention is. Long numbers without the check digit of a card are
+    order numbers, times and the like: ``other``, which stays in the text."""
+    is_long = mention.rlike(r"^\d(?:[ -]?\d){12,18}$")
     return (F.when(mention.contains("@"), "email")
+            .when(is_long & ~F.call_function("luhn_check", F.regexp_replace(mention, "[ -]", "")), "other")
             .when(mention.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
             .when(mention.rlike(r"^[A-Z]{2}\d{2}"), "iban")
             .when(mention.rlike(r"^[+(\d]"), "number")
@@ -74,12 +79,13 @@ def _name(mention: Column) -> Column:
     return F.btrim(F.substring(mention, _title_length(mention) + 1, F.length(mention)))
 
 
-def _with_names(mentions: Column) -> Column:
+def _pattern(mentions: Column) -> Column:
     """The detection pattern, extended by the names among a text's mentions."""
-    names = F.array_distinct(F.transform(F.filter(mentions, lambda m: _kind(m) == "name"), _name))
-    # In falling order a name comes before its own beginning.
+    names = F.array_distinct(F.transform(F.filter(mentions, lambda m: _kind(m) == "name"),
+                                         lambda m: let(_name(m), lambda n: F.struct(F.length(n), n.alias("name")))))
+    # The longest comes first, so a name is tried before its own parts.
     return let(names, lambda n: F.when(F.size(n) == 0, F.lit(ENTITY)).otherwise(F.concat(
-        F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?iu:"), F.array_join(F.sort_array(n, asc=False), "|"),
+        F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?iu:"), F.array_join(F.sort_array(n, asc=False)["name"], "|"),
         F.lit(r")(?![\p{L}\p{N}])"))))
 
 
@@ -139,7 +145,8 @@ def _woven(mention: Column, surrogate: Column) -> Column:
 
 def _rendered(mention: Column, surrogate: Column) -> Column:
     kind = _kind(mention)
-    return (F.when(kind.isin("email", "ip"), surrogate)
+    return (F.when(kind == "other", mention)
+            .when(kind.isin("email", "ip"), surrogate)
             .when(kind.isin("number", "iban"), _woven(mention, surrogate))
             .otherwise(F.concat(F.substring(mention, F.lit(1), _title_length(mention)), F.initcap(surrogate),
                                 F.when(mention.endswith(" "), " ").otherwise(""))))
@@ -177,30 +184,37 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_into:
     """
     text = text_or_empty(text_col)
     has_any = text.rlike(HINT) & text.rlike(ENTITY)
+    # One pattern finds the mentions and later cuts the text at them.
     found = (docs.where(has_any).withColumn("__mentions", F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)))
-             .withColumn("__titled", F.exists("__mentions", lambda m: _kind(m) == "name"))
-             .withColumn("__mentions", F.when(F.col("__titled"), F.regexp_extract_all(
-                 text, _with_names(F.col("__mentions")), F.lit(0))).otherwise(F.col("__mentions"))))
+             .withColumn("__names", F.when(F.exists("__mentions", lambda m: _kind(m) == "name"), _pattern(F.col("__mentions"))))
+             .withColumn("__mentions", F.when(F.col("__names").isNotNull(), F.regexp_extract_all(
+                 text, F.col("__names"), F.lit(0))).otherwise(F.col("__mentions"))))
     signature = F.sha2(F.array_join("__mentions", "\n"), 256)
     lists = settle(found.select(signature.alias("__list"), "__mentions")
                    .groupBy("__list").agg(F.first("__mentions").alias("__mentions")))
     each = (lists.select("__list", F.posexplode("__mentions").alias("at", "mention"))
             .withColumns({"kind": _kind(F.col("mention")), "entity": _entity(F.col("mention"))}))
-    given = assign_surrogates(each.select("kind", "entity"), key)
-    replaced = (each.join(given, ["kind", "entity"])
+    given = assign_surrogates(each.select("kind", "entity").where("kind <> 'other'"), key)
+    replaced = (each.join(given, ["kind", "entity"], "left")
                 .withColumn("new", _rendered(F.col("mention"), F.col("surrogate")))
-                .groupBy("__list").agg(F.sort_array(F.collect_list(F.struct("at", "new")))["new"].alias("__new")))
-    parts = F.when(F.col("__titled"), F.split(F.col(text_col), _with_names(F.col("__mentions")), -1)).otherwise(
+                .groupBy("__list").agg(F.sort_array(F.collect_list(F.struct("at", "new")))["new"].alias("__new"),
+                                       F.count("surrogate").alias("__count")))
+    parts = F.when(F.col("__names").isNotNull(), F.split(F.col(text_col), F.col("__names"), -1)).otherwise(
         F.split(F.col(text_col), ENTITY, -1))
     rebuilt = let(parts, lambda p: F.array_join(F.transform(
         p, lambda part, i: F.concat(part, F.coalesce(F.get(F.col("__new"), i), F.lit("")))), ""))
     with_any = found.withColumn("__list", signature).join(replaced, "__list").withColumn(text_col, rebuilt)
     columns = [c for c in docs.columns if c != count_into]
-    return with_any.select(*columns, F.size("__mentions").cast("long").alias(count_into)).unionByName(
+    return with_any.select(*columns, F.col("__count").alias(count_into)).unionByName(
         docs.where(~has_any).select(*columns, F.lit(0).cast("long").alias(count_into)))
 
 
-def private_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its personal data replaced."""
+def private_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced.
+
+    Who knows ``key`` can find out what a surrogate stands for by trying
+    entities. Without one the run draws a key of its own and forgets it; give
+    the same key to get the same surrogates again.
+    """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return pseudonymise(docs, key="corpus surrogates")
+    return pseudonymise(docs, key or secrets.token_hex(32))
