@@ -76,6 +76,9 @@ def test_stop_words_are_asked_only_of_languages_with_a_list(spark):
     polish = ("Rano stary rybak poszedł nad rzekę, sprawdził sieci oraz długo patrzył na wodę. Potem wrócił do domu, "
               "rozpalił ogień, ugotował zupę i zaprosił sąsiadów.")
     listed = " ".join(f"item{i} price{i}" for i in range(20))
+    figures = " ".join(f"{i}{i + 1}{i + 2}" for i in range(300, 360)) + " утром старый рыбак вышел к реке"
+    numbers = spark.createDataFrame([(1, figures), (2, figures[:-32])], "doc_id int, text string")
+    assert {r["doc_id"]: r["has_stop_list"] for r in quality.with_measures(numbers).collect()} == {1: False, 2: True}
     rows = [(1, russian, "ru"), (2, greek, None), (3, polish, "pl"), (4, listed, "en"), (5, listed, None), (6, "☃☃ " * 2 + listed, "de-AT")]
     docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
     assert {r["doc_id"] for r in quality.keep_good(docs).collect()} == {1, 2, 3}

@@ -79,6 +79,31 @@ def test_plain_patterns():
     assert spans("f" * 31) == [] and spans("gf" + "0" * 32) == [("hex", "f" + "0" * 32)]
 
 
+def test_nested_layers_across_the_pieces_of_a_compressed_one(monkeypatch):
+    # Made-up credentials in made-up noise.
+    monkeypatch.setattr(secret_scan, "_PIECE", 1 << 15)
+    draw = random.Random(9)
+    noise = lambda size: "".join(draw.choices("xyz klm.,", k=size))
+    secret = "password=hunter2hunter2"
+    for before in range(31_000, 33_000, 290):
+        inner = base64.b64encode((noise(7000) + " " + secret).encode()).decode()
+        for layer in (inner, "\n".join(inner[i:i + 76] for i in range(0, len(inner), 76)), secret):
+            text = base64.b64encode(gzip.compress(f"{noise(before)} {layer} {noise(50_000)}".encode())).decode()
+            assert [s[:3] for s in secret_scan.scan_text(text)] == [(0, 0, len(text))], before
+
+
+def test_second_gzip_members_and_damaged_ends():
+    # Made-up credentials.
+    for size in range(5):
+        members = gzip.compress(b"x" * size) + gzip.compress(b"token: abcdefgh12") + b"\0" * 3
+        text = base64.b64encode(members).decode()
+        assert (0, 0, len(text)) in [s[:3] for s in secret_scan.scan_text(text)]
+    data = bytearray(gzip.compress(b"some text, then secret=abcdefgh12"))
+    data[-6] ^= 1  # a wrong checksum
+    text = base64.b64encode(data).decode()
+    assert [s[:3] for s in secret_scan.scan_text(text)] == [(0, 0, len(text))]
+
+
 def test_layers_that_decode_to_themselves_end():
     assert secret_scan.scan_text("%25" * 50 + "\\u005cu005c" * 20) == []
 
@@ -170,3 +195,22 @@ def test_a_shared_beginning_is_written_once(spark):
     for turn in sequence["turns"]:
         before = sum(part["end"] - part["start"] for part in turn["context"])
         assert sequence["position_ids"][turn["start"]:turn["end"]] == list(range(before, before + turn["end"] - turn["start"]))
+
+
+def test_limits_of_sequences_change_no_conversation(spark):
+    # Invented turns.
+    rows = [(c, 0, "system", "Be brief.") for c in range(12)]
+    rows += [(c, 1, "user", f"Question {c // 3}") for c in range(12)] + [(c, 2, "assistant", f"Answer {c}") for c in range(12)]
+    df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").coalesce(1)
+    turns = {c: [(role, text) for i, _, role, text in rows if i == c] for c in range(12)}
+    sizes = {}
+    for limits in ((8192, 1024), (40, 1024), (1, 1024), (8192, 5), (8192, 1)):
+        sequences = chat.format_conversations(df, None, *limits).collect()
+        for s in sequences:
+            assert len(s["conversations"]) <= limits[1]
+            assert len(s["token_ids"]) <= limits[0] or len(s["conversations"]) == 1
+        back = chat.read_conversations(chat.format_conversations(df, None, *limits)).collect()
+        assert {r["conv_id"]: [tuple(t) for t in r["turns"]] for r in back} == turns
+        assert all(r["learned"] == f"Answer {r['conv_id']}" for r in back)
+        sizes[limits] = len(sequences)
+    assert sizes[1, 1024] == sizes[8192, 1] == 12 > sizes[40, 1024] > sizes[8192, 1024]

@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
-MOST_TOKENS = 8192  # a sequence is closed before it passes this; longer conversations stay whole
-MOST_CONVERSATIONS = 1024  # likewise, for copies that add no tokens
 
 # The split pattern that belongs to the byte-level vocabulary.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*?)" + re.escape(END) + r"\n", re.DOTALL)
+_LEARNED = re.compile(b"\x01+")
 
 SEQUENCE = ("token_ids array<int>, position_ids array<int>, loss_mask array<boolean>, "
             "turns array<struct<start: int, end: int, context: array<struct<start: int, end: int>>>>, "
@@ -84,8 +83,8 @@ def default_vocabulary() -> str:
 class _Sequence:
     """One training sequence while it grows, and the path of open turns."""
 
-    def __init__(self, tokenizer: ChatTokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer: ChatTokenizer, most_tokens: int, most_conversations: int):
+        self.tokenizer, self.most_tokens, self.most_conversations = tokenizer, most_tokens, most_conversations
         self.clear()
 
     def clear(self) -> None:
@@ -101,8 +100,8 @@ class _Sequence:
         shared = self._shared(turns)
         new = [self.tokenizer.turn(*turn) for turn in turns[shared:]]
         full = None
-        if self.members and (len(self.members) >= MOST_CONVERSATIONS
-                             or len(self.ids) + sum(len(ids) for ids, _ in new) > MOST_TOKENS):
+        if self.members and (len(self.members) >= self.most_conversations
+                             or len(self.ids) + sum(len(ids) for ids, _ in new) > self.most_tokens):
             full = self.close()
             new = [self.tokenizer.turn(*turn) for turn in turns[:shared]] + new
             shared = 0
@@ -151,13 +150,18 @@ _SEQUENCE = pa.schema([
 ])
 
 
-def format_conversations(rows: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def format_conversations(rows: DataFrame, vocabulary: str | None = None, most_tokens: int = 8192,
+                         most_conversations: int = 1024) -> DataFrame:
     """Training sequences of all conversations in ``rows`` (conv_id, turn, role, text).
 
     Turns are ordered by ``turn`` (nulls first), equal ones by role and text;
     repeated rows are turns of their own. Null roles and texts count as empty.
     Other columns are not read, and an empty table gives no sequences.
 
+    A sequence ends before it passes ``most_tokens`` or ``most_conversations``
+    (copies add no tokens); the next one repeats the turns it shares. A single
+    conversation longer than that stays whole in a sequence of its own.
+
     Sorting conversations by their turns is the depth-first order of the prefix
     tree. The sort also splits a beginning that very many share over tasks; each
     sequence then repeats it once, so that it is complete by itself.
@@ -169,7 +173,7 @@ def format_conversations(rows: DataFrame, vocabulary: str | None = None) -> Data
     tokenizer = rows.sparkSession.sparkContext.broadcast(ChatTokenizer(vocabulary or default_vocabulary()))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence = _Sequence(tokenizer.value)
+        sequence = _Sequence(tokenizer.value, most_tokens, most_conversations)
         for batch in batches:
             for conversation, turns in zip(batch["conv_id"], batch["turns"]):
                 full = sequence.add(conversation.as_py(), [(t["role"], t["text"]) for t in turns.as_py()])
@@ -195,16 +199,12 @@ def read_conversations(sequences: DataFrame, vocabulary: str | None = None) -> D
 
     def conversation(row: dict, member: dict) -> dict:
         decode = tokenizer.value.encoding.decode
-        ids, runs = [], [[]]
+        ids, runs, mask = [], [], bytes(row["loss_mask"])
         if member["turn"] is not None:
             last = row["turns"][member["turn"]]
             for part in [*last["context"], last]:
                 ids += row["token_ids"][part["start"]:part["end"]]
-                for at in range(part["start"], part["end"]):
-                    if row["loss_mask"][at]:
-                        runs[-1].append(row["token_ids"][at])
-                    elif runs[-1]:
-                        runs.append([])
+                runs += [row["token_ids"][slice(*m.span())] for m in _LEARNED.finditer(mask, part["start"], part["end"])]
         formatted = decode(ids)
         return {"conv_id": member["conv_id"], "formatted": formatted,
                 "turns": [{"role": unescape_role(r), "text": unescape(t)} for r, t in _TURN.findall(formatted)],

@@ -79,8 +79,7 @@ def _has_stop_list(docs: DataFrame, text: Column, lang_col: str) -> Column:
     """Whether a text can be in a language of ``STOP_WORDS``: it is mainly in Latin
     letters, and its language, if known, is one of them."""
     letters, others = (F.length(F.regexp_replace(text, drop, "")) for drop in (r"\P{L}+", r"[\P{L}\p{IsLatin}]+"))
-    # Only texts with many characters beyond ASCII are worth the closer look.
-    foreign = (F.octet_length(text) > 1.2 * F.length(text)) & (2 * others > letters)
+    foreign = (F.octet_length(text) > F.length(text)) & (2 * others > letters)  # ASCII has Latin letters only
     if lang_col not in docs.columns:
         return ~foreign
     code = F.lower(F.regexp_extract(F.col(lang_col).cast("string"), "^[A-Za-z]*", 0))

@@ -8,6 +8,7 @@ place in the original text that holds it.
 from __future__ import annotations
 
 import base64
+import codecs
 import re
 import zlib
 from bisect import bisect_left, bisect_right
@@ -41,7 +42,11 @@ _READABLE = re.compile(rb"(?:[\t\n\r\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef
 # How gzip data begins in base64, and zlib data at the start of a part.
 _PACKED = re.compile(r"H4sI|(?<![A-Za-z0-9])e(?:AE|F[4-7]|J[w-z]|N[o-r])")
 _STANDARD = str.maketrans("-_", "+/")
+# The reversed end of a text that breaks off within an encoded run or wrapped lines.
+_ENDING = re.compile(r"[A-Za-z0-9+/_.=%\\-]*+(?:[ \t>]*+\n\r?[A-Za-z0-9+/_.=%\\-]{16,}+)*+")
 _PIECE, _OVERLAP = 8 << 20, 4096  # compressed layers are read in pieces that overlap
+_LONGEST = 256 << 20  # encoded characters in a row that are held in memory
+_STEP = 1 << 14  # compressed bytes taken at a time
 
 Span = tuple[int, int]
 Origin = Callable[[int, int], Span]
@@ -99,16 +104,49 @@ def _from_escapes(run: str) -> str:
     return b"".join(u.to_bytes(2, "little") for u in units).decode("utf-16-le", "replace")
 
 
+def _unpacked(data: memoryview) -> Iterator[bytes]:
+    """What gzip or zlib data holds, in pieces of bounded size: one stream after
+    another, up to the first damage."""
+    step = _STEP
+    while len(data):
+        engine = zlib.decompressobj(wbits=47)
+        while len(data) and not engine.eof:
+            before, some = engine.copy(), data[:step]
+            try:
+                piece = engine.decompress(some, _PIECE)
+            except zlib.error:
+                if step == 1:
+                    return
+                engine, step = before, 1  # up to the damaged byte
+                continue
+            yield piece
+            data = data[len(some) - len(engine.unconsumed_tail) - len(engine.unused_data):]
+        if not engine.eof:
+            yield engine.flush()
+
+
+def _unfinished(text: str) -> int:
+    """Where the encoded characters at the end of a text begin, over wrapped lines."""
+    return len(text) - _ENDING.match(text[::-1]).end()
+
+
 def _inflated(data: memoryview) -> Iterator[str]:
-    """The text of gzip or zlib data, as far as it is sound, in overlapping
-    pieces of bounded size."""
-    engine, tail = zlib.decompressobj(wbits=47), b""
-    try:
-        while piece := engine.decompress(data, _PIECE):
-            yield (tail + piece).decode("utf-8", "ignore")
-            tail, data = piece[-_OVERLAP:], engine.unconsumed_tail
-    except zlib.error:
-        return
+    """The text of gzip or zlib data in pieces. Encoded characters at the end of
+    one, which may go on, wait for the next, up to ``_LONGEST`` of them."""
+    decoder, text, shown = codecs.getincrementaldecoder("utf-8")("ignore"), "", 0
+    looked = 0
+    for piece in _unpacked(data):
+        text += decoder.decode(piece)
+        if len(text) - looked < _PIECE:
+            continue
+        done = len(text) if len(text) >= _LONGEST else _unfinished(text)
+        if done > shown:
+            yield text[:done]
+            text = text[max(done - _OVERLAP, 0):]
+            shown = min(done, _OVERLAP)
+        looked = len(text)
+    if len(text) > shown:
+        yield text
 
 
 def _encoded_runs(text: str) -> Iterator[tuple[str, Origin]]:
