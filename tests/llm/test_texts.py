@@ -5,8 +5,10 @@ import gzip
 import os
 import random
 import re
+import time
 from urllib.parse import quote
 
+import pytest
 from odd_rows import ROWS, odd_documents
 from weftgraph.llm import chat, html_text, secret_scan, token_counts
 
@@ -158,6 +160,37 @@ def test_all_visible_words_survive_broken_markup():
         assert sorted(re.findall(r"w\d+", html_text.visible_text("".join(parts)))) == sorted(words), "".join(parts)
 
 
+def test_spanning_and_wide_cells():
+    long = "wide " * 20 + "cell"
+    page = (f"<table><tr><th colspan=2>Name<th>Age<tr><td rowspan=2>Ann<td>Lee<td>{41}<tr><td>Ray<td>7"
+            f"<tr><td>{long}<td>x<td>9</table>")
+    lines = html_text.visible_text(page).split("\n")
+    second, third = len(long) + 2, len(long) + 2 + 5
+    assert [line.find(word) for line, word in zip(lines, ("Age", "41", "7", "9"))] == [third] * 4
+    assert [line.find(word) for line, word in zip(lines[1:], ("Lee", "Ray", "x"))] == [second] * 3
+
+
+def test_list_numbers_options_and_visibility():
+    show = html_text.visible_text
+    assert show("<ol start=5><li>a<li value=9>b<li>c</ol>") == "5. a\n9. b\n10. c"
+    assert show("<select><option>A<option>B</select>") == "A\nB"
+    assert show("<div style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no</div>") == "yes"
+    assert show("<div style='display:none'>no <b style='display:block;visibility:visible'>no</b></div>yes") == "yes"
+    page = "<style>/* p */ .ad, #top {color: red; display:none} @media print {p {display:none}} i{visibility:hidden}</style>"
+    assert show(page + "<p class='x ad'>no</p><p id=top>no</p><p>yes <i>no</i></p><p class=ad style='display:block'>too") == "yes\n\ntoo"
+
+
+@pytest.mark.parametrize("part", ["<table>", "<table><tr><td>", "<ul><li>", "<blockquote>", "<b>", "<p><button><div>",
+                                  "<td rowspan=60000>", "<tr><td colspan=1000 rowspan=9>"])
+def test_deep_and_broken_pages_stay_small(part):
+    words = [f"w{i}" for i in range(20_000)]
+    page = "<table><tr>" + "".join(f"{part}{w} " for w in words)
+    start = time.monotonic()
+    text = html_text.visible_text(page)
+    assert sorted(re.findall(r"w\d+", text)) == sorted(words)
+    assert len(text) < 25 * len(page) and time.monotonic() - start < 20
+
+
 def test_odd_pages(spark):
     rows = html_text.with_visible_text(odd_documents(spark, "html", "other"), "text", "html").collect()
     assert all(r["html"].split() == (r["text"] or "").split() for r in rows) and len(rows) == len(ROWS)

@@ -8,7 +8,8 @@ list items get their markers and table cells are aligned in columns.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -22,7 +23,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 UNSEEN = frozenset("audio canvas datalist head iframe noscript object script style svg template title video".split())
 SPACED = frozenset("article blockquote dl fieldset figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 BLOCKS = SPACED | frozenset("address aside body caption center dd details dialog div dt figcaption footer form header "
-                            "hgroup hr legend li main menu nav section summary tbody tfoot thead tr".split())
+                            "hgroup hr legend li main menu nav optgroup option section summary tbody tfoot thead tr".split())
 # A start tag ends open elements of these kinds, unless a border lies between.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -31,9 +32,14 @@ ENDS = {
     "body": ({"head"}, set()), "option": ({"option"}, {"select"}),
 }
 P_BORDERS = frozenset("td th table button caption object".split())
-WIDEST_CELL = 60  # wider cells do not push the others of their column apart
-
-_HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+DEEPEST = 16  # further lists are not indented more, and tables flow as text
+MOST_PADDING = 20  # tables that alignment would make longer than this times their text are not aligned
+MOST_COLUMNS = 1000  # that a cell can span, or cells of earlier rows reach down into
+
+_STYLE = re.compile(r"\b(display|visibility)\s*:\s*([a-z-]+)", re.IGNORECASE)
+_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+_NOT_RULES = re.compile(r"/\*.*?\*/|@[^{};]*(?:;|\{(?:[^{}]*\{[^{}]*\})*[^{}]*\})", re.DOTALL)
+_SELECTOR = re.compile(r"[.#]?[\w-]+")
 _SPACES = re.compile(r"[ \t\n\f\r]+")
 
 
@@ -44,7 +50,7 @@ class Flow:
         self.lines: list[str] = []
         self.line: list[str] = []
         self.gap = 0  # blank lines due before the next text
-        self.indents: list[str] = []
+        self.indents = [""]  # of the open lists and quotes, each with those around it
         self.marker = ""
 
     def text(self, data: str, keep_space: bool = False) -> None:
@@ -75,48 +81,98 @@ class Flow:
         if line or self.marker:
             self.lines += [""] * (self.gap if self.lines else 0)
             self.gap = 0
-            self.lines.append(("".join(self.indents[:-1] if self.marker else self.indents) + self.marker + line).rstrip())
+            self.lines.append((self.indents[-2 if self.marker else -1] + self.marker + line).rstrip())
             self.marker = ""
         elif self.lines:
             self.gap += 1
 
+    def indent(self, by: str) -> None:
+        self.indents.append(self.indents[-1] + (by if len(self.indents) <= DEEPEST else ""))
+
     def rows(self, lines: list[str]) -> None:
         for line in lines:
             self.line = [line]
             self.break_line()
 
 
+Cell = tuple[list[str], int, int]  # lines, columns and rows
+
+
 @dataclass
 class Element:
     tag: str
     flow: Flow
-    unseen: bool
+    gone: bool  # with all inside it
+    veiled: bool  # unless an element inside is made visible again
     keep_space: bool
     number: int = 0  # of the last list item
-    rows: list[list[list[str]]] = field(default_factory=list)  # of a table: cells as lines
-
-
-def aligned(rows: list[list[list[str]]]) -> list[str]:
+    span: tuple[int, int] = (1, 1)
+    rows: list[list[Cell]] = field(default_factory=list)  # of a table
+
+    @property
+    def unseen(self) -> bool:
+        return self.gone or self.veiled
+
+
+def placed(rows: list[list[Cell]]) -> list[list[tuple[int, int, list[str]]]]:
+    """First column, column after the last, and lines of every cell. Cells that
+    reach down from earlier rows push others to the right."""
+    taken: dict[int, int] = {}  # columns, and the row in which each is free again
+    out = []
+    for number, row in enumerate(rows):
+        column, cells = 0, []
+        for lines, wide, tall in row:
+            while taken.get(column, 0) > number:
+                column += 1
+            cells.append((column, column + wide, lines))
+            if tall > 1:
+                taken.update((c, number + tall) for c in range(column, min(column + wide, MOST_COLUMNS)))
+            column += wide
+        out.append(cells)
+    return out
+
+
+def aligned(rows: list[list[Cell]]) -> list[str]:
     """Table rows as lines, with every column starting at one place."""
-    columns = max((len(row) for row in rows), default=0)
-    widths = [0] * columns
-    for row in rows:
-        for i, cell in enumerate(row):
-            widths[i] = max([widths[i], *(len(line) for line in cell if len(line) <= WIDEST_CELL)])
-    lines = []
-    for row in rows:
-        for k in range(max((len(cell) for cell in row), default=0)):
-            parts = [(cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
-            lines.append("  ".join(parts).rstrip())
-    return lines
+    grid = placed(rows)
+    starts = sorted({start for cells in grid for start, _, _ in cells})
+    number = {start: i for i, start in enumerate(starts)}
+    widths: dict[tuple[int, int], int] = {}  # from one start to the next that a cell leaves free
+    height = text = 0
+    for cells in grid:
+        height += max((len(lines) for _, _, lines in cells), default=0)
+        for start, end, lines in cells:
+            key = bisect_left(starts, end), number[start]
+            widths[key] = max(widths.get(key, 0), max(map(len, lines), default=0))
+            text += sum(map(len, lines))
+    places = [0] * (len(starts) + 1)
+    for after, start in sorted(widths):
+        places[start] = max(places[start], places[start - 1] if start else 0)
+        places[after] = max(places[after], places[start] + widths[after, start] + 2)
+    if len(starts) > 1 and places[len(starts) - 1] * height > MOST_PADDING * (text + 1000):
+        places = [0] * len(places)
+    out = []
+    for cells in grid:
+        for k in range(max((len(lines) for _, _, lines in cells), default=0)):
+            line = ""
+            for start, _, lines in cells:
+                if k < len(lines) and lines[k]:
+                    line = line.ljust(max(places[number[start]], len(line) + 2 if line else 0)) + lines[k]
+            out.append(line.rstrip())
+    return out
+
+
+def _number(given: str | None, default: int) -> int:
+    return int(given) if given and re.fullmatch(r"\s*-?[0-9]{1,9}\s*", given) else default
 
 
 class Renderer(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.page = Flow()
-        self.stack = [Element("", self.page, False, False)]
-        self.open: Counter[str] = Counter()
+        self.stack = [Element("", self.page, False, False, False)]
+        self.open: defaultdict[str, list[int]] = defaultdict(list)  # places in the stack by tag
+        self.rules: dict[str, str] = {}  # what style sheets say of a tag, .class or #id
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -131,30 +187,43 @@ class Renderer(HTMLParser):
                 top.flow.break_line()
             return
         given = dict(attrs)
-        unseen = (top.unseen or tag in UNSEEN or "hidden" in given or bool(_HIDDEN.search(given.get("style") or "")))
-        if tag in BLOCKS and not unseen:
+        look = self._look(tag, given)
+        gone = top.gone or tag in UNSEEN or look.get("display") == "none" or "hidden" in given and "display" not in look
+        veiled = look.get("visibility", "hidden" if top.veiled else "") in ("hidden", "collapse")
+        element = Element(tag, top.flow, gone, veiled, top.keep_space or tag in ("pre", "textarea"))
+        if tag in BLOCKS and not element.unseen:
             top.flow.end_line(self._gap(tag))
         if tag in VOID:
             return
-        element = Element(tag, top.flow, unseen, top.keep_space or tag in ("pre", "textarea"))
+        self.open[tag].append(len(self.stack))
         self.stack.append(element)
-        self.open[tag] += 1
-        if unseen:
+        if gone:
             return
-        if tag in ("td", "th") and self.open["table"]:
+        if tag in ("td", "th") and 0 < len(self.open["table"]) <= DEEPEST:
             element.flow = Flow()
+            element.span = (min(max(_number(given.get("colspan"), 1), 1), MOST_COLUMNS),
+                            max(_number(given.get("rowspan"), 1), 1))
         elif tag == "tr" and (table := self._nearest("table")):
             table.rows.append([])
+        elif tag == "ol":
+            element.number = _number(given.get("start"), 1) - 1
         elif tag == "li":
-            owner = self._nearest("ol", "ul", "menu")
+            owner, marker = self._nearest("ol", "ul", "menu"), "- "
             if owner and owner.tag == "ol":
-                owner.number += 1
-                element.flow.marker = f"{owner.number}. "
-            else:
-                element.flow.marker = "- "
-            element.flow.indents.append(" " * len(element.flow.marker))
+                owner.number = _number(given.get("value"), owner.number + 1)
+                marker = f"{owner.number}. "
+            element.flow.marker = "" if veiled else marker
+            element.flow.indent(" " * len(marker))
         elif tag in ("blockquote", "dd"):
-            element.flow.indents.append("  ")
+            element.flow.indent("  ")
+
+    def _look(self, tag: str, given: dict[str, str | None]) -> dict[str, str]:
+        """Display and visibility by the style sheets and the element itself."""
+        styles = [given.get("style") or ""]
+        if self.rules:
+            names = [tag, *("." + c for c in (given.get("class") or "").split()), "#" + (given.get("id") or "")]
+            styles = [self.rules.get(name, "") for name in names] + styles
+        return {name.lower(): value.lower() for style in styles if style for name, value in _STYLE.findall(style)}
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # as browsers do, "/>" does not end an element
@@ -169,15 +238,20 @@ class Renderer(HTMLParser):
         top = self.stack[-1]
         if not top.unseen:
             top.flow.text(data, top.keep_space)
+        elif top.tag == "style":
+            for selectors, style in _RULE.findall(_NOT_RULES.sub("", data)):
+                for selector in map(str.strip, selectors.split(",")):
+                    if _STYLE.search(style) and _SELECTOR.fullmatch(selector):
+                        self.rules[selector] = self.rules.get(selector, "") + ";" + style
+
+    def _last(self, tags) -> int:
+        """Place of the nearest open element of these, 0 if there is none."""
+        return max((self.open[tag][-1] for tag in tags if self.open[tag]), default=0)
 
     def _nearest(self, *tags: str) -> Element | None:
         """The nearest open element of these, within the table cell at hand."""
-        for element in reversed(self.stack):
-            if element.tag in tags:
-                return element
-            if element.tag == "table":
-                return None
-        return None
+        at = self._last(tags)
+        return self.stack[at] if at and at >= self._last(("table",)) else None
 
     def _gap(self, tag: str) -> int:
         """Blank lines around a block; lists inside a list item have none."""
@@ -185,30 +259,26 @@ class Renderer(HTMLParser):
 
     def _end(self, tags: set[str], borders: set[str] | frozenset[str]) -> None:
         """Close the nearest open element of ``tags`` with all inside it."""
-        if not any(self.open[tag] for tag in tags):
-            return
-        for at in range(len(self.stack) - 1, 0, -1):
-            tag = self.stack[at].tag
-            if tag in tags:
-                while len(self.stack) > at:
-                    self._pop()
-                return
-            if tag in borders:
-                return
+        at = self._last(tags)
+        if at and at > self._last(borders):
+            while len(self.stack) > at:
+                self._pop()
 
     def _pop(self) -> None:
         element = self.stack.pop()
-        self.open[element.tag] -= 1
-        if element.unseen:
+        self.open[element.tag].pop()
+        if element.gone:
             return
         flow, tag = element.flow, element.tag
-        if tag in BLOCKS:
+        if tag in BLOCKS and not element.veiled:
             flow.end_line(self._gap(tag))
-        if tag in ("td", "th") and flow is not self.stack[-1].flow:
+        if tag in ("td", "th") and flow is self.stack[-1].flow:
+            flow.text(" ")
+        elif tag in ("td", "th"):
             flow.end_line()
             table = self._nearest("table")
             if table and table.rows:
-                table.rows[-1].append(flow.lines)
+                table.rows[-1].append((flow.lines, *element.span))
         elif tag == "table":
             flow.rows(aligned(element.rows))
             flow.end_line(1)
