@@ -38,6 +38,18 @@ def test_limit_on_repetition_wins(spark):
     assert 2.8 <= weights["small"] / SIZES["small"] <= 3.05
 
 
+def test_repeated_documents_are_far_apart(spark):
+    docs = corpus(spark).withColumn("text", F.col("doc_id").cast("string"))
+    mixed = mixing.mix(docs, F.lit(10), evenness=0.9, most_passes=4)
+    order = [r["doc_id"] for r in mixed.collect()]
+    places = defaultdict(list)
+    for at, doc_id in enumerate(order):
+        places[doc_id].append(at)
+    gaps = [b - a for p in places.values() for a, b in zip(p, p[1:])]
+    assert len(gaps) > 100 and min(gaps) > 20 and sum(gaps) / len(gaps) > len(order) / 10
+    assert places.keys() == set(range(sum(SIZES.values())))
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, "tokens", "block")
     plan = mixing.mixing_plan(docs, mixing.word_count())

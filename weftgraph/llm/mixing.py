@@ -120,14 +120,18 @@ def mixing_plan(docs: DataFrame, tokens: Column, evenness: float = 0.9, most_pas
 
 def mix(docs: DataFrame, tokens: Column, evenness: float = 0.9, most_passes: float = 4.0, id_col: str = "doc_id",
         source_col: str = "source", seed: int = 0) -> DataFrame:
-    """``docs`` with each row as often as the mix reads it. Rows with a null id
-    are read once."""
+    """``docs`` in reading order, each row as often as the mix reads it.
+
+    The order holds over the partitions of the result and the files written from
+    it, so repeated documents are far apart. Rows with a null id are read once,
+    at a random place; rows that repeat an id stay together.
+    """
     plan = mixing_plan(docs.where(F.col(id_col).isNotNull()), tokens, evenness, most_passes, id_col, source_col, seed)
-    again = (plan.where("epoch > 0").select(id_col, "epoch").distinct()
-             .groupBy(id_col).agg(F.count("*").cast("int").alias("__more")))
-    return (docs.join(again, id_col, "left")
-            .withColumn("__pass", F.explode(F.sequence(F.lit(0), F.coalesce("__more", F.lit(0)))))
-            .select(docs.columns))
+    places = plan.groupBy(id_col).agg(F.collect_set("position").alias("__places"))
+    anywhere = F.array(F.rand(seed))
+    return (docs.join(places, id_col, "left")
+            .withColumn("__place", F.explode(F.coalesce("__places", anywhere)))
+            .orderBy("__place").select(docs.columns))
 
 
 def word_count(text_col: str = "text") -> Column:

@@ -120,9 +120,12 @@ def with_token_counts(docs: DataFrame, scores: dict[str, float], text_col: str =
             .withColumns({"n_words": F.col("__count.words"), "n_tokens": F.col("__count.tokens")}).drop("__count"))
 
 
+def default_vocabulary() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def document_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Words and tokens of every document. ``vocabulary`` is a SentencePiece
-    model file, by default the one in the folder that TOKENIZER_DIR names."""
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    """Words and tokens of every document, by a SentencePiece model file."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return with_token_counts(docs, read_vocabulary(path)).drop("text")
+    return with_token_counts(docs, read_vocabulary(vocabulary or default_vocabulary())).drop("text")
