@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from weftgraph.functions.records import json_member_text
 from weftgraph.plans import requests
 from weftgraph.sources.tables import read_table
 from weftgraph.streaming import jobs as streams
@@ -94,3 +95,13 @@ def test_empty_tables_give_no_rows(spark, sf001, tmp_path, job):
     for name in ("predict_requests", "text_requests"):
         read_table(spark, sf001, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert job(spark, str(tmp_path)).isEmpty()
+
+
+def test_number_literals_come_from_the_top_level(spark):
+    # Made-up bodies with the same name at several depths and inside strings.
+    bodies = {'{"meta":{"text":1.0},"text":1.00}': "1.00", '{"text": 1e5 , "b":[{"text":100000}]}': "1e5",
+              '{"a":"{\\"text\\":7.0", "b":"[", "text":7.00}': "7.00", '{"b":{"text":2.50},"text":"x"}': "x",
+              '{"b":{"text":2.50}}': None, '{"text":[1, 2]}': "[1,2]"}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = {r["body"]: r["text"] for r in df.select("body", json_member_text(F.col("body"), "text").alias("text")).collect()}
+    assert got == bodies

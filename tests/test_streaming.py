@@ -2,12 +2,14 @@
 arriving as files: late rows, redelivered copies and a hot key included."""
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from weftgraph.graph import GraphStore
 from weftgraph.plans import requests, telemetry
+from weftgraph.sources.keyed import KeyedTable
 from weftgraph.sources.tables import SCHEMAS
 from weftgraph.streaming import pipelines as P
 from weftgraph.streaming.sources import file_stream
@@ -32,12 +34,32 @@ def test_task_state_stream_equals_batch_across_restart(spark):
     land(spark, first, "task_events", base + "/landing", 0)
     def run():
         source = file_stream(spark, base + "/landing/*", "task_events", pattern="*.parquet")
-        P.finish(P.task_state_stream(source, base + "/log", base + "/ckpt"))
+        P.finish(P.task_state_stream(source, base + "/state", base + "/ckpt"))
     run()
     land(spark, second, "task_events", base + "/landing", 1)
     run()
     batch = telemetry.latest_task_state(spark.createDataFrame(first + second, SCHEMAS["task_events"]))
-    assert sorted(P.current_task_state(spark, base + "/log").collect()) == sorted(batch.collect())
+    assert sorted(P.current_task_state(spark, base + "/state").collect()) == sorted(batch.collect())
+
+
+def test_small_update_writes_a_small_share(spark):
+    root = tempfile.mkdtemp(prefix="keyed-")
+    schema = spark.range(0).selectExpr("'' AS key", "id AS at", "id AS value").schema
+    table = KeyedTable(spark, root, ["key"], "at", schema, buckets=64)
+    assert table.read().isEmpty()
+    rows = lambda ids, at: spark.createDataFrame([(f"k{i}", at, i * at) for i in ids], schema)
+    assert table.upsert(rows(range(2000), 5)) == 64
+    assert table.upsert(rows([7, 2000], 6)) <= 2
+    assert table.upsert(rows([8, 9], 4)) <= 2  # older than what is stored
+    assert table.upsert(rows([], 9)) == 0
+    expected = {f"k{i}": i * 5 for i in range(2000)} | {"k7": 42, "k2000": 12000}
+    got = table.read().collect()
+    assert {r["key"]: r["value"] for r in got} == expected and len(got) == 2001
+    # A broken-off write leaves a version without content.
+    os.makedirs(f"{root}/versions/{99:012d}/_temporary")
+    assert table.read().count() == 2001
+    table.upsert(rows([1], 9))
+    assert table.read().where("key = 'k1'").first()["value"] == 9
 
 
 def error(seq, trace, service, minute):

@@ -119,9 +119,10 @@ def test_long_inner_white_space_is_cheap(spark):
 
 
 def test_integers_are_cut_not_rounded(spark):
-    texts = ["0.9999999999999999999", "-1.99999999999999999999999", "12.5e1", "7.", "800.0"]
+    texts = ["0.9999999999999999999", "-1.99999999999999999999999", "12.5e1", "7.", "800.0", "9.9999999999999999999e0",
+             "-12.99E-1", "0.00012345e6", "1e18", "1e19", "1e-99999999999", "92233720368547758079e-1", "0e99999999999"]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(integer_from_text("t")).collect()
-    assert [r[0] for r in got] == [0, -1, 125, None, 800]
+    assert [r[0] for r in got] == [0, -1, 125, None, 800, 9, -1, 123, 10**18, None, 0, 2**63 - 1, 0]
 
 
 def test_one_trace_may_hold_very_many_errors(spark):

@@ -36,13 +36,25 @@ def is_json_object(body: Column) -> Column:
     return F.coalesce(json_type(parse_json(body), "$.body").startswith("OBJECT"), F.lit(False))
 
 
+def _depth(text: Column) -> Column:
+    """Objects and arrays that a piece of JSON without strings leaves open."""
+    return F.length(F.translate(text, "}]", "")) - F.length(F.translate(text, "{[", ""))
+
+
 def json_member_text(body: Column, member: str) -> Column:
     """A top-level member as text: strings unquoted, numbers as they are
     written in the body, other values as JSON."""
     text = F.get_json_object(body, f"$.{member}")
     kind = json_type(parse_json(body), f"$.body.{member}")
-    written = F.regexp_extract_all(body, F.lit(rf'"{member}"\s*:\s*({JSON_NUMBER})(?=\s*[,}}])'), F.lit(1))
-    same = F.get(F.filter(written, lambda n: n.try_cast("double") == text.try_cast("double")), 0)
+    # Without strings other than the member's name, brackets tell how deep each
+    # place with that name lies.
+    bare = F.regexp_replace(body, rf'("{member}"(?=\s*:))|"(?:[^"\\]|\\.)*+"', "$1")
+    parts = F.split(bare, rf'"{member}"\s*:')
+    places = F.transform(parts, lambda part, i: F.struct(
+        _depth(F.array_join(F.slice(parts, F.lit(1), i), "")).alias("depth"),
+        F.regexp_extract(part, rf"^\s*({JSON_NUMBER})(?=\s*[,}}])", 1).alias("number")))
+    same = F.get(F.filter(places, lambda p: (p["depth"] == 1) & (
+        p["number"].try_cast("double") == text.try_cast("double"))), F.lit(0))["number"]
     return F.when(kind.rlike("^(BIGINT|DOUBLE|DECIMAL|FLOAT|INT)"), F.coalesce(same, text)).otherwise(text)
 
 

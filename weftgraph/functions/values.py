@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from weftgraph.functions.text import strip_outer
 
-# Optional sign, digits, optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# Sign, digits, digits of the fraction and exponent of a decimal number.
+DECIMAL_TEXT = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?$"
 
 
 def integer_from_text(c: Column | str) -> Column:
@@ -19,10 +19,17 @@ def integer_from_text(c: Column | str) -> Column:
     integer give null. Never raises.
     """
     text = strip_outer(F.col(c) if isinstance(c, str) else c)
-    whole = F.regexp_replace(text, r"\.[0-9]+$", "").try_cast("decimal(38,0)")
-    scaled = text.try_cast("decimal(38,18)")
-    exact = F.when(text.rlike("[eE]"), scaled.try_cast("bigint")).otherwise(whole.try_cast("bigint"))
-    return F.when(text.rlike(DECIMAL_TEXT), exact)
+    whole, fraction = (F.regexp_extract(text, DECIMAL_TEXT, group) for group in (2, 3))
+    # The exponent moves the decimal point. Beyond the length of the text it
+    # makes no difference whether the number is 0 or too large.
+    power = F.regexp_extract(text, DECIMAL_TEXT, 4)
+    far = F.when(power.startswith("-"), -F.length(text)).otherwise(F.length(text) + 20)
+    moves = F.when(power == "", F.lit(0)).otherwise(F.coalesce(power.try_cast("int"), far))
+    moves = F.greatest(-F.length(text), F.least(F.length(text) + 20, moves))
+    digits = F.when(moves >= 0, F.concat(whole, F.rpad(fraction, moves, "0"))).otherwise(
+        F.substring(whole, F.lit(1), F.greatest(F.length(whole) + moves, F.lit(0))))
+    exact = F.concat(F.regexp_extract(text, DECIMAL_TEXT, 1), F.lit("0"), digits).try_cast("decimal(38,0)")
+    return F.when(text.rlike(DECIMAL_TEXT), exact.try_cast("bigint"))
 
 
 def opposing_outcome(c: Column | str) -> Column:

@@ -49,9 +49,9 @@ def stream_text_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_task_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current task states kept by the streaming upsert job."""
     base = fresh_dir(spark, "streams/task_state")
-    P.finish(P.task_state_stream(file_stream(spark, tables_dir, "task_events"), base + "/log",
+    P.finish(P.task_state_stream(file_stream(spark, tables_dir, "task_events"), base + "/state",
                                  base + "/checkpoint"))
-    return P.current_task_state(spark, base + "/log")
+    return P.current_task_state(spark, base + "/state")
 
 
 def stream_service_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,15 +2,14 @@
 
 Every query checkpoints its progress and state, so a stopped query resumes
 where it left off. Sinks are either Spark's file sink (exactly-once through
-its commit log) or an append-only log written from ``foreachBatch`` whose
-readers deduplicate by key, so a batch replayed after a failure changes
-nothing.
+its commit log) or tables updated from ``foreachBatch`` in such a way that a
+batch replayed after a failure changes nothing.
 
 * request validation, scoring and the text chain deduplicate retried
   requests on ``request_id`` in the state store and write one file sink with
   a ``status`` partition (accepted/quarantined);
-* task state keeps ``max_by(seq)`` per task in a streaming aggregation and
-  appends changed tasks to an upsert log;
+* task state is a table with one row per task, of which a micro-batch rewrites
+  the buckets it touches;
 * trace chains buffer each trace's errors in group state until the
   watermark makes their order final, then emit the links;
 * task events and errors are merged into the stored telemetry graph, whose
@@ -27,11 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from weftgraph.graph import GraphStore
 from weftgraph.ml import classifier
 from weftgraph.operators.ordered import latest_per_key
 from weftgraph.plans import requests, telemetry
+from weftgraph.sources.keyed import KeyedTable
+from weftgraph.sources.tables import TASK_EVENTS
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -100,29 +102,32 @@ def read_status(spark: SparkSession, out: str, status: str, schema: str) -> Data
 
 # ---------------------------------------------------------------- task state
 
-TASK_FIELDS = ["seq", *telemetry.TASK_STATE_COLS]
+def task_state_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The table that holds the latest event of every task."""
+    fields = ["task_id", "seq", *telemetry.TASK_STATE_COLS]
+    return KeyedTable(spark, root, ["task_id"], "seq", StructType([TASK_EVENTS[f] for f in fields]))
 
 
-def task_state_stream(source: DataFrame, log: str, checkpoint: str,
+def task_state_stream(source: DataFrame, root: str, checkpoint: str,
                       trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Keep the latest event of every task; append changed tasks to ``log``.
+    """Keep the latest event of every task in the table at ``root``.
 
-    A lower ``seq`` arriving late never wins: the aggregation keeps the
-    maximum ``seq`` per task across micro-batches.
+    A lower ``seq`` arriving late never wins. The table is the only state, so a
+    micro-batch costs what it touches, and one that is repeated after a restart
+    changes nothing.
     """
-    latest = latest_per_key(source, ["task_id"], "seq", telemetry.TASK_STATE_COLS)
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log)
+        latest = latest_per_key(batch, ["task_id"], "seq", telemetry.TASK_STATE_COLS).persist()
+        task_state_table(batch.sparkSession, root).upsert(latest)
+        latest.unpersist()
 
-    return (latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return (source.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(upsert).trigger(**trigger).start())
 
 
-def current_task_state(spark: SparkSession, log: str) -> DataFrame:
-    """The current state table: the newest logged row per task."""
-    latest = latest_per_key(spark.read.parquet(log), ["task_id"], "seq", telemetry.TASK_STATE_COLS)
-    return latest.select(
+def current_task_state(spark: SparkSession, root: str) -> DataFrame:
+    """The state of every task now."""
+    return task_state_table(spark, root).read().select(
         "task_id", "service", "event", "ts",
         F.coalesce("reason", F.lit("")).alias("reason"),
         F.coalesce("exit_code", F.lit(0).cast("bigint")).alias("exit_code"))
