@@ -30,6 +30,8 @@ CASES = [
     (participation.distinct_house_locations, participation_sql.DISTINCT_HOUSE_LOCATIONS),
     (participation.graph_preview, participation_sql.GRAPH_PREVIEW),
     (participation.region_win_counts, participation_sql.REGION_WIN_COUNTS),
+    (participation.path_preview, participation_sql.PATH_PREVIEW),
+    (participation.region_ties, participation_sql.REGION_TIES),
     (participation.graph_schema_profile, participation_sql.GRAPH_SCHEMA_PROFILE),
     (participation.edge_property_maps, participation_sql.EDGE_PROPERTY_MAPS),
     (participation.region_year_activity, participation_sql.REGION_YEAR_ACTIVITY),

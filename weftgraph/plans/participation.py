@@ -15,6 +15,8 @@ aggregation then collapses repeated edges, the report with the lowest
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -421,6 +423,45 @@ def region_win_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return region_wins(_graph(spark, tables_dir, [*ROLE_TYPES, "IS_IN"]))
 
 
+def ties_between_regions(g: Graph) -> DataFrame:
+    """How often two chains from region to region lead through one house:
+    ``(region, other, matches, houses)``.
+
+    A chain is House -role-> Battle -> Location -> Region, and the two chains of
+    a match share no edge. Matches are counted without being listed: all pairs of
+    chains of a house, less those with a common edge, each kind counted from how
+    many chains go through the edge. Pairs that share two edges were taken off
+    twice and are added again. Work and shuffles follow the number of chains.
+    """
+    regions = (scan_edges(g, ["IS_IN"]).where(F.col("src_label") == "Location")
+               .select(F.col("src").alias("location"), F.col("dst").alias("region")))
+    checkpoint_dir(regions.sparkSession)
+    chains = (_house_locations(g).join(regions, "location").select("house", "type", "battle", "location", "region")
+              .distinct().checkpoint())
+
+    def pairs(sign: int, *shared: str) -> DataFrame:
+        """Pairs of chains of a house that agree in ``shared``, by their regions."""
+        keys = ["house", *shared]
+        first = chains.groupBy(*dict.fromkeys([*keys, "region"])).agg(F.count("*").alias("n"))
+        if "region" in shared:
+            both = first.select("house", "region", F.col("region").alias("other"), (F.col("n") * F.col("n")).alias("n"))
+        else:
+            second = first.select(*keys, F.col("region").alias("other"), F.col("n").alias("m"))
+            both = first.join(second, keys).select("house", "region", "other", (F.col("n") * F.col("m")).alias("n"))
+        return both.groupBy("house", "region", "other").agg((F.lit(sign) * F.sum("n")).alias("n"))
+
+    counted = reduce(DataFrame.unionByName, [
+        pairs(1), pairs(-1, "type", "battle"), pairs(-1, "battle", "location"), pairs(-1, "location", "region"),
+        pairs(1, "type", "battle", "location"), pairs(1, "battle", "location", "region")])
+    return (counted.groupBy("house", "region", "other").agg(F.sum("n").alias("n")).where("n > 0")
+            .groupBy("region", "other").agg(F.sum("n").alias("matches"), F.count("*").alias("houses")))
+
+
+def region_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely regions are tied by houses that fought in both."""
+    return ties_between_regions(_graph(spark, tables_dir, [*ROLE_TYPES, "IS_IN"]))
+
+
 def labelled_adjacency(edges: DataFrame) -> DataFrame:
     """``(src, dst)`` of every edge in both orientations, nodes as ``label:name``."""
     key_src = F.concat_ws(":", "src_label", "src")

@@ -150,6 +150,24 @@ SELECT region, house, count(*) AS edges,
 FROM chains GROUP BY region, house
 """
 GRAPH_PREVIEW = f"SELECT label, name FROM ({NODES}) ORDER BY label, name LIMIT 25"
+PATH_PREVIEW = f"""
+SELECT src_label AS start_label, src AS start_name, type, dst_label AS end_label, dst AS end_name, true AS forward
+FROM ({PARTICIPATION_EDGES})
+UNION ALL SELECT dst_label, dst, type, src_label, src, false FROM ({PARTICIPATION_EDGES})
+ORDER BY ALL LIMIT 25
+"""
+REGION_TIES = f"""
+WITH c AS (
+    SELECT DISTINCT l.house, l.type, l.battle, l.location, e.dst AS region
+    FROM ({_LOCATED}) l JOIN ({PARTICIPATION_EDGES}) e
+      ON e.type = 'IS_IN' AND e.src_label = 'Location' AND e.src = l.location
+)
+SELECT a.region, b.region AS other, count(*) AS matches, count(DISTINCT a.house) AS houses
+FROM c a JOIN c b ON a.house = b.house
+WHERE NOT (a.type = b.type AND a.battle = b.battle) AND NOT (a.battle = b.battle AND a.location = b.location)
+  AND NOT (a.location = b.location AND a.region = b.region)
+GROUP BY a.region, b.region
+"""
 GRAPH_SCHEMA_PROFILE = f"""
 SELECT src_label, type, dst_label, count(*) AS edges FROM ({PARTICIPATION_EDGES})
 GROUP BY src_label, type, dst_label
