@@ -37,6 +37,7 @@ CASES = [
     (participation.region_year_activity, participation_sql.REGION_YEAR_ACTIVITY),
     (participation.house_encounters, participation_sql.HOUSE_ENCOUNTERS),
     (telemetry.error_propagation, telemetry_sql.ERROR_PROPAGATION),
+    (telemetry.oom_error_cascades, telemetry_sql.OOM_ERROR_CASCADES),
     (telemetry.service_health_trend, telemetry_sql.SERVICE_HEALTH_TREND),
     (telemetry.telemetry_graph_build, telemetry_sql.TELEMETRY_GRAPH_EDGES),
     (telemetry.service_blast_radius, telemetry_sql.SERVICE_BLAST_RADIUS),

@@ -188,6 +188,35 @@ def restart_order(services: DataFrame, depends_on: DataFrame) -> DataFrame:
             .select("service", F.col("layer").alias("wave"), "cycle"))
 
 
+def cascades_after_stops(stops: DataFrame, errors: DataFrame, depends_on: DataFrame,
+                         minutes: int = 30) -> DataFrame:
+    """What went wrong after each stop ``(seq, service, ts)``: the errors, within
+    ``minutes``, of the service and of those that fail with it.
+
+    Returns ``(seq, service, ts, errors, services)``, the services in the order of
+    their first error; stops without errors are kept. Stops and errors meet in
+    spans of time as long as the window, so a busy service is spread over many
+    tasks, and each stop and service is summed up before a stop's list is made.
+    """
+    width = minutes * 60
+    span = F.floor(F.unix_timestamp("ts") / width)
+    reach = blast_radius(depends_on).select(F.col("root").alias("service"), F.col("service").alias("hit"))
+    failing = (stops.select("service").distinct().join(reach, "service", "left")
+               .select("service", F.explode(F.array_distinct(F.array("service", F.coalesce("hit", "service")))).alias("hit"))
+               .distinct())
+    watched = (stops.withColumn("span", F.explode(F.array(span, span + 1))).join(failing, "service")
+               .select("seq", F.col("ts").alias("since"), "hit", "span"))
+    logged = errors.select(F.col("service").alias("hit"), "ts", F.col("seq").alias("error"), span.alias("span"))
+    until = F.col("since") + F.expr(f"INTERVAL {minutes} MINUTES")
+    each = (watched.join(logged, ["hit", "span"]).where((F.col("ts") >= F.col("since")) & (F.col("ts") <= until))
+            .groupBy("seq", "hit").agg(F.count("*").alias("n"), F.min(F.struct("ts", "error")).alias("first")))
+    followed = each.groupBy("seq").agg(F.sum("n").alias("errors"),
+                                       F.sort_array(F.collect_list(F.struct("first", "hit")))["hit"].alias("services"))
+    return stops.join(followed, "seq", "left").select(
+        "seq", "service", "ts", F.coalesce("errors", F.lit(0)).cast("bigint").alias("errors"),
+        F.coalesce("services", F.array().cast("array<string>")).alias("services"))
+
+
 def top_by_count(df: DataFrame, key: str, count: str, k: int) -> DataFrame:
     """First ``k`` rows by ``count`` descending, then ``key`` ascending."""
     return df.orderBy(F.col(count).desc(), F.col(key).asc()).limit(k)
@@ -469,6 +498,13 @@ def service_restart_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restart_order(inputs.services(), inputs.depends_on())
 
 
+def oom_error_cascades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The errors that followed each stop for lack of memory (exit code 137)."""
+    inputs = TelemetryInputs(spark, tables_dir)
+    stops = inputs.events.where("event = 'STOPPED' AND exit_code = 137").select("seq", "service", "ts").dropDuplicates(["seq"])
+    return cascades_after_stops(stops, inputs.errors.dropDuplicates(["seq"]), inputs.depends_on())
+
+
 def dependency_undirected_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each dependency edge in both orientations; a self edge once."""
     edges = TelemetryInputs(spark, tables_dir).depends_on()

@@ -232,3 +232,22 @@ FROM svc CROSS JOIN days d
 LEFT JOIN errs e ON e.service = svc.name AND e.day = d.day
 LEFT JOIN tasks t ON t.service = svc.name AND t.day = d.day
 """
+
+OOM_ERROR_CASCADES = f"""
+WITH stops AS (
+    SELECT DISTINCT seq, service, ts FROM task_events WHERE event = 'STOPPED' AND exit_code = 137
+),
+failing AS (
+    SELECT root AS service, service AS hit FROM ({SERVICE_BLAST_RADIUS}) UNION SELECT service, service FROM stops
+),
+first_errors AS (
+    SELECT s.seq, e.service, count(*) AS n, min((e.ts, e.seq)) AS first
+    FROM stops s JOIN failing f ON f.service = s.service
+    JOIN (SELECT DISTINCT seq, service, ts FROM error_logs) e
+      ON e.service = f.hit AND e.ts BETWEEN s.ts AND s.ts + INTERVAL 30 MINUTE
+    GROUP BY s.seq, e.service
+)
+SELECT s.seq, s.service, s.ts, CAST(coalesce(sum(f.n), 0) AS BIGINT) AS errors,
+       coalesce(list(f.service ORDER BY f.first) FILTER (f.service IS NOT NULL), []) AS services
+FROM stops s LEFT JOIN first_errors f ON f.seq = s.seq GROUP BY s.seq, s.service, s.ts
+"""
