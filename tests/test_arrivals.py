@@ -43,6 +43,21 @@ def test_arrivals_extend_the_stored_telemetry_graph(spark, tmp_path):
     assert contents(store.read("telemetry")) == expected
 
 
+def test_late_errors_are_put_in_their_place(spark, tmp_path):
+    batches = [[error(2, "a", "T"), error(6, "b", "T"), error(4, "a", "U"), error(9, "b", "V")],
+               [error(5, "b", "T"), error(7, "a", "U"), error(8, "a", "T")],
+               [error(1, "b", "T"), error(3, "a", "T"), error(10, "a", "V"), error(5, "b", "T")]]
+    frame = lambda rows: spark.createDataFrame(rows, ERROR_LOGS)
+    events = spark.createDataFrame([event(1, "a", "t1", "RUNNING"), event(2, "b", "t2", "RUNNING")], TASK_EVENTS)
+    deps = spark.createDataFrame([("b", ["a"])], SERVICE_DEPS)
+    store = GraphStore(spark, str(tmp_path / "graphs"))
+    telemetry.store_telemetry_graph(store, events, frame(batches[0]), deps)
+    for part in (1, 2):
+        telemetry.merge_arrivals(store, events.limit(0), frame(batches[part]))
+        whole = telemetry.build_telemetry_graph(events, frame(sum(batches[:part + 1], [])), deps)
+        assert contents(store.read("telemetry")) == contents(whole)
+
+
 def test_revised_documents_replace_fields_and_keep_edges(spark, tmp_path):
     def docs(*rows):
         return spark.createDataFrame([(i, title, text, kind, None, NOW, seq) for i, title, text, kind, seq in rows], KB_DOCS)

@@ -169,7 +169,7 @@ class GraphStore:
 
         With ``onto``, an earlier snapshot, ``g`` holds only what is new: its
         rows are added to the tables of that snapshot, which stay in their
-        files, except that labels in ``replace`` get new tables. Writing back
+        files, except that labels and edge types in ``replace`` get new tables. Writing back
         what ``read`` returns gathers such a graph in one set of files again.
 
         The node and edge tables are independent, so they are written as
@@ -197,7 +197,7 @@ class GraphStore:
         if onto is not None:
             earlier = self._entry(name, onto)
             for part, stored in earlier["folders"].items():
-                if part not in {f"nodes/{label}" for label in replace}:
+                if part.split("/", 1)[1] not in replace:
                     folders[part] = stored + folders.get(part, [])
                     schemas[part] = earlier["schemas"][part]
         labels, types = ([part.split("/", 1)[1] for part in sorted(folders) if part.startswith(kind)]

@@ -333,7 +333,8 @@ def merge_arrivals(store: GraphStore, events: DataFrame, errors: DataFrame, name
     error whose service only now becomes known is linked to it. Edges, errors
     and clusters are added to the stored ones; Service and Task tables, whose
     rows change, are written anew. Records that the graph already holds change
-    nothing, so a batch may be merged again. Batches come in the order of ``seq``.
+    nothing, so a batch may be merged again. An error that arrives after later
+    ones of its trace is put in its place; only then are CAUSED edges written anew.
     """
     checkpoint_dir(store.spark)
     current = store.current(name)
@@ -350,7 +351,10 @@ def merge_arrivals(store: GraphStore, events: DataFrame, errors: DataFrame, name
     new_errors = error_nodes(errors).join(stored_errors.select("name"), "name", "left_anti").checkpoint()
     last_stored = latest_per_key(stored_errors.join(new_errors.select("trace_id"), "trace_id", "left_semi"),
                                  ["trace_id"], "seq", ["service"])
-    chains = last_stored.unionByName(new_errors.select("trace_id", "seq", "service"))
+    late = (new_errors.join(last_stored.select("trace_id", F.col("seq").alias("last")), "trace_id")
+            .where(F.col("seq") < F.col("last")).select("trace_id").distinct().checkpoint())
+    arriving = last_stored.unionByName(new_errors.select("trace_id", "seq", "service"))
+    chains = arriving.join(late, "trace_id", "left_anti")
 
     reported = {"RUNS_ON": _edge(placement_edges(events), "Service", "Cluster"),
                 "HAS_TASK": _edge(task_edges(events), "Service", "Task"),
@@ -358,7 +362,14 @@ def merge_arrivals(store: GraphStore, events: DataFrame, errors: DataFrame, name
     edges = {t: df.join(g.edges[t], df.columns, "left_anti").checkpoint() for t, df in reported.items()}
     produced = error_links(new_errors, services).unionByName(error_links(stored_errors, arrived))
     edges["PRODUCED_ERROR"] = _edge(produced, "Service", "Error").checkpoint()
-    edges["CAUSED"] = _edge(caused_edges(chains), "Error", "Error")
+    caused, replace = caused_edges(chains), ("Service", "Task")
+    if not late.isEmpty():
+        relinked = stored_errors.join(late, "trace_id", "left_semi").checkpoint()
+        kept = g.edges["CAUSED"].join(relinked.select(F.col("name").alias("src")), "src", "left_anti")
+        whole = relinked.unionByName(new_errors.join(late, "trace_id", "left_semi").select(relinked.columns))
+        caused = caused.unionByName(kept.select("src", "dst")).unionByName(caused_edges(whole.checkpoint()))
+        replace += ("CAUSED",)
+    edges["CAUSED"] = _edge(caused, "Error", "Error")
 
     metrics = service_metrics(services, g.edges["PRODUCED_ERROR"].unionByName(edges["PRODUCED_ERROR"]),
                               g.edges["HAS_TASK"].unionByName(edges["HAS_TASK"]),
@@ -366,7 +377,7 @@ def merge_arrivals(store: GraphStore, events: DataFrame, errors: DataFrame, name
     clusters = edges["RUNS_ON"].select(F.col("dst").alias("name")).distinct()
     nodes = {"Service": metrics.withColumnRenamed("service", "name"), "Task": tasks, "Error": new_errors,
              "Cluster": clusters.join(g.nodes["Cluster"], "name", "left_anti")}
-    return store.write(Graph(nodes, edges), name, onto=current, replace=("Service", "Task"))
+    return store.write(Graph(nodes, edges), name, onto=current, replace=replace)
 
 
 # ---------------------------------------------------------------- jobs over a tables folder
