@@ -194,9 +194,12 @@ def cascades_after_stops(stops: DataFrame, errors: DataFrame, depends_on: DataFr
     ``minutes``, of the service and of those that fail with it.
 
     Returns ``(seq, service, ts, errors, services)``, the services in the order of
-    their first error; stops without errors are kept. Stops and errors meet in
-    spans of time as long as the window, so a busy service is spread over many
-    tasks, and each stop and service is summed up before a stop's list is made.
+    their first error; stops without errors are kept. A stop is fit by few errors
+    but may bring down most services, so each error is told to the few services
+    that bring its own down, and meets their stops in spans of time as long as the
+    window. All errors that a stop can have are in its own span: each is entered
+    in two, with the time of the error before it, which says whether it is the
+    first of its service after the stop.
     """
     width = minutes * 60
     span = F.floor(F.unix_timestamp("ts") / width)
@@ -204,17 +207,19 @@ def cascades_after_stops(stops: DataFrame, errors: DataFrame, depends_on: DataFr
     failing = (stops.select("service").distinct().join(reach, "service", "left")
                .select("service", F.explode(F.array_distinct(F.array("service", F.coalesce("hit", "service")))).alias("hit"))
                .distinct())
-    watched = (stops.withColumn("span", F.explode(F.array(span, span + 1))).join(failing, "service")
-               .select("seq", F.col("ts").alias("since"), "hit", "span"))
-    logged = errors.select(F.col("service").alias("hit"), "ts", F.col("seq").alias("error"), span.alias("span"))
-    until = F.col("since") + F.expr(f"INTERVAL {minutes} MINUTES")
-    each = (watched.join(logged, ["hit", "span"]).where((F.col("ts") >= F.col("since")) & (F.col("ts") <= until))
-            .groupBy("seq", "hit").agg(F.count("*").alias("n"), F.min(F.struct("ts", "error")).alias("first")))
-    followed = each.groupBy("seq").agg(F.sum("n").alias("errors"),
-                                       F.sort_array(F.collect_list(F.struct("first", "hit")))["hit"].alias("services"))
-    return stops.join(followed, "seq", "left").select(
-        "seq", "service", "ts", F.coalesce("errors", F.lit(0)).cast("bigint").alias("errors"),
-        F.coalesce("services", F.array().cast("array<string>")).alias("services"))
+    logged = errors.select(F.col("service").alias("hit"), F.col("ts").alias("at"), F.col("seq").alias("error"),
+                           F.explode(F.array(span - 1, span)).alias("span"))
+    before = F.lag("at").over(Window.partitionBy("hit", "span").orderBy("at", "error"))
+    told = logged.withColumn("before", before).join(failing, "hit").withColumnRenamed("service", "cause")
+    follows = ((F.col("service") == F.col("cause")) & (F.col("since") == F.col("span")) & (F.col("at") >= F.col("ts"))
+               & (F.col("at") <= F.col("ts") + F.expr(f"INTERVAL {minutes} MINUTES")))
+    first = F.when(F.col("before").isNull() | (F.col("before") < F.col("ts")), F.struct("at", "error", "hit"))
+    # With the keys of the join among those of the groups, no list is shuffled.
+    return (stops.select("seq", "service", "ts", span.alias("since")).join(told, follows, "left")
+            .groupBy("service", "since", "seq", "ts")
+            .agg(F.count("error").alias("errors"),
+                 F.sort_array(F.collect_list(F.when(F.col("error").isNotNull(), first)))["hit"].alias("services"))
+            .select("seq", "service", "ts", "errors", "services"))
 
 
 def top_by_count(df: DataFrame, key: str, count: str, k: int) -> DataFrame:
