@@ -3,12 +3,14 @@ with cycles, self loops, diamonds, hubs and disconnected parts."""
 
 import random
 from collections import defaultdict, deque
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from weftgraph.operators.ordered import global_rank, link_next, ordered_values, running_count
 from weftgraph.operators.traverse import pair_paths, reverse_reach, shortest_paths
+from weftgraph.session import checkpoint_dir
 
 
 def brute_reverse_reach(edges, max_hops):
@@ -146,3 +148,16 @@ def test_pair_paths_match_plain_search(spark, directed):
     assert len(got) == len(want)
     assert {(r["source"], r["target"]): (r["hops"], list(r["path"])) for r in got} == \
         {k: (len(v) - 1, v) for k, v in want.items()}
+
+
+def test_the_last_level_of_pair_paths_does_not_walk_through_hubs(spark):
+    """Two hubs with 600 leaves each, of which one pair of leaves is linked: other
+    pairs across are too far apart, and no list of a hub's leaves is kept for them."""
+    edges = [(f"{hub}{i}", hub) for hub in "ab" for i in range(600)] + [("a7", "b7")]
+    both = spark.createDataFrame(edges + [(d, s) for s, d in edges], "src string, dst string")
+    pairs = spark.createDataFrame([(f"a{i}", f"b{i}") for i in range(600)] + [("a7", "b"), ("a8", "b7")], "source string, target string")
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.rglob("part-*"))
+    got = {(r["source"], r["target"]): list(r["path"]) for r in pair_paths(both, pairs, 3).collect()}
+    assert got == {("a7", "b7"): ["a7", "b7"], ("a7", "b"): ["a7", "b7", "b"], ("a8", "b7"): ["a8", "a", "a7", "b7"]}
+    assert sum(f.stat().st_size for f in set(folder.rglob("part-*")) - before) < 3_000_000
