@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from weftgraph.operators import waves
 from weftgraph.operators.waves import cycles
 from weftgraph.plans.telemetry import restart_order
 
@@ -55,3 +56,19 @@ def test_no_edges_and_no_services(spark):
     assert ordered(spark, ["a"], [("a", "a")]) == {"a": (1, None)}
     assert ordered(spark, [], []) == {}
     assert cycles(spark.range(0).select(F.lit("").alias("src"), F.lit("").alias("dst"))).isEmpty()
+
+
+def test_rounds_together_write_few_rows_per_link(spark, monkeypatch):
+    """Long winding ways, on which news of the least node travels slowly."""
+    draw, written, one_round = random.Random(7), [], waves._round
+
+    def counted(df, open_):
+        rows, n = one_round(df, open_)
+        written.append(rows.count())
+        return rows, n
+
+    monkeypatch.setattr(waves, "_round", counted)
+    links = [(f"s{i}", f"s{max(0, i - draw.randint(1, 4))}") for i in range(1, 400)]
+    links += [(f"s{i}", f"s{i + draw.randint(1, 4)}") for i in range(0, 390, 3)]
+    assert cycles(spark.createDataFrame(links, "src string, dst string")).count() > 100
+    assert sum(written) < 8 * len(links)

@@ -62,31 +62,80 @@ def _trimmed(links: DataFrame) -> DataFrame:
     return begin.join(begin.select(F.col("a").alias("b")), "b", "left_semi").select("a", "b")
 
 
+def _contracted(links: DataFrame, left: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The few of ``links`` (``a``, ``b``; ``left`` rows) that remain when nodes
+    with one way in or one way out have joined the node at its other end, and the
+    links of those nodes in each round.
+
+    Every cycle through such a node passes its neighbour too, so the cycles of all
+    others stay as they are. Nodes without a way in or out lie on no cycle and go.
+    The rounds look at ways in and ways out by turns. A coin, new in each round,
+    sees to it that no node joins one that moves itself. It ends when two rounds
+    together take away less than a tenth.
+    """
+    rounds, sizes = [], [left]
+    while left and (len(sizes) < 3 or left < 0.9 * sizes[-3]):
+        start, end = ("b", "a") if len(rounds) % 2 else ("a", "b")
+
+        def coin(node: str) -> Column:
+            return F.pmod(F.xxhash64(node, F.lit(len(rounds))), F.lit(3)) > 0
+
+        entered = links.groupBy(F.col(end).alias("node")).agg(F.count("*").alias("n"), F.min(start).alias("before"))
+        single = entered.select(F.col("node").alias("before"), (F.col("n") == 1).alias("single"))
+        joins = (F.col("n") == 1) & coin("node") & ~(F.col("single") & coin("before"))
+        # Only nodes that start a link but end none have no row, and what follows them alone goes too.
+        fate = (entered.join(single, "before", "left").where("n > 1 OR single IS NOT NULL")
+                .select("node", F.when(joins, F.col("before")).alias("into")))
+        moved, left = _round(links.join(fate.toDF("a", "a_into"), "a").join(fate.toDF("b", "b_into"), "b"),
+                             "coalesce(a_into, a) <> coalesce(b_into, b)")
+        links = moved.selectExpr("coalesce(a_into, a) AS a", "coalesce(b_into, b) AS b").where("a <> b").distinct()
+        rounds.append(moved.where(f"{start}_into IS NOT NULL").select(
+            F.col(start).alias("node"), F.col(f"{start}_into").alias("into"), F.col(end).alias("next")))
+        sizes.append(left)
+    return links, rounds
+
+
+def _expanded(groups: DataFrame, rounds: list[DataFrame]) -> DataFrame:
+    """``groups`` (``node``, ``group``; a node not listed is its own group) with the
+    nodes that joined others in ``rounds``. Such a node is in the group of the one
+    it joined if one of its links leads back into that group."""
+    for links in reversed(rounds):
+        back = (links.join(groups.toDF("into", "home"), "into", "left").join(groups.toDF("next", "reached"), "next", "left")
+                .select("node", F.coalesce("home", "into").alias("group"), F.coalesce("reached", "next").alias("reached"))
+                .where("group = reached").select("node", "group").distinct())
+        found, n = _round(back, "true")
+        if n:
+            groups = groups.unionByName(found)
+    return groups
+
+
 def cycles(edges: DataFrame) -> DataFrame:
     """(``node``, ``cycle``) for every node that lies on a cycle of two or more
     nodes of ``edges`` (``src``, ``dst``; text).
 
     Nodes that reach each other share ``cycle``, the smallest of their names.
-    Nodes whose least reachable node also reaches them are in its group. All
-    others can only be grouped with nodes that have both least nodes in common,
-    so links between different ones go, and the search starts again on the rest.
+    The graph is first made small by joining nodes to neighbours, and those that
+    joined are looked at again at the end. In what is left, nodes whose least
+    reachable node also reaches them are in its group. All others can only be
+    grouped with nodes that have both least nodes in common, so links between
+    different ones go, and the search starts again on the rest.
     """
     checkpoint_dir(edges.sparkSession)
-    links, left = _round(_trimmed(edges.where("src <> dst").distinct()
-                                  .select(_shuffled("src").alias("a"), _shuffled("dst").alias("b"))), "true")
-    found = []
+    few, rounds = _contracted(*_round(edges.where("src <> dst").distinct()
+                                      .select(_shuffled("src").alias("a"), _shuffled("dst").alias("b")), "true"))
+    links, left = _round(_trimmed(few), "true")
+    found = [links.select(F.col("a").alias("node"), F.col("b").alias("group")).limit(0)]
     while left:
         known, _ = _round(_least_reachable(links), "true")
-        found.append(known.where("ahead = behind").select("node", F.col("ahead").alias("group")))
+        found.append(known.where("ahead = behind AND node <> ahead").select("node", F.col("ahead").alias("group")))
         open_ = known.where("ahead <> behind")
         alike = (links.join(open_.withColumnRenamed("node", "a"), "a")
                  .join(open_.withColumnRenamed("node", "b"), ["b", "ahead", "behind"]).select("a", "b"))
         links, left = _round(_trimmed(alike), "true")
-    if not found:
-        return edges.select(F.col("src").alias("node"), F.col("src").alias("cycle")).limit(0)
-    members = reduce(DataFrame.unionByName, found).withColumn("node", F.expr(f"substring(node, {_HASH_DIGITS + 1})"))
-    named = members.groupBy("group").agg(F.min("node").alias("cycle"), F.count("*").alias("n")).where("n > 1")
-    return members.join(named, "group").select("node", "cycle")
+    groups = _expanded(reduce(DataFrame.unionByName, found), rounds)
+    members = (groups.select("group", F.explode(F.array("node", "group")).alias("node")).distinct()
+               .withColumn("node", F.expr(f"substring(node, {_HASH_DIGITS + 1})")))
+    return members.join(members.groupBy("group").agg(F.min("node").alias("cycle")), "group").select("node", "cycle")
 
 
 def layers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
