@@ -90,6 +90,40 @@ def test_trace_chain_stream_equals_event_time_batch(spark):
     assert ("tr-1", 1, "a", 5, "d") in [tuple(r) for r in got.collect()]
 
 
+def links_of(spark, parts, closing):
+    """Links written when each part arrives in a run of its own, and the plans of these runs."""
+    base, plans = tempfile.mkdtemp(prefix="stream-chain-"), []
+    for i, part in enumerate([*parts, closing, None]):
+        if part:
+            land(spark, part, "error_logs", base + "/landing", i)
+        source = file_stream(spark, base + "/landing/*", "error_logs", pattern="*.parquet")
+        query = P.trace_chain_stream(source, base + "/out", base + "/ckpt")
+        P.finish(query)
+        plans.append(query._jsq.explainInternal(False))
+    written = spark.read.schema(P.LINK_SCHEMA).parquet(base + "/out").collect()
+    return sorted((r["from_seq"], r["to_seq"]) for r in written), "".join(plans)
+
+
+def test_trace_chain_stream_at_the_gap_and_behind_the_watermark(spark):
+    just_over = 30 + 1 / 60_000_000  # a microsecond more than the gap
+    first = [error(1, "even", "a", 0), error(2, "even", "b", 30), error(3, "over", "a", 0), error(4, "over", "b", just_over),
+             error(5, "tie", "b", 7), error(6, "tie", "a", 7), error(7, "open", "a", 100), error(8, "clock", "x", 170)]
+    # Event time is now at minute 110: 9 and 12 are too late, 10 still follows 7, and 11 comes after a copy of 10.
+    second = [error(9, "open", "late", 105), error(10, "open", "b", 111), error(12, "even", "late", 31)]
+    third = [error(10, "open", "b", 111), error(11, "open", "c", 125)]
+    got, _ = links_of(spark, [first, second, third], [error(99, "end", "end", 60 * 24)])
+    assert got == [(1, 2), (5, 6), (7, 10), (10, 11)]
+
+
+def test_trace_chain_stream_follows_a_trace_that_never_pauses(spark):
+    # An error every 7 minutes for a day, dealt over three arrivals, the later half of each pair first.
+    rows = [error(i, "busy", f"s{i % 3}", 7 * i) for i in range(200)]
+    parts = [[r for pair in zip(part[1::2], part[::2]) for r in pair] for part in (rows[:70], rows[70:140], rows[140:])]
+    got, plans = links_of(spark, parts, [error(999, "end", "end", 60 * 72)])
+    assert got == [(i, i + 1) for i in range(199)]
+    assert "StateStore" in plans and "Pandas" not in plans  # no call of Python for every trace
+
+
 def test_request_validation_stream_drops_copies_across_batches(spark):
     base = tempfile.mkdtemp(prefix="stream-req-")
     rows = [(1, T0, "r1", '{"features": [1, 2, 3, 4]}'), (2, T0, "r2", '{"features": [1]}'),

Link errors of stream_trace_chain with built-in stateful operators

Symptom: stream_trace_chain spends nearly all its time in Python: 106 s for 364,000 errors.
Evidence: applyInPandasWithState calls Python once per trace when errors arrive and again when the trace expires; 49,714 of 51,594 task seconds per input GB were Python CPU.
Fix: Copies and late errors are dropped by streaming deduplication, and each trace's errors are gathered in session windows, cut into spans so that a trace that never pauses stays bounded. Links and late-error rules are unchanged; a busy trace gets its links when its span closes. The state has a new layout, so a running stream needs a new checkpoint folder.
Effect: at 1 GB of input CPU 3062 -> 1137 s, shuffle 0.09 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 11362 -> 1070 s, shuffle 0.55 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 35 -> 4 s, peak JVM execution memory of a task 36 -> 35 MB; with hot keys, at 1 GB of input CPU 2922 -> 915 s, shuffle 0.09 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 42 -> 34 MB.

@@ -10,22 +10,18 @@ batch replayed after a failure changes nothing.
   a ``status`` partition (accepted/quarantined);
 * task state is a table with one row per task, of which a micro-batch rewrites
   the buckets it touches;
-* trace chains buffer each trace's errors in group state until the
-  watermark makes their order final, then emit the links;
+* trace chains keep each trace's errors in session windows until the
+  watermark closes them, then emit the links;
 * task events and errors are merged into the stored telemetry graph, whose
   Service table holds the current metrics.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from weftgraph.graph import GraphStore
@@ -136,53 +132,31 @@ def current_task_state(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- trace chains
 
 LINK_SCHEMA = "trace_id string, from_seq bigint, from_service string, to_seq bigint, to_service string"
-CHAIN_STATE = ("pending_seq array<bigint>, pending_ts array<bigint>, pending_service array<string>, "
-               "last_seq bigint, last_ts bigint, last_service string")
-
 
-def chain_links(gap_micros: int):
-    """Group-state function linking each trace's errors in (ts, seq) order.
 
-    Errors are buffered until the watermark passes their time (later rows
-    older than the watermark are dropped by Spark), so the order of emitted
-    links is final. A gap above ``gap_micros`` closes the chain, and a trace
-    expires once event time passes its newest error by the same gap.
+def chain_links(errors: DataFrame, gap_minutes: int) -> DataFrame:
+    """Links between consecutive errors of each trace in (ts, seq) order.
 
-    Built as a closure so executors receive it by value and need no import
-    of this package.
+    A session of a trace ends, and leaves the state, once event time passes its
+    newest error by the gap. A busy trace may never pause that long, so sessions
+    are cut into spans of four gaps. An error that may be followed in the next
+    span is entered there too, and a link is made in the span of its later error.
     """
-    def micros(ts: pd.Series) -> pd.Series:
-        return pd.to_datetime(ts, utc=True).astype("int64") // 1000
-
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        trace = key[0]
-        if state.exists:
-            p_seq, p_ts, p_svc, l_seq, l_ts, l_svc = state.get
-            pending = {int(s): (int(t), v) for s, t, v in zip(p_seq or [], p_ts or [], p_svc or [])}
-            last = (int(l_ts), int(l_seq), l_svc) if l_seq is not None else None
-        else:
-            pending, last = {}, None
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for s, t, v in zip(pdf["seq"], micros(pdf["ts"]), pdf["service"]):
-                    pending.setdefault(int(s), (int(t), v))
-        watermark = state.getCurrentWatermarkMs() * 1000
-        ordered = sorted((t, s, v) for s, (t, v) in pending.items())
-        newest = max([t for t, _, _ in ordered] + ([last[0]] if last else []))
-        expired = state.hasTimedOut or newest + gap_micros <= watermark
-        final = ordered if expired else [e for e in ordered if e[0] <= watermark]
-        chain = ([last] if last else []) + final
-        links = [(trace, a[1], a[2], b[1], b[2]) for a, b in zip(chain, chain[1:]) if b[0] - a[0] <= gap_micros]
-        if expired:
-            state.remove()
-        else:
-            rest = [e for e in ordered if e[0] > watermark]
-            tail = chain[-1] if chain else None
-            state.update(([e[1] for e in rest], [e[0] for e in rest], [e[2] for e in rest],
-                          tail[1] if tail else None, tail[0] if tail else None, tail[2] if tail else None))
-            state.setTimeoutTimestamp(max(newest + gap_micros, watermark + 1000) // 1000)
-        yield pd.DataFrame(links, columns=["trace_id", "from_seq", "from_service", "to_seq", "to_service"])
-    return fn
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+
+    def span(ts: Column) -> Column:
+        return F.floor(F.unix_timestamp(ts) / (4 * gap_minutes * 60))
+
+    entered = F.array_distinct(F.array(span(F.col("ts")), span(F.col("ts") + gap)))
+    sessions = (errors.withColumn("span", F.explode(entered))
+                .groupBy("trace_id", "span", F.session_window("ts", f"{gap_minutes} minutes"))
+                .agg(F.sort_array(F.collect_list(F.struct("ts", "seq", "service"))).alias("chain")))
+    pairs = F.zip_with("chain", F.slice("chain", F.lit(2), F.size("chain")),
+                       lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    own = F.filter(pairs, lambda p: span(p["b"]["ts"]) == F.col("span"))
+    return (sessions.select("trace_id", F.explode(own).alias("link"))
+            .select("trace_id", F.col("link.a.seq").alias("from_seq"), F.col("link.a.service").alias("from_service"),
+                    F.col("link.b.seq").alias("to_seq"), F.col("link.b.service").alias("to_service")))
 
 
 def trace_chain_stream(source: DataFrame, out: str, checkpoint: str, delay: str = "1 hour",
@@ -192,15 +166,14 @@ def trace_chain_stream(source: DataFrame, out: str, checkpoint: str, delay: str
     Errors without a trace id are dropped before they reach the watermark
     (the filter is pushed into the scan), so only traced errors move event
     time forward; a bounded replay is closed by a late error of a trace of
-    its own, which yields no link.
+    its own, which yields no link. Copies, and errors older than the
+    watermark, are left out before errors are linked, so written links are final.
     """
     errors = (source.withWatermark("ts", delay)
               .where(F.col("trace_id").isNotNull())
-              .select("trace_id", "seq", "ts", "service"))
-    links = errors.groupBy("trace_id").applyInPandasWithState(
-        chain_links(gap_minutes * 60 * 1_000_000), LINK_SCHEMA, CHAIN_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return _file_sink(links, out, checkpoint, trigger, partition=None)
+              .select("trace_id", "seq", "ts", "service")
+              .dropDuplicates())
+    return _file_sink(chain_links(errors, gap_minutes), out, checkpoint, trigger, partition=None)
 
 
 # ---------------------------------------------------------------- telemetry graph
