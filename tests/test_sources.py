@@ -68,3 +68,13 @@ def test_numbered_json_lines_follow_file_names_across_splits(spark, tmp_path):
         assert sorted(map(tuple, got.collect())) == [(i, i + 1) for i in range(1000)]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_numbered_json_lines_are_read_once_by_each_use(spark, tmp_path):
+    # An empty file and a blank line hold no record; a record without fields has a place.
+    for name, text in (("a", '{"value": 5}\n\n{}\n'), ("b", ""), ("c", '{"value": 5}\n')):
+        (tmp_path / f"{name}.json").write_text(text)
+    got = read_numbered_json_lines(spark, str(tmp_path), T.StructType([T.StructField("value", T.LongType())]))
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == [(5, 1), (None, 2), (5, 3)]
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Scan ExistingRDD") == 2 and "Aggregate" not in plan  # the records and the counted splits

Count the splits of numbered JSON Lines once in telemetry_json_load

Symptom: telemetry_json_load goes over its records twice whenever a table of the graph is built from them, and shuffles them by file split.
Evidence: A record's place needs the number of records in earlier splits. That count was part of the plan of every use, so each one read all records again to count them and joined them by split: 52 exchanges and 666 MB shuffled for 0.04 GB of input.
Fix: The counts, one row per file split, are worked out once, checkpointed and broadcast, so a use reads the records once and shuffles nothing for their numbers.
Effect: at 1 GB of input CPU 1181 -> 991 s, shuffle 6.70 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.17 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 5126 -> 3698 s, shuffle 39.93 -> 20.52 GB, spill 0.00 -> 0.00 GB, read 19.04 -> 19.04 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 807 -> 638 MB; with hot keys, at 1 GB of input CPU 1211 -> 991 s, shuffle 6.47 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.17 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -50,7 +50,8 @@ def read_numbered_json_lines(spark: SparkSession, path: str, schema: T.StructTyp
     Files are read in splits, in parallel. Spark's increasing ids are
     consecutive within a split, so a record's place is its distance from the
     first id of its split plus the records in earlier splits. The records are
-    checkpointed first, so both are counted from one reading.
+    checkpointed first, so both are counted from one reading, and so are the
+    counts, one row per split, so each use of the result reads the records once.
     """
     checkpoint_dir(spark)
     split = ["_file", "_start"]
@@ -60,8 +61,8 @@ def read_numbered_json_lines(spark: SparkSession, path: str, schema: T.StructTyp
             .withColumn("_id", F.monotonically_increasing_id()).checkpoint())
     earlier = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)  # one row per split
     splits = (rows.groupBy(*split).agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
-              .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))))
-    return (rows.join(splits, split)
+              .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).checkpoint())
+    return (rows.join(F.broadcast(splits), split)
             .select(*[c for c in schema.fieldNames() if c != order_col],
                     (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias(order_col)))
 
